@@ -6,51 +6,87 @@ wrong type for the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+# Column types by the names used below.
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(),
+    "double": DoubleType(),
+    "map<string,string>": MapType(StringType(), StringType()),
+}
+
+
+def _columns(spec: str) -> StructType:
+    """A schema from ``name type, name type, ...`` with the type names above."""
+    fields = []
+    for column in spec.split(", "):
+        name, type_name = column.split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
-PAYLOADS = StructType.fromDDL(
+PAYLOADS = _columns(
     "payload_id bigint, user_id bigint, resource string, date date, fetched_at timestamp, "
     "status int, retry_after int, body string"
 )
 
-HEARTRATE = StructType.fromDDL("user_id bigint, date date, time string, hr bigint")
+HEARTRATE = _columns("user_id bigint, date date, time string, hr bigint")
 
-SLEEP = StructType.fromDDL(
+SLEEP = _columns(
     "user_id bigint, date date, mainSleep boolean, startTime timestamp_ntz, endTime timestamp_ntz, "
     "minutesAsleep bigint, minutesAwake bigint, awakenings bigint, restlessCount bigint, "
     "restlessDuration bigint, timeInBed bigint, efficiency bigint"
 )
 
-WATER = StructType.fromDDL("user_id bigint, date date, water double")
+WATER = _columns("user_id bigint, date date, water double")
 
-BASICACTIVITY = StructType.fromDDL(
+BASICACTIVITY = _columns(
     "user_id bigint, date date, activityCalories bigint, caloriesBMR bigint, caloriesOut bigint, "
     "marginalCalories bigint, sedentaryMinutes bigint, lightlyActiveMinutes bigint, "
     "fairlyActiveMinutes bigint, veryActiveMinutes bigint, restingHeartRate bigint, steps bigint"
 )
 
-HRZONES = StructType.fromDDL(
+HRZONES = _columns(
     "user_id bigint, date date, name string, min bigint, max bigint, minutes bigint, caloriesOut double"
 )
 
-LOGS = StructType.fromDDL(
+LOGS = _columns(
     "user_id bigint, resource string, log_id bigint, date date, ts timestamp_ntz, item_id bigint, "
     "amount double"
 )
 
-LOG_DELETES = StructType.fromDDL("user_id bigint, resource string, log_id bigint")
+LOG_DELETES = _columns("user_id bigint, resource string, log_id bigint")
 
-CATALOG = StructType.fromDDL("resource string, item_id bigint, name string, unit_id bigint")
+CATALOG = _columns("resource string, item_id bigint, name string, unit_id bigint")
 
-GOAL_UPDATES = StructType.fromDDL(
-    "user_id bigint, kind string, seq bigint, fields map<string, string>"
+GOAL_UPDATES = _columns(
+    "user_id bigint, kind string, seq bigint, fields map<string,string>"
 )
 
-MEMBERSHIP_CHANGES = StructType.fromDDL(
+MEMBERSHIP_CHANGES = _columns(
     "user_id bigint, resource string, item_id bigint, seq bigint, action string"
 )
 
-SUBSCRIPTIONS = StructType.fromDDL(
+SUBSCRIPTIONS = _columns(
     "subscriber_id string, subscription_id string, user_id bigint, collection string"
 )
 
@@ -75,7 +111,7 @@ TABLES: dict[str, StructType] = {
 }
 
 # Report of a load: one row per (table, user, day) that was added.
-LOAD_REPORT = StructType.fromDDL(
+LOAD_REPORT = _columns(
     "table_name string, user_id bigint, date date, payload_id bigint, rows_added bigint"
 )
 
