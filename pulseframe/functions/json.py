@@ -45,7 +45,8 @@ def elements(v: Column, path: str = "$") -> Column:
 
 
 def is_array(v: Column) -> Column:
-    return elements(v).isNotNull()
+    """True for a JSON array; a non-empty one is recognised by its first element alone."""
+    return F.variant_get(v, "$[0]", "variant").isNotNull() | elements(v).isNotNull()
 
 
 def is_object(v: Column) -> Column:

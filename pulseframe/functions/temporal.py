@@ -45,10 +45,9 @@ def clock_label(hours: Column) -> Column:
 
 def minute_of_day(time_text: Column) -> Column:
     """``HH:mm:ss`` text to hour * 60 + minute; seconds are ignored, unreadable gives NULL."""
-    parts = F.split(time_text, ":")
-    hour = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    minute = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    return hour * 60 + minute
+    hour = F.substring_index(time_text, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(time_text, ":", 2), ":", -1).try_cast("int")
+    return F.when(F.instr(time_text, ":") > 0, hour * 60 + minute)
 
 
 def format_minute_of_day(minutes: Column) -> Column:

@@ -1,9 +1,11 @@
 """Flatten good responses into the rows of the five daily tables.
 
-Each response is parsed once, and an ``ok`` response becomes an array of typed row
-structs (see :func:`pulseframe.operators.labels.rows_if_ok`).  Repeated copies of a
-payload are dropped on those compact arrays, then ``inline`` turns them into rows.
-Values are read with typed lookups: an absent key or an explicit null gives NULL.
+A response is labelled from its strictly parsed body (see
+:mod:`pulseframe.operators.labels`); only a response labelled ok is then read with
+``from_json`` against the resource's schema, whose leaves are all text.  Leaves are
+cast to their column types after ``inline`` (an absent key or explicit null gives
+NULL).  Repeated copies of a payload are dropped on those compact arrays, never on
+the raw body.
 """
 
 from __future__ import annotations
@@ -13,10 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from pulseframe.functions import json as J
 from pulseframe.functions.temporal import parse_date_text, parse_wall_clock
-from pulseframe.operators.labels import HEART_DATASET, distinct_payloads, rows_if_ok
+from pulseframe.operators.labels import distinct_payloads, rows_if_ok
 
 # Measures of the daily activity summary, in table order.
 ACTIVITY_MEASURES = [
@@ -43,119 +45,138 @@ SLEEP_COUNTS = [
     ("efficiency", "efficiency"),
 ]
 
+SLEEP_KEYS = ["dateOfSleep", "isMainSleep", "startTime", "endTime", *[key for _, key in SLEEP_COUNTS]]
+ZONE_KEYS = ["name", "min", "max", "minutes", "caloriesOut"]
 
-def heart_samples(doc: Column) -> Column:
-    """Array of (time, hr) structs from the intraday dataset."""
-    return F.transform(
-        J.elements(J.get(doc, HEART_DATASET)),
-        lambda e: F.struct(
-            J.get_as(e, "$.time", "string").alias("time"),
-            J.get_as(e, "$.value", "bigint").alias("hr"),
-        ),
-    )
-
-
-def sleep_episodes(doc: Column) -> Column:
-    """Array of typed sleep episodes; ``date`` is dateOfSleep read as a calendar date."""
-    return F.transform(
-        J.elements(J.get(doc, "$.sleep")),
-        lambda e: F.struct(
-            parse_date_text(J.get_as(e, "$.dateOfSleep", "string")).alias("date"),
-            J.get_as(e, "$.isMainSleep", "boolean").alias("mainSleep"),
-            parse_wall_clock(J.get_as(e, "$.startTime", "string")).alias("startTime"),
-            parse_wall_clock(J.get_as(e, "$.endTime", "string")).alias("endTime"),
-            *[J.get_as(e, f"$.{key}", "bigint").alias(col) for col, key in SLEEP_COUNTS],
-        ),
-    )
-
-
-def water_row(doc: Column) -> Column:
-    """A one-element array holding ``summary.water`` as a double."""
-    return F.array(F.struct(J.get_as(doc, "$.summary.water", "double").alias("water")))
-
-
-def activity_row(doc: Column) -> Column:
-    """A one-element array holding the ten optional summary measures."""
-    return F.array(
-        F.struct(*[J.get_as(doc, f"$.summary.{m}", "bigint").alias(m) for m in ACTIVITY_MEASURES])
-    )
-
-
-def heart_rate_zones(doc: Column) -> Column:
-    """Array of typed heart-rate zones from ``summary.heartRateZones``."""
-    return F.transform(
-        J.elements(J.get(doc, "$.summary.heartRateZones")),
-        lambda e: F.struct(
-            J.get_as(e, "$.name", "string").alias("name"),
-            J.get_as(e, "$.min", "bigint").alias("min"),
-            J.get_as(e, "$.max", "bigint").alias("max"),
-            J.get_as(e, "$.minutes", "bigint").alias("minutes"),
-            J.get_as(e, "$.caloriesOut", "double").alias("caloriesOut"),
-        ),
-    )
+
+def _text_struct(keys: list[str]) -> StructType:
+    return StructType([StructField(k, StringType()) for k in keys])
+
+
+def _bigint(name: str) -> Column:
+    return F.col(name).try_cast("bigint")
 
 
 @dataclass(frozen=True)
 class Target:
     """How one daily table is filled from one resource's responses.
 
-    ``extract`` maps a parsed body to an array of row structs; ``dated_rows`` is true
-    when each row carries its own date (sleep), else rows take the requested date.
+    ``schema`` reads the body with text leaves; ``rows`` picks the array of raw row
+    structs out of the parsed body; ``columns`` types the raw fields after
+    ``inline``.  ``dated_rows`` is true when each row carries its own date (sleep),
+    else rows take the requested date.
     """
 
     table: str
     resource: str
-    extract: Callable[[Column], Column]
+    schema: StructType
+    rows: Callable[[Column], Column]
+    columns: Callable[[], list[Column]]
     dated_rows: bool = False
 
 
 TARGETS: dict[str, Target] = {
-    "heartrate": Target("heartrate", "heart_intraday", heart_samples),
-    "sleep": Target("sleep", "sleep", sleep_episodes, dated_rows=True),
-    "water": Target("water", "foods_log_water", water_row),
-    "basicactivity": Target("basicactivity", "activities", activity_row),
-    "hrzones": Target("hrzones", "activities", heart_rate_zones),
+    "heartrate": Target(
+        "heartrate",
+        "heart_intraday",
+        StructType([
+            StructField(
+                "activities-heart-intraday",
+                StructType([StructField("dataset", ArrayType(_text_struct(["time", "value"])))]),
+            )
+        ]),
+        lambda body: body["activities-heart-intraday"]["dataset"],
+        lambda: [F.col("time"), _bigint("value").alias("hr")],
+    ),
+    "sleep": Target(
+        "sleep",
+        "sleep",
+        StructType([StructField("sleep", ArrayType(_text_struct(SLEEP_KEYS)))]),
+        lambda body: body["sleep"],
+        lambda: [
+            parse_date_text(F.col("dateOfSleep")).alias("date"),
+            F.col("isMainSleep").try_cast("boolean").alias("mainSleep"),
+            parse_wall_clock(F.col("startTime")).alias("startTime"),
+            parse_wall_clock(F.col("endTime")).alias("endTime"),
+            *[_bigint(key).alias(col) for col, key in SLEEP_COUNTS],
+        ],
+        dated_rows=True,
+    ),
+    "water": Target(
+        "water",
+        "foods_log_water",
+        StructType([StructField("summary", _text_struct(["water"]))]),
+        lambda body: F.array(F.struct(body["summary"]["water"].alias("water"))),
+        lambda: [F.col("water").try_cast("double").alias("water")],
+    ),
+    "basicactivity": Target(
+        "basicactivity",
+        "activities",
+        StructType([StructField("summary", _text_struct(ACTIVITY_MEASURES))]),
+        lambda body: F.array(F.struct(*[body["summary"][m].alias(m) for m in ACTIVITY_MEASURES])),
+        lambda: [_bigint(m).alias(m) for m in ACTIVITY_MEASURES],
+    ),
+    "hrzones": Target(
+        "hrzones",
+        "activities",
+        StructType([
+            StructField("summary", StructType([StructField("heartRateZones", ArrayType(_text_struct(ZONE_KEYS)))]))
+        ]),
+        lambda body: body["summary"]["heartRateZones"],
+        lambda: [
+            F.col("name"),
+            _bigint("min").alias("min"),
+            _bigint("max").alias("max"),
+            _bigint("minutes").alias("minutes"),
+            F.col("caloriesOut").try_cast("double").alias("caloriesOut"),
+        ],
+    ),
 }
 
 
 def payload_rows(payloads: DataFrame, target: Target) -> DataFrame:
-    """Per distinct ok payload of the target's resource: keys and the typed ``rows`` array.
+    """Per distinct ok payload of the target's resource: keys and the raw ``rows`` array.
 
-    Payloads that are not ok get no row.  The parse happens before the shuffle that
-    drops repeated copies, so only typed arrays cross the network.
+    Payloads that are not ok get no row.  Bodies are read before the shuffle that
+    drops repeated copies, so only the extracted arrays cross the network.
     """
     scoped = payloads.where(F.col("resource") == target.resource)
-    with_rows = scoped.select(
-        "payload_id", "user_id", "date", "fetched_at", rows_if_ok(target.extract).alias("rows")
-    )
+    extract = rows_if_ok(lambda: target.rows(F.from_json(F.col("body"), target.schema)))
+    with_rows = scoped.select("payload_id", "user_id", "date", "fetched_at", extract.alias("rows"))
     return distinct_payloads(with_rows).where(F.col("rows").isNotNull())
 
 
+def typed_rows(rows: DataFrame, target: Target, keys: list[str]) -> DataFrame:
+    """``inline`` the raw rows and type their fields, keeping ``keys``."""
+    return rows.select(*keys, F.inline("rows")).select(*keys, *target.columns())
+
+
 def flatten_heartrate(payloads: DataFrame) -> DataFrame:
     """One row per intraday sample; user and date come from the payload, never the body."""
-    rows = payload_rows(payloads, TARGETS["heartrate"])
-    return rows.select("payload_id", "user_id", "date", F.inline("rows"))
+    target = TARGETS["heartrate"]
+    return typed_rows(payload_rows(payloads, target), target, ["payload_id", "user_id", "date"])
 
 
 def flatten_sleep(payloads: DataFrame) -> DataFrame:
     """One row per sleep episode; ``date`` is dateOfSleep, ``requested_date`` the payload's date."""
-    rows = payload_rows(payloads, TARGETS["sleep"])
-    return rows.select("payload_id", "user_id", F.col("date").alias("requested_date"), F.inline("rows"))
+    target = TARGETS["sleep"]
+    rows = payload_rows(payloads, target).withColumnRenamed("date", "requested_date")
+    return typed_rows(rows, target, ["payload_id", "user_id", "requested_date"])
 
 
 def extract_water(payloads: DataFrame) -> DataFrame:
     """One row per water payload with ``summary.water``; an explicit null gives NULL."""
-    rows = payload_rows(payloads, TARGETS["water"])
-    return rows.select("payload_id", "user_id", "date", F.inline("rows"))
+    target = TARGETS["water"]
+    return typed_rows(payload_rows(payloads, target), target, ["payload_id", "user_id", "date"])
 
 
 def extract_activity(payloads: DataFrame) -> DataFrame:
     """One row per activities payload with the ten optional summary measures."""
-    rows = payload_rows(payloads, TARGETS["basicactivity"])
-    return rows.select("payload_id", "user_id", "date", F.inline("rows"))
+    target = TARGETS["basicactivity"]
+    return typed_rows(payload_rows(payloads, target), target, ["payload_id", "user_id", "date"])
 
 
 def flatten_hrzones(payloads: DataFrame) -> DataFrame:
     """One row per heart-rate zone; none when the zones are absent or empty."""
-    rows = payload_rows(payloads, TARGETS["hrzones"])
-    return rows.select("payload_id", "user_id", "date", F.inline("rows"))
+    target = TARGETS["hrzones"]
+    return typed_rows(payload_rows(payloads, target), target, ["payload_id", "user_id", "date"])

@@ -123,11 +123,15 @@ def label(status: Column, resource: Column, body: Column) -> Column:
     )
 
 
-def rows_if_ok(extract: Callable[[Column], Column]) -> Column:
-    """``extract(doc)`` for a response labelled ok, else NULL; the body is parsed once."""
+def rows_if_ok(extract: Callable[[], Column]) -> Column:
+    """``extract()`` for a response labelled ok, else NULL.
+
+    The strict parse that decides the label runs once per row, and ``extract`` runs
+    only for responses labelled ok.
+    """
     status, resource, body = F.col("status"), F.col("resource"), F.col("body")
     return F.when(status_label(status).isNull(), parsed(
-        body, lambda doc: F.when(body_label(resource, body, doc) == OK, extract(doc))
+        body, lambda doc: F.when(body_label(resource, body, doc) == OK, extract())
     ))
 
 

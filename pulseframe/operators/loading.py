@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.operators.flatten import TARGETS, Target, payload_rows
+from pulseframe.operators.flatten import TARGETS, Target, payload_rows, typed_rows
 from pulseframe.schemas import DAY_KEY
 
 # The slot of a row within its day: a day holding two rows in one slot was written twice.
@@ -47,12 +47,10 @@ def offers(payloads: DataFrame, target: Target) -> DataFrame:
     cand = payload_rows(payloads, target)
     if not target.dated_rows:
         return cand.where(F.size("rows") > 0).select(*DAY_KEY, "payload_id", "fetched_at", "rows")
-    episodes = cand.select("payload_id", "user_id", "fetched_at", F.explode("rows").alias("r")).where(
-        F.col("r.date").isNotNull()
-    )
-    return episodes.groupBy("payload_id", "user_id", F.col("r.date").alias("date"), "fetched_at").agg(
-        F.collect_list("r").alias("rows")
-    )
+    keys = ["payload_id", "user_id", "fetched_at"]
+    episodes = typed_rows(cand, target, keys).where(F.col("date").isNotNull())
+    fields = [c for c in episodes.columns if c not in keys]
+    return episodes.groupBy(*keys, "date").agg(F.collect_list(F.struct(*fields)).alias("rows"))
 
 
 def stored_days(stored: DataFrame, dates: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
@@ -77,12 +75,11 @@ def winners(offered: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 
 def rows_of(added: DataFrame, target: Target) -> DataFrame:
-    """The table rows of chosen winners (``added`` as returned by :func:`winners`)."""
-    exploded = added.select(*DAY_KEY, F.inline("rows"))
+    """The typed table rows of chosen winners (``added`` as returned by :func:`winners`)."""
     if target.dated_rows:
-        # Sleep rows carry their own date, equal to the key they were chosen for.
-        exploded = added.select("user_id", F.inline("rows"))
-    return exploded
+        # Sleep rows are typed already and carry their own date, equal to their key's.
+        return added.select("user_id", F.inline("rows"))
+    return typed_rows(added, target, DAY_KEY)
 
 
 def date_spine(start: Column, end: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.functions.temporal import format_minute_of_day, minute_of_day
@@ -70,15 +70,14 @@ def resample(samples: DataFrame, detail_level: str, value: str = "hr", time_col:
         raise ValueError(f"Period must be one of {list(DETAIL_LEVELS)}")
     width = DETAIL_LEVELS[detail_level]
     mod = minute_of_day(F.col(time_col))
+    stat = [F.avg(value).alias(f"mean_{value}"), F.count(value).alias("samples")]
+    timed = samples.where(mod.isNotNull())
     if width is None:
-        bucket: Column = F.col(time_col)
-    else:
-        bucket = format_minute_of_day(F.floor(mod / width) * width)
-    return (
-        samples.where(mod.isNotNull())
-        .groupBy(*DAY_KEY, bucket.alias("bucket"))
-        .agg(F.avg(value).alias(f"mean_{value}"), F.count(value).alias("samples"))
-    )
+        return timed.groupBy(*DAY_KEY, F.col(time_col).alias("bucket")).agg(*stat)
+    # Group on the bucket's start minute; format the label once per bucket, not per sample.
+    start = (F.floor(mod / width) * width).cast("int")
+    buckets = timed.groupBy(*DAY_KEY, start.alias("_start")).agg(*stat)
+    return buckets.select(*DAY_KEY, format_minute_of_day(F.col("_start")).alias("bucket"), f"mean_{value}", "samples")
 
 
 def lifetime_stats(df: DataFrame, measures: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pulseframe.operators import labels as L
 from pulseframe.operators import flatten as N
 from pulseframe.operators import loading as LD
 from pulseframe.schemas import DAY_KEY
+from pulseframe.sources.payloads import read_payloads
 from pulseframe.sources.tables import DailyTable, daily_tables, new_run_folder, read_parquet, read_table
 
 # The loader's clock: the day the load runs; it loads days up to the day before.
@@ -32,7 +33,7 @@ QUARANTINE = "quarantine"
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "payloads")
+    return read_payloads(spark, data_dir)
 
 
 def write_quarantine(spark: SparkSession, payloads: DataFrame, location: str) -> None:
