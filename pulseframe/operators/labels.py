@@ -153,8 +153,23 @@ def payload_status_labels(payloads: DataFrame) -> DataFrame:
 
 
 def quarantined(payloads: DataFrame) -> DataFrame:
-    """Payloads not labelled ``ok``, with their label and body: the quarantine table's rows."""
-    return labelled(payloads, extra=["body"]).where(F.col("label") != OK)
+    """Payloads not labelled ``ok``, with their label and body: the quarantine table's rows.
+
+    Only failed bodies are carried into the shuffle that drops repeated copies.
+    """
+    status, resource, body = F.col("status"), F.col("resource"), F.col("body")
+    by_status = status_label(status)
+
+    def failure(doc: Column) -> Column:
+        found = body_label(resource, body, doc)
+        return F.when(found != OK, F.struct(found.alias("label"), body.alias("body")))
+
+    entry = F.when(by_status.isNotNull(), F.struct(by_status.alias("label"), body.alias("body"))).otherwise(
+        parsed(body, failure)
+    )
+    cols = ["payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after"]
+    failed = distinct_payloads(payloads.select(*cols, entry.alias("q"))).where(F.col("q").isNotNull())
+    return failed.select(*cols, F.col("q.label").alias("label"), F.col("q.body").alias("body"))
 
 
 def error_messages(payloads: DataFrame) -> DataFrame:

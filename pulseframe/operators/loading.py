@@ -56,7 +56,7 @@ def offers(payloads: DataFrame, target: Target) -> DataFrame:
 def stored_days(stored: DataFrame, dates: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
     """Distinct (user_id, date) keys of a stored table, optionally limited to a date range."""
     keys = stored.select(*DAY_KEY)
-    if dates is not None:
+    if dates is not None and dates != (None, None):
         keys = in_window(keys, *dates)
     return keys.distinct()
 

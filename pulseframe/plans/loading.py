@@ -71,9 +71,9 @@ def backfill(
     report = None
     for name, table in tables.items():
         target = N.TARGETS[name]
-        stored = table.read(spark)
         # Rows other than sleep take the requested date, so only stored days in the window matter.
-        limit = None if target.dated_rows else (start, end)
+        limit = (None, None) if target.dated_rows else (start, end)
+        stored = table.read(spark, *limit)
         added = LD.winners(LD.offers(scoped, target), LD.stored_days(stored, limit))
         stage = f"{run_folder}/staged/{name}"
         added.write.mode("errorifexists").parquet(stage)

@@ -8,12 +8,14 @@ what is missing, so an interrupted load is repaired by running it again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pulseframe import schemas
 
@@ -75,12 +77,21 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{workspace_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Directory partition column of appended daily rows: the first day of the row's month.
+PARTITION = "month"
+
+
+def month_of(date: Column) -> Column:
+    return F.trunc(date, "month")
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """A stored daily table: rows keyed by (user_id, date), appended a user-day at a time.
 
-    ``location`` receives appends (Parquet partitioned by ``date``); ``base`` lists
-    read-only locations whose rows also belong to the table.
+    ``location`` receives appends as Parquet partitioned by ``month`` (a month
+    directory per month keeps a year to a dozen directories while date windows still
+    prune them); ``base`` lists read-only locations whose rows also belong to the table.
     """
 
     name: str
@@ -91,21 +102,32 @@ class DailyTable:
     def schema(self) -> StructType:
         return schemas.DAILY_TABLES[self.name]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, [*self.base, self.location], self.schema)
+    def read(self, spark: SparkSession, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """All rows of the table; ``start`` and ``end`` (inclusive) prune appended months."""
+        stored = StructType([*self.schema.fields, StructField(PARTITION, DateType())])
+        appended = read_parquet(spark, [self.location], stored)
+        if start is not None:
+            appended = appended.where(F.col(PARTITION) >= F.lit(start.replace(day=1)))
+        if end is not None:
+            appended = appended.where(F.col(PARTITION) <= F.lit(end.replace(day=1)))
+        out = appended.drop(PARTITION)
+        for path in self.base:
+            out = read_parquet(spark, [path], self.schema).unionByName(out)
+        return out
 
     def append(self, rows: DataFrame) -> None:
         """Append rows so that every user-day lands in one file written by one task.
 
         Range partitioning on (date, user_id) never splits a key across tasks, keeps
-        each task's files to a few dates, and spreads a heavy user over many tasks.
+        each task's files to a month or two, and spreads a heavy user over many tasks.
         """
         cols = [f.name for f in self.schema.fields]
         (
             rows.select(*cols)
+            .withColumn(PARTITION, month_of(F.col("date")))
             .repartitionByRange("date", "user_id")
             .write.mode("append")
-            .partitionBy("date")
+            .partitionBy(PARTITION)
             .parquet(self.location)
         )
 
