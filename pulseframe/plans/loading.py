@@ -19,8 +19,8 @@ from pulseframe.operators import labels as L
 from pulseframe.operators import flatten as N
 from pulseframe.operators import loading as LD
 from pulseframe.schemas import DAY_KEY
-from pulseframe.sources.payloads import read_payloads
-from pulseframe.sources.tables import DailyTable, daily_tables, new_run_folder, read_parquet, read_table
+from pulseframe.sources.payloads import read_payloads, spread
+from pulseframe.sources.tables import DailyTable, committed, daily_tables, new_run_folder, read_parquet, read_table
 
 # The loader's clock: the day the load runs; it loads days up to the day before.
 AS_OF = dt.date(2026, 1, 2)
@@ -47,43 +47,71 @@ def write_quarantine(spark: SparkSession, payloads: DataFrame, location: str) ->
     failed.join(existing, "payload_id", "left_anti").write.mode("append").parquet(location)
 
 
-def backfill(
+def load_batch(
     spark: SparkSession,
     payloads: DataFrame,
     tables: dict[str, DailyTable],
+    stage_folder: str,
     *,
-    start: dt.date | None,
-    as_of: dt.date,
-    run_folder: str,
+    window: tuple[dt.date | None, dt.date | None] = (None, None),
     quarantine_location: str | None = None,
 ) -> DataFrame:
-    """Load the target tables from payloads requested from ``start`` through ``as_of`` - 1.
+    """Load one batch of payloads into the target tables; safe to run again.
 
     Per table: offers of ok payloads, minus days already stored, give one winner per
-    user-day; the winners are staged under ``run_folder`` (cutting the lineage, and
-    giving the report), then their rows are appended a user-day at a time.  Returns
-    one row per added (table_name, user_id, date) with the winner and its row count.
+    user-day.  The winners are staged under ``stage_folder`` (cutting the lineage, and
+    giving the report), then their rows are appended a user-day at a time.  A batch
+    run again after a failure reuses its staged winners and appends only the days
+    still missing, so every added day is reported and written exactly once.
+    Returns one row per added (table_name, user_id, date) with the winner and its
+    row count.
     """
-    end = as_of - dt.timedelta(days=1)
-    scoped = LD.in_window(payloads, start, end)
+    payloads = spread(spark, payloads)
     if quarantine_location:
-        write_quarantine(spark, scoped, quarantine_location)
+        write_quarantine(spark, payloads, quarantine_location)
     report = None
     for name, table in tables.items():
         target = N.TARGETS[name]
         # Rows other than sleep take the requested date, so only stored days in the window matter.
-        limit = (None, None) if target.dated_rows else (start, end)
-        stored = table.read(spark, *limit)
-        added = LD.winners(LD.offers(scoped, target), LD.stored_days(stored, limit))
-        stage = f"{run_folder}/staged/{name}"
-        added.write.mode("errorifexists").parquet(stage)
+        limit = (None, None) if target.dated_rows else window
+        added = LD.winners(LD.offers(payloads, target), LD.stored_days(table.read(spark, *limit), limit))
+        stage = f"{stage_folder}/{name}"
+        rerun = committed(spark, stage)
+        if not rerun:
+            # A retried batch replaces only its own unfinished staging output.
+            added.write.mode("overwrite").parquet(stage)
         staged = spark.read.schema(added.schema).parquet(stage)
-        table.append(LD.rows_of(staged, target))
+        pending = staged
+        if rerun:
+            pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")
+        table.append(LD.rows_of(pending, target))
         part = staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
         report = part if report is None else report.unionByName(part)
     return report
 
 
+def backfill(
+    spark: SparkSession,
+    payloads: DataFrame,
+    tables: dict[str, DailyTable],
+    *,
+    start: dt.date | None,
+    as_of: dt.date,
+    run_folder: str,
+    quarantine_location: str | None = None,
+) -> DataFrame:
+    """Load the target tables from payloads requested from ``start`` through ``as_of`` - 1."""
+    end = as_of - dt.timedelta(days=1)
+    return load_batch(
+        spark,
+        LD.in_window(payloads, start, end),
+        tables,
+        f"{run_folder}/staged",
+        window=(start, end),
+        quarantine_location=quarantine_location,
+    )
+
+
 def _run_backfill(spark: SparkSession, data_dir: str, start: dt.date, targets: list[str] | None = None) -> DataFrame:
     run = new_run_folder(spark, "backfill")
     tables = daily_tables(f"{run}/tables", base_root=data_dir)
@@ -279,17 +307,17 @@ SELECT resource, label, count(*) AS payloads, count(DISTINCT user_id) AS users,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM l GROUP BY resource, label"""
 
-_OK_PAYLOADS_SQL = f"SELECT * FROM ({LABELLED_PAYLOADS_SQL}) WHERE label = 'ok'"
+OK_PAYLOADS_SQL = f"SELECT * FROM ({LABELLED_PAYLOADS_SQL}) WHERE label = 'ok'"
 
 FLATTEN_HEARTRATE_SQL = f"""
-WITH g AS ({_OK_PAYLOADS_SQL} AND resource = 'heart_intraday'),
+WITH g AS ({OK_PAYLOADS_SQL} AND resource = 'heart_intraday'),
 e AS (SELECT payload_id, user_id, date, unnest(json_extract(doc, '$."activities-heart-intraday".dataset[*]')) AS el FROM g)
 SELECT payload_id, user_id, date, json_extract_string(el, '$.time') AS time,
        TRY_CAST(json_extract(el, '$.value') AS BIGINT) AS hr
 FROM e"""
 
 FLATTEN_SLEEP_SQL = f"""
-WITH g AS ({_OK_PAYLOADS_SQL} AND resource = 'sleep'),
+WITH g AS ({OK_PAYLOADS_SQL} AND resource = 'sleep'),
 e AS (SELECT payload_id, user_id, date AS requested_date, unnest(json_extract(doc, '$.sleep[*]')) AS el FROM g)
 SELECT payload_id, user_id, requested_date,
        CASE WHEN regexp_matches(json_extract_string(el, '$.dateOfSleep'), '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
@@ -308,14 +336,14 @@ FROM e"""
 
 EXTRACT_WATER_SQL = f"""
 SELECT payload_id, user_id, date, TRY_CAST(json_extract(doc, '$.summary.water') AS DOUBLE) AS water
-FROM ({_OK_PAYLOADS_SQL} AND resource = 'foods_log_water')"""
+FROM ({OK_PAYLOADS_SQL} AND resource = 'foods_log_water')"""
 
 EXTRACT_ACTIVITY_SQL = "SELECT payload_id, user_id, date, " + ", ".join(
     f"TRY_CAST(json_extract(doc, '$.summary.{m}') AS BIGINT) AS {m}" for m in N.ACTIVITY_MEASURES
-) + f" FROM ({_OK_PAYLOADS_SQL} AND resource = 'activities')"
+) + f" FROM ({OK_PAYLOADS_SQL} AND resource = 'activities')"
 
 FLATTEN_HRZONES_SQL = f"""
-WITH g AS ({_OK_PAYLOADS_SQL} AND resource = 'activities'),
+WITH g AS ({OK_PAYLOADS_SQL} AND resource = 'activities'),
 e AS (SELECT payload_id, user_id, date, unnest(json_extract(doc, '$.summary.heartRateZones[*]')) AS el FROM g
       WHERE json_type(doc, '$.summary.heartRateZones') = 'ARRAY')
 SELECT payload_id, user_id, date, json_extract_string(el, '$.name') AS name,
@@ -358,8 +386,8 @@ per_day AS (SELECT table_name, user_id, date, CAST(sum(n) AS BIGINT) AS rows, co
 SELECT table_name, user_id, date, rows, rows - slots AS extra_rows FROM per_day WHERE rows > slots"""
 
 # What a load adds: per target and user-day not stored, the earliest offering ok payload.
-_OFFERS_SQL = f"""
-WITH ok AS ({_OK_PAYLOADS_SQL} AND date BETWEEN DATE '@START@' AND DATE '@END@'),
+WINNERS_SQL_TEMPLATE = f"""
+WITH ok AS ({OK_PAYLOADS_SQL} AND date BETWEEN DATE '@START@' AND DATE '@END@'),
 offers AS (
   SELECT 'heartrate' AS table_name, user_id, date, payload_id, fetched_at,
          len(json_extract(doc, '$."activities-heart-intraday".dataset[*]')) AS n
@@ -387,5 +415,5 @@ SELECT table_name, user_id, date, payload_id, CAST(n AS BIGINT) AS rows_added
 FROM (SELECT * FROM ranked WHERE rn = 1) r
 ANTI JOIN ({_STORED_KEYS_SQL}) s USING (table_name, user_id, date)"""
 
-BACKFILL_LOAD_SQL = _OFFERS_SQL.replace("@START@", "2025-01-01").replace("@END@", "2026-01-01")
-DEFAULT_BACKFILL_SQL = _OFFERS_SQL.replace("@START@", "2025-12-25").replace("@END@", "2026-01-01")
+BACKFILL_LOAD_SQL = WINNERS_SQL_TEMPLATE.replace("@START@", "2025-01-01").replace("@END@", "2026-01-01")
+DEFAULT_BACKFILL_SQL = WINNERS_SQL_TEMPLATE.replace("@START@", "2025-12-25").replace("@END@", "2026-01-01")

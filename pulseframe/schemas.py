@@ -115,4 +115,7 @@ LOAD_REPORT = _columns(
     "table_name string, user_id bigint, date date, payload_id bigint, rows_added bigint"
 )
 
+# Winners staged by a load, per table: what the load report reads back.
+STAGED_WINNERS = _columns("user_id bigint, date date, payload_id bigint, rows_added bigint")
+
 DAY_KEY = ["user_id", "date"]

@@ -45,6 +45,17 @@ def read_parquet(spark: SparkSession, paths: list[str] | tuple[str, ...], schema
     return spark.read.schema(schema).parquet(*present)
 
 
+def committed(spark: SparkSession, location: str) -> bool:
+    """True when a write job finished at ``location`` (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{location.rstrip('/')}/_SUCCESS").schema
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+    return True
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``root`` with its declared schema."""
     return read_parquet(spark, [table_location(root, name)], schemas.TABLES[name])

@@ -1,0 +1,69 @@
+"""Tables kept up to date by a stream, one version per micro-batch.
+
+Plain Parquet has no ``MERGE``: a micro-batch that upserts writes the whole new
+state as version ``v=<batch_id>``, derived from the previous version and the
+batch.  A batch replayed after a stop finds its version committed and changes
+nothing, so the state never counts a batch twice.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from pulseframe.sources.tables import committed, read_parquet
+
+# How far back a batch looks for the last committed version of its state.
+MAX_VERSION_GAP = 64
+
+
+@dataclass(frozen=True)
+class BatchVersions:
+    """A table rewritten once per micro-batch, under ``root``."""
+
+    root: str
+    schema: StructType
+
+    def path(self, batch_id: int) -> str:
+        return f"{self.root.rstrip('/')}/v={batch_id:012d}"
+
+    def done(self, spark: SparkSession, batch_id: int) -> bool:
+        return committed(spark, self.path(batch_id))
+
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_parquet(spark, [self.path(batch_id)], self.schema)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The last committed version before ``batch_id``; empty for the first batch."""
+        for earlier in range(batch_id - 1, max(-1, batch_id - 1 - MAX_VERSION_GAP), -1):
+            if self.done(spark, earlier):
+                return self.read(spark, earlier)
+        if batch_id > MAX_VERSION_GAP:
+            raise RuntimeError(f"no committed version of {self.root} before batch {batch_id}")
+        return spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Commit the batch's version; a retried batch replaces only its own unfinished output."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(batch_id))
+
+    def latest(self, spark: SparkSession, last_batch_id: int | None) -> DataFrame:
+        """The state after batch ``last_batch_id`` (empty when no batch has run)."""
+        if last_batch_id is None:
+            return spark.createDataFrame([], self.schema)
+        if self.done(spark, last_batch_id):
+            return self.read(spark, last_batch_id)
+        return self.before(spark, last_batch_id)
+
+
+def last_batch_id(*queries: StreamingQuery) -> int | None:
+    """Id of the last micro-batch that ran with data over one or more runs of a stream."""
+    ids = [
+        progress["batchId"]
+        for query in queries
+        for progress in query.recentProgress
+        if progress.get("numInputRows", 0) > 0
+    ]
+    return max(ids) if ids else None
