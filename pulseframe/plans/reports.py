@@ -13,7 +13,7 @@ from pulseframe.functions.temporal import clock_label, decimal_hour, wrapped_bed
 from pulseframe.operators import activity as A
 from pulseframe.operators.windows import centered_mean, share_of_day, stacked_bounds
 from pulseframe.schemas import DAY_KEY
-from pulseframe.sources.tables import read_table
+from pulseframe.sources.tables import TableSource, read_table
 
 # Rows on either side of the current one in a centred moving average (seven in all).
 HALF_WINDOW = 3
@@ -71,23 +71,23 @@ def quality_nights(joined: DataFrame) -> DataFrame:
     return joined.where((F.col("efficiency") > 50) & (F.col("water") > 0) & F.col("mainSleep"))
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def _tables(spark: SparkSession, data_dir: TableSource, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def sleep_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_trend(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Bedtime and wake time per main sleep with centred seven-night averages."""
     (sleep,) = _tables(spark, data_dir, "sleep")
     return sleep_timing(sleep)
 
 
-def activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_mix(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Shares of fairly and very active minutes in the sedentary-plus-active total."""
     (basicactivity,) = _tables(spark, data_dir, "basicactivity")
     return activity_mix_of(basicactivity)
 
 
-def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_trend(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Centred seven-row averages of fairly and very active minutes per user."""
     (basicactivity,) = _tables(spark, data_dir, "basicactivity")
     long = A.unpivot_activity(basicactivity)
@@ -97,7 +97,7 @@ def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return averaged.where(F.col("Activity") != A.SEDENTARY).select(*DAY_KEY, "Activity", "value", "valuema")
 
 
-def water_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_trend(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Non-zero daily water with its centred seven-row average."""
     (water,) = _tables(spark, data_dir, "water")
     kept = water.where(F.col("water") != 0)
@@ -105,14 +105,14 @@ def water_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return averaged.select(*DAY_KEY, "water", "water_ma")
 
 
-def calories_vs_water(spark: SparkSession, data_dir: str) -> DataFrame:
+def calories_vs_water(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Activity calories against water on days with non-zero water."""
     basicactivity, water = _tables(spark, data_dir, "basicactivity", "water")
     kept = water.where(F.col("water") != 0)
     return basicactivity.join(kept, DAY_KEY, "inner").select(*DAY_KEY, "activityCalories", "water")
 
 
-def daily_joined_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_joined_metrics(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """One wide row per activity row, water row and sleep episode of the same day."""
     basicactivity, water, sleep = _tables(spark, data_dir, "basicactivity", "water", "sleep")
     return joined_daily(basicactivity, water, sleep).select(
@@ -132,19 +132,19 @@ def daily_joined_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _quality_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _quality_pairs(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     basicactivity, water, sleep = _tables(spark, data_dir, "basicactivity", "water", "sleep")
     return quality_nights(joined_daily(basicactivity, water, sleep)).select(*DAY_KEY, "steps", "restlessDuration")
 
 
-def steps_restlessness_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def steps_restlessness_fit(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Per-user least-squares coefficients of restless minutes on steps."""
     return A.linear_fit(_quality_pairs(spark, data_dir), ["user_id"], "restlessDuration", "steps").select(
         "user_id", "n", "slope", "intercept"
     )
 
 
-def steps_vs_restlessness(spark: SparkSession, data_dir: str) -> DataFrame:
+def steps_vs_restlessness(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Steps against restless minutes on quality nights, with each user's fitted line."""
     pairs = _quality_pairs(spark, data_dir)
     fit = A.linear_fit(pairs, ["user_id"], "restlessDuration", "steps")
@@ -152,7 +152,7 @@ def steps_vs_restlessness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(fit, "user_id", "left").select(*DAY_KEY, "steps", "restlessDuration", fitted.alias("fitted"))
 
 
-def activity_level_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_level_order(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Each user's three activity levels ranked by median daily minutes."""
     (basicactivity,) = _tables(spark, data_dir, "basicactivity")
     return A.median_level_order(A.unpivot_activity(basicactivity)).select(
@@ -160,7 +160,7 @@ def activity_level_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stacked_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_activity_share(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Lower and upper stacking bounds of each day's active-level shares."""
     (basicactivity,) = _tables(spark, data_dir, "basicactivity")
     mix = activity_mix_of(basicactivity)
@@ -169,7 +169,7 @@ def stacked_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sleep_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_head_rows(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """The first six rows of the sleep report in date order."""
     return sleep_trend(spark, data_dir).orderBy(
         F.col("date").asc_nulls_last(),
@@ -179,7 +179,7 @@ def sleep_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).limit(HEAD_ROWS)
 
 
-def bedtime_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bedtime_hour_counts(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Main sleeps per user and wrapped bedtime hour, with the clock label."""
     timed = sleep_trend(spark, data_dir).select("user_id", F.floor("st").cast("int").alias("hour"))
     return timed.groupBy("user_id", "hour").agg(F.count("*").alias("nights")).select(
@@ -187,7 +187,7 @@ def bedtime_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sleep_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_duration_trend(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Minutes asleep and time in bed per main sleep with centred seven-night averages."""
     (sleep,) = _tables(spark, data_dir, "sleep")
     kept = main_sleeps(sleep).select(*DAY_KEY, "startTime", "endTime", "minutesAsleep", "timeInBed")
@@ -207,7 +207,7 @@ def sleep_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return averaged.select(*DAY_KEY, "startTime", "minutesAsleep", "timeInBed", "asleep_ma", "in_bed_ma")
 
 
-def resting_hr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def resting_hr_trend(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Resting heart rate with a centred seven-row average per user."""
     (basicactivity,) = _tables(spark, data_dir, "basicactivity")
     kept = basicactivity.where(F.col("restingHeartRate").isNotNull()).select(*DAY_KEY, "restingHeartRate")
@@ -217,7 +217,7 @@ def resting_hr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return averaged.select(*DAY_KEY, "restingHeartRate", "rhr_ma")
 
 
-def hrzone_minutes_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def hrzone_minutes_trend(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Minutes per heart-rate zone with a centred seven-row average within each zone."""
     (hrzones,) = _tables(spark, data_dir, "hrzones")
     averaged = centered_mean(

@@ -11,7 +11,7 @@ from pulseframe.functions.periods import body_log_bounds, request_bounds
 from pulseframe.operators import series as S
 from pulseframe.plans.logbook import LOG_SNAPSHOT_SQL, log_snapshot_entries
 from pulseframe.schemas import DAY_KEY
-from pulseframe.sources.tables import read_table
+from pulseframe.sources.tables import TableSource, read_table
 
 # Base date and periods of the sample date-range requests.
 BASE_DATE = dt.date(2025, 8, 31)
@@ -25,14 +25,14 @@ LIFETIME_MEASURES = ["steps", "caloriesOut", "activityCalories", "veryActiveMinu
 BODY_MEASURES = {"body_weight": "weight", "body_fat": "fat"}
 
 
-def daily_steps_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_steps_series(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Daily step totals over the 30 days ending at the base date."""
     start, end = request_bounds(BASE_DATE, period=STEPS_PERIOD)
     activity = S.between_dates(read_table(spark, data_dir, "basicactivity"), start, end)
     return S.daily_series(activity, "steps").select(*DAY_KEY, "value")
 
 
-def body_log_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def body_log_slice(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Weight and body-fat entries over the month ending at the base date, in the user's units."""
     start, end = body_log_bounds(BASE_DATE, period=BODY_PERIOD)
     entries = log_snapshot_entries(spark, data_dir).where(F.col("resource").isin(list(BODY_MEASURES)))
@@ -42,25 +42,25 @@ def body_log_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def heartrate_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartrate_time_window(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Stored heart-rate samples between 06:00 and 09:30 inclusive."""
     return S.slice_time_of_day(read_table(spark, data_dir, "heartrate"), *MORNING)
 
 
-def heartrate_resample_15min(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartrate_resample_15min(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Stored minute samples averaged into fifteen-minute buckets per user and day."""
     return S.resample(read_table(spark, data_dir, "heartrate"), "15min").select(
         *DAY_KEY, "bucket", "mean_hr", "samples"
     )
 
 
-def lifetime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_stats(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Per user and measure: lifetime total, count, best day value and its earliest date."""
     stats = S.lifetime_stats(read_table(spark, data_dir, "basicactivity"), LIFETIME_MEASURES)
     return stats.select("user_id", "metric", "total", "n_values", "best", "best_date")
 
 
-def heartrate_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartrate_daily_summary(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Daily coverage, range, mean and first and last sample time of stored heart rate."""
     return S.daily_sample_summary(read_table(spark, data_dir, "heartrate")).select(
         *DAY_KEY, "rows", "samples", "min_hr", "max_hr", "mean_hr", "first_time", "last_time"

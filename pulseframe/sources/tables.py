@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pulseframe import schemas
 
 
+# Where jobs find their input tables: a folder of ``<name>.parquet`` tables, or the
+# tables themselves by name.
+TableSource = str | Mapping[str, DataFrame]
+
+
 def table_location(root: str, name: str) -> str:
     """Location of table ``name`` in a folder that holds one ``<name>.parquet`` per table."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -56,8 +62,11 @@ def committed(spark: SparkSession, location: str) -> bool:
     return True
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the table ``name`` from ``root`` with its declared schema."""
+def read_table(spark: SparkSession, root: TableSource, name: str) -> DataFrame:
+    """The table ``name``: read from the folder ``root`` with its declared schema, or
+    taken from ``root`` when it maps table names to DataFrames (tables just loaded)."""
+    if isinstance(root, Mapping):
+        return root[name]
     return read_parquet(spark, [table_location(root, name)], schemas.TABLES[name])
 
 
