@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from pulseframe.functions.temporal import parse_date_text, parse_wall_clock
-from pulseframe.operators.labels import distinct_payloads, rows_if_ok
+from pulseframe.operators.labels import parse_payloads
 
 # Measures of the daily activity summary, in table order.
 ACTIVITY_MEASURES = [
@@ -134,16 +134,29 @@ TARGETS: dict[str, Target] = {
 }
 
 
-def payload_rows(payloads: DataFrame, target: Target) -> DataFrame:
-    """Per distinct ok payload of the target's resource: keys and the raw ``rows`` array.
+def parse_targets(payloads: DataFrame, targets: list[Target]) -> DataFrame:
+    """Distinct labelled payloads with one raw ``rows`` array column per target table.
 
-    Payloads that are not ok get no row.  Bodies are read before the shuffle that
-    drops repeated copies, so only the extracted arrays cross the network.
+    Every body is parsed once for its label, and ok bodies once more with the
+    target's ``from_json`` schema; see :func:`pulseframe.operators.labels.parse_payloads`.
     """
+    extracts = {
+        t.table: (t.resource, (lambda t=t: t.rows(F.from_json(F.col("body"), t.schema)))) for t in targets
+    }
+    return parse_payloads(payloads, extracts)
+
+
+def rows_for(parsed: DataFrame, target: Target) -> DataFrame:
+    """Per ok payload of the target's resource (from :func:`parse_targets`): keys and ``rows``."""
+    return parsed.where(F.col(target.table).isNotNull()).select(
+        "payload_id", "user_id", "date", "fetched_at", F.col(target.table).alias("rows")
+    )
+
+
+def payload_rows(payloads: DataFrame, target: Target) -> DataFrame:
+    """Per distinct ok payload of the target's resource: keys and the raw ``rows`` array."""
     scoped = payloads.where(F.col("resource") == target.resource)
-    extract = rows_if_ok(lambda: target.rows(F.from_json(F.col("body"), target.schema)))
-    with_rows = scoped.select("payload_id", "user_id", "date", "fetched_at", extract.alias("rows"))
-    return distinct_payloads(with_rows).where(F.col("rows").isNotNull())
+    return rows_for(parse_targets(scoped, [target]), target)
 
 
 def typed_rows(rows: DataFrame, target: Target, keys: list[str]) -> DataFrame:

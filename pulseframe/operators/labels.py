@@ -64,7 +64,7 @@ SLEEP_REQUIRED = {
 DEFAULT_RETRY_SECONDS = 60
 
 
-def parsed(body: Column, fn: Callable[[Column], Column]) -> Column:
+def parsed_body(body: Column, fn: Callable[[Column], Column]) -> Column:
     """``fn`` applied to the strictly parsed body, with the parse evaluated once."""
     return F.element_at(F.transform(F.array(J.parse_strict(body)), fn), 1)
 
@@ -119,20 +119,45 @@ def label(status: Column, resource: Column, body: Column) -> Column:
     """Outcome label of one landed response."""
     by_status = status_label(status)
     return F.when(by_status.isNotNull(), by_status).otherwise(
-        parsed(body, lambda doc: body_label(resource, body, doc))
+        parsed_body(body, lambda doc: body_label(resource, body, doc))
     )
 
 
-def rows_if_ok(extract: Callable[[], Column]) -> Column:
-    """``extract()`` for a response labelled ok, else NULL.
+def parse_payloads(payloads: DataFrame, extracts: dict[str, tuple[str, Callable[[], Column]]] | None = None) -> DataFrame:
+    """Distinct payloads with their ``label``, the body of failed ones, and extracted rows.
 
-    The strict parse that decides the label runs once per row, and ``extract`` runs
-    only for responses labelled ok.
+    ``extracts`` maps an output column to (resource, extraction); an extraction runs
+    only for ok responses of its resource.  The strict parse that decides the label is
+    evaluated once per row, everything is computed before the shuffle that drops
+    repeated copies, and only failed bodies and extracted arrays are carried into it.
     """
+    extracts = extracts or {}
     status, resource, body = F.col("status"), F.col("resource"), F.col("body")
-    return F.when(status_label(status).isNull(), parsed(
-        body, lambda doc: F.when(body_label(resource, body, doc) == OK, extract())
-    ))
+    by_status = status_label(status)
+
+    def from_doc(doc: Column) -> Column:
+        def fields(found: Column) -> Column:
+            failed = by_status.isNotNull() | (found != OK)
+            return F.struct(
+                found.alias("body_label"),
+                F.when(failed, body).alias("failed_body"),
+                *[
+                    F.when(by_status.isNull() & (found == OK) & (resource == res), extract()).alias(name)
+                    for name, (res, extract) in extracts.items()
+                ],
+            )
+
+        return F.element_at(F.transform(F.array(body_label(resource, body, doc)), fields), 1)
+
+    keys = ["payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after"]
+    parsed = payloads.select(*keys, parsed_body(F.when(by_status.isNull(), body), from_doc).alias("_p"))
+    distinct = distinct_payloads(parsed)
+    return distinct.select(
+        *keys,
+        F.coalesce(status_label(status), F.col("_p.body_label")).alias("label"),
+        F.col("_p.failed_body").alias("failed_body"),
+        *[F.col(f"_p.{name}").alias(name) for name in extracts],
+    )
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -157,19 +182,15 @@ def quarantined(payloads: DataFrame) -> DataFrame:
 
     Only failed bodies are carried into the shuffle that drops repeated copies.
     """
-    status, resource, body = F.col("status"), F.col("resource"), F.col("body")
-    by_status = status_label(status)
+    return failures_of(parse_payloads(payloads))
 
-    def failure(doc: Column) -> Column:
-        found = body_label(resource, body, doc)
-        return F.when(found != OK, F.struct(found.alias("label"), body.alias("body")))
 
-    entry = F.when(by_status.isNotNull(), F.struct(by_status.alias("label"), body.alias("body"))).otherwise(
-        parsed(body, failure)
+def failures_of(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of payloads already parsed by :func:`parse_payloads`."""
+    return parsed.where(F.col("label") != OK).select(
+        "payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after", "label",
+        F.col("failed_body").alias("body"),
     )
-    cols = ["payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after"]
-    failed = distinct_payloads(payloads.select(*cols, entry.alias("q"))).where(F.col("q").isNotNull())
-    return failed.select(*cols, F.col("q.label").alias("label"), F.col("q.body").alias("body"))
 
 
 def error_messages(payloads: DataFrame) -> DataFrame:
@@ -193,7 +214,7 @@ def error_messages(payloads: DataFrame) -> DataFrame:
         )
 
     extracted = failing.select(
-        "payload_id", "status", "body", parsed(F.col("body"), details).alias("e")
+        "payload_id", "status", "body", parsed_body(F.col("body"), details).alias("e")
     )
     return distinct_payloads(extracted).select(
         "payload_id",

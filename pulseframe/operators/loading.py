@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.operators.flatten import TARGETS, Target, payload_rows, typed_rows
+from pulseframe.operators.flatten import TARGETS, Target, typed_rows
 from pulseframe.schemas import DAY_KEY
 
 # The slot of a row within its day: a day holding two rows in one slot was written twice.
@@ -38,13 +38,13 @@ def in_window(payloads: DataFrame, start: dt.date | None, end: dt.date | None) -
     return out
 
 
-def offers(payloads: DataFrame, target: Target) -> DataFrame:
+def offers(cand: DataFrame, target: Target) -> DataFrame:
     """What each ok payload offers a target: one row per (payload, user, date) with its rows.
 
+    ``cand`` holds the payloads' raw row arrays (see :func:`pulseframe.operators.flatten.rows_for`).
     Rows take the requested date, except sleep rows, which carry dateOfSleep; rows
     without a date are dropped, and a payload with no rows offers nothing.
     """
-    cand = payload_rows(payloads, target)
     if not target.dated_rows:
         return cand.where(F.size("rows") > 0).select(*DAY_KEY, "payload_id", "fetched_at", "rows")
     keys = ["payload_id", "user_id", "fetched_at"]

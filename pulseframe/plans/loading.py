@@ -36,15 +36,18 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_payloads(spark, data_dir)
 
 
+def write_failures(spark: SparkSession, failed: DataFrame, location: str) -> None:
+    """Append quarantine rows to the quarantine table, skipping payload ids already there."""
+    existing = read_parquet(spark, [location], failed.schema).select("payload_id")
+    failed.join(existing, "payload_id", "left_anti").write.mode("append").parquet(location)
+
+
 def write_quarantine(spark: SparkSession, payloads: DataFrame, location: str) -> None:
     """Append payloads not labelled ok, with their label, to the quarantine table.
 
     Payload ids already quarantined are skipped, so a rerun adds nothing.
     """
-    failed = L.quarantined(payloads)
-    schema = failed.schema
-    existing = read_parquet(spark, [location], schema).select("payload_id")
-    failed.join(existing, "payload_id", "left_anti").write.mode("append").parquet(location)
+    write_failures(spark, L.quarantined(payloads), location)
 
 
 def load_batch(
@@ -66,27 +69,32 @@ def load_batch(
     Returns one row per added (table_name, user_id, date) with the winner and its
     row count.
     """
-    payloads = spread(spark, payloads)
-    if quarantine_location:
-        write_quarantine(spark, payloads, quarantine_location)
-    report = None
-    for name, table in tables.items():
-        target = N.TARGETS[name]
-        # Rows other than sleep take the requested date, so only stored days in the window matter.
-        limit = (None, None) if target.dated_rows else window
-        added = LD.winners(LD.offers(payloads, target), LD.stored_days(table.read(spark, *limit), limit))
-        stage = f"{stage_folder}/{name}"
-        rerun = committed(spark, stage)
-        if not rerun:
-            # A retried batch replaces only its own unfinished staging output.
-            added.write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(added.schema).parquet(stage)
-        pending = staged
-        if rerun:
-            pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")
-        table.append(LD.rows_of(pending, target))
-        part = staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
-        report = part if report is None else report.unionByName(part)
+    # One parse of the batch serves the quarantine and all five targets.
+    parsed = N.parse_targets(spread(spark, payloads), list(N.TARGETS.values())).persist()
+    try:
+        if quarantine_location:
+            write_failures(spark, L.failures_of(parsed), quarantine_location)
+        report = None
+        for name, table in tables.items():
+            target = N.TARGETS[name]
+            # Rows other than sleep take the requested date, so only stored days in the window matter.
+            limit = (None, None) if target.dated_rows else window
+            stored_keys = LD.stored_days(table.read(spark, *limit), limit)
+            added = LD.winners(LD.offers(N.rows_for(parsed, target), target), stored_keys)
+            stage = f"{stage_folder}/{name}"
+            rerun = committed(spark, stage)
+            if not rerun:
+                # A retried batch replaces only its own unfinished staging output.
+                added.write.mode("overwrite").parquet(stage)
+            staged = spark.read.schema(added.schema).parquet(stage)
+            pending = staged
+            if rerun:
+                pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")
+            table.append(LD.rows_of(pending, target))
+            part = staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
+            report = part if report is None else report.unionByName(part)
+    finally:
+        parsed.unpersist()
     return report
 
 
