@@ -20,7 +20,16 @@ from pulseframe.operators import flatten as N
 from pulseframe.operators import loading as LD
 from pulseframe.schemas import DAY_KEY
 from pulseframe.sources.payloads import read_payloads, spread
-from pulseframe.sources.tables import DailyTable, committed, daily_tables, new_run_folder, read_parquet, read_table
+from pulseframe.sources.tables import (
+    DailyTable,
+    committed,
+    daily_tables,
+    new_run_folder,
+    read_once,
+    read_parquet,
+    read_table,
+    write_once,
+)
 
 # The loader's clock: the day the load runs; it loads days up to the day before.
 AS_OF = dt.date(2026, 1, 2)
@@ -84,9 +93,8 @@ def load_batch(
             stage = f"{stage_folder}/{name}"
             rerun = committed(spark, stage)
             if not rerun:
-                # A retried batch replaces only its own unfinished staging output.
-                added.write.mode("overwrite").parquet(stage)
-            staged = spark.read.schema(added.schema).parquet(stage)
+                write_once(added, stage)
+            staged = read_once(spark, stage, added.schema)
             pending = staged
             if rerun:
                 pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")

@@ -52,9 +52,9 @@ def read_parquet(spark: SparkSession, paths: list[str] | tuple[str, ...], schema
 
 
 def committed(spark: SparkSession, location: str) -> bool:
-    """True when a write job finished at ``location`` (its ``_SUCCESS`` marker exists)."""
+    """True when a write to ``location`` (see :func:`write_once`) has been committed."""
     try:
-        spark.read.text(f"{location.rstrip('/')}/_SUCCESS").schema
+        spark.read.text(f"{location.rstrip('/')}/attempt=*/_SUCCESS").schema
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return False
@@ -62,6 +62,21 @@ def committed(spark: SparkSession, location: str) -> bool:
     return True
 
 
+def write_once(df: DataFrame, location: str) -> None:
+    """Write ``df`` as a new attempt under ``location``; nothing earlier is replaced.
+
+    An attempt that failed midway leaves only hidden temporary files, which readers
+    skip; the attempt that commits (writes ``_SUCCESS``) holds the data.
+    """
+    df.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/attempt={uuid.uuid4().hex}")
+
+
+def read_once(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The committed data written under ``location`` by :func:`write_once`."""
+    df = read_parquet(spark, [f"{location.rstrip('/')}/attempt=*"], schema)
+    return df.select(*schema.fieldNames())
+
+
 def read_table(spark: SparkSession, root: TableSource, name: str) -> DataFrame:
     """The table ``name``: read from the folder ``root`` with its declared schema, or
     taken from ``root`` when it maps table names to DataFrames (tables just loaded)."""

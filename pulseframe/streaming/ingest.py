@@ -59,7 +59,7 @@ def ingest_report(spark: SparkSession, work_folder: str) -> DataFrame:
     """Every (table_name, user_id, date) the stream added, with the winning payload."""
     report = None
     for name in schemas.DAILY_TABLES:
-        staged = read_parquet(spark, [f"{work_folder}/batch=*/{name}"], schemas.STAGED_WINNERS)
+        staged = read_parquet(spark, [f"{work_folder}/batch=*/{name}/attempt=*"], schemas.STAGED_WINNERS)
         part = staged.selectExpr(f"'{name}' AS table_name", "user_id", "date", "payload_id", "rows_added")
         report = part if report is None else report.unionByName(part)
     return report

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from pulseframe import schemas
 from pulseframe.operators.catalog import checked_broadcast
 from pulseframe.operators.labels import OK, label
-from pulseframe.sources.tables import committed, read_parquet
+from pulseframe.sources.tables import committed, read_once, read_parquet, write_once
 from pulseframe.streaming.state import BatchVersions
 
 # Subscription collection of each payload resource; a NULL collection covers all.
@@ -79,8 +79,8 @@ def announce(
     ).select(*NOTICE_KEY, "notice_at")
     notices_path = f"{notices_root.rstrip('/')}/batch={batch_id:012d}"
     if not committed(spark, notices_path):
-        fresh.write.mode("overwrite").parquet(notices_path)
-    fresh = read_parquet(spark, [notices_path], NOTICES)
+        write_once(fresh, notices_path)
+    fresh = read_once(spark, notices_path, NOTICES)
     horizon = matched.agg(F.max("fetched_at")).first()[0]
     state = previous.join(fresh.select(*NOTICE_KEY), NOTICE_KEY, "left_anti").unionByName(fresh)
     if horizon is not None:
@@ -120,5 +120,5 @@ def subscription_notices_stream(
 
 def announced(spark: SparkSession, notices_root: str) -> DataFrame:
     """Every key announced, once, with its first notice time."""
-    notices = read_parquet(spark, [f"{notices_root.rstrip('/')}/batch=*"], NOTICES)
+    notices = read_parquet(spark, [f"{notices_root.rstrip('/')}/batch=*/attempt=*"], NOTICES)
     return notices.groupBy(*NOTICE_KEY).agg(F.min("notice_at").alias("first_notice_at"))

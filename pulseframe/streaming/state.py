@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pulseframe.sources.tables import committed, read_parquet
+from pulseframe.sources.tables import committed, read_once, write_once
 
 # How far back a batch looks for the last committed version of its state.
 MAX_VERSION_GAP = 64
@@ -34,7 +34,7 @@ class BatchVersions:
         return committed(spark, self.path(batch_id))
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return read_parquet(spark, [self.path(batch_id)], self.schema)
+        return read_once(spark, self.path(batch_id), self.schema)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The last committed version before ``batch_id``; empty for the first batch."""
@@ -46,8 +46,8 @@ class BatchVersions:
         return spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Commit the batch's version; a retried batch replaces only its own unfinished output."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(batch_id))
+        """Commit the batch's version as a new attempt; nothing earlier is replaced."""
+        write_once(df.select(*self.schema.fieldNames()), self.path(batch_id))
 
     def latest(self, spark: SparkSession, last_batch_id: int | None) -> DataFrame:
         """The state after batch ``last_batch_id`` (empty when no batch has run)."""
