@@ -55,6 +55,18 @@ def log_snapshot(logs: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def append_logs(snapshot: DataFrame, incoming: DataFrame, as_of: dt.date) -> DataFrame:
+    """Add newly submitted entries to a snapshot; ids already present are skipped.
+
+    Within the incoming batch each id's first submission counts, as in
+    :func:`log_snapshot`; an entry without a date takes the day of its timestamp, else
+    ``as_of``.
+    """
+    columns = [*LOG_KEY, "date", "ts", "item_id", "amount"]
+    new = log_snapshot(incoming, as_of).join(snapshot.select(*LOG_KEY), LOG_KEY, "left_anti")
+    return snapshot.select(*columns).unionByName(new.select(*columns))
+
+
 def apply_deletes(snapshot: DataFrame, deletes: DataFrame) -> DataFrame:
     """Remove entries named by a delete request, except those that cannot be deleted.
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from pulseframe.plans import goals, loading, logbook, reports, series
+from pulseframe.plans import goals, loading, logbook, refresh, reports, series
 
-MODULES = [loading, reports, series, logbook, goals]
+MODULES = [loading, reports, series, logbook, goals, refresh]
 
 
 def _pairs():
