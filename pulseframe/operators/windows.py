@@ -3,9 +3,10 @@
 A centred moving average over each user's rows must not put one heavy user in one
 task.  :func:`centered_mean` therefore never partitions a window by user alone:
 
-1. rows are numbered within their user-day (a small window per day);
-2. per-day counts, summed over each user's days (a window over one row per day),
-   give every row its position in the user's whole sequence;
+1. rows per user-day are counted (a partial aggregation), and the counts summed over
+   each user's earlier days (a window over one row per day) give each day's offset;
+2. rows are numbered within their user-day (a small window per day), so offset plus
+   number is every row's position in the user's whole sequence;
 3. positions are cut into fixed-size buckets, each bucket also receiving the
    ``half`` rows on either side of it, and the rows-between window runs per bucket.
 
@@ -38,12 +39,22 @@ def centered_mean(
     non-NULL: rows are counted, gaps between days are not filled.
     """
     width = 2 * half + 1
-    in_day = Window.partitionBy(*by, day).orderBy(*tiebreak)
-    numbered = df.withColumn("_rn", F.row_number().over(in_day))
-    per_day = numbered.groupBy(*by, day).agg(F.max("_rn").alias("_n"))
+    keys = [*by, day]
+    per_day = df.groupBy(*keys).agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*by).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*by, day, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    positioned = numbered.join(offsets, [*by, day]).withColumn("_idx", F.col("_off") + F.col("_rn") - 1)
+    offsets = per_day.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+    )
+    same_day = F.lit(True)
+    for i, k in enumerate(keys):
+        same_day = same_day & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    in_day = Window.partitionBy(*keys).orderBy(*tiebreak)
+    positioned = (
+        df.join(offsets, same_day)
+        .drop(*[f"_key{i}" for i in range(len(keys))])
+        .withColumn("_idx", F.col("_off") + F.row_number().over(in_day) - 1)
+    )
 
     bucket = F.floor(F.col("_idx") / bucket_rows)
     pos = F.col("_idx") % bucket_rows
@@ -52,14 +63,17 @@ def centered_mean(
         F.when((pos < half) & (bucket > 0), F.struct((bucket - 1).alias("b"), F.lit(False).alias("own"))),
         F.when(pos >= bucket_rows - half, F.struct((bucket + 1).alias("b"), F.lit(False).alias("own"))),
     )
-    spread = positioned.withColumn("_home", F.explode(F.filter(homes, lambda h: h.isNotNull())))
-    frame = Window.partitionBy(*by, "_home.b").orderBy("_idx").rowsBetween(-half, half)
-    out = spread
-    for name, col in values.items():
-        out = out.withColumn(
-            name, F.when(F.count(col).over(frame) == width, F.avg(col).over(frame))
-        )
-    return out.where(F.col("_home.own")).drop("_rn", "_off", "_idx", "_home")
+    spread = (
+        positioned.withColumn("_home", F.explode(F.filter(homes, lambda h: h.isNotNull())))
+        .withColumn("_b", F.col("_home.b"))
+        .withColumn("_own", F.col("_home.own"))
+    )
+    frame = Window.partitionBy(*by, "_b").orderBy("_idx").rowsBetween(-half, half)
+    out = spread.select(
+        "*",
+        *[F.when(F.count(col).over(frame) == width, F.avg(col).over(frame)).alias(name) for name, col in values.items()],
+    )
+    return out.where(F.col("_own")).drop("_off", "_idx", "_home", "_b", "_own")
 
 
 def share_of_day(df: DataFrame, key: list[str], value: str, out: str = "prop") -> DataFrame:
