@@ -8,6 +8,7 @@ return what they wrote, read back, so the result does not change afterwards.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,29 +81,35 @@ def load_batch(
     """
     # One parse of the batch serves the quarantine and all five targets.
     parsed = N.parse_targets(spread(spark, payloads), list(N.TARGETS.values())).persist()
+
+    def load_table(name: str, table: DailyTable) -> DataFrame:
+        target = N.TARGETS[name]
+        # Rows other than sleep take the requested date, so only stored days in the window matter.
+        limit = (None, None) if target.dated_rows else window
+        stored_keys = LD.stored_days(table.read(spark, *limit), limit)
+        added = LD.winners(LD.offers(N.rows_for(parsed, target), target), stored_keys)
+        stage = f"{stage_folder}/{name}"
+        rerun = committed(spark, stage)
+        if not rerun:
+            write_once(added, stage)
+        staged = read_once(spark, stage, added.schema)
+        pending = staged
+        if rerun:
+            pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")
+        table.append(LD.rows_of(pending, target))
+        return staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
+
     try:
         if quarantine_location:
             write_failures(spark, L.failures_of(parsed), quarantine_location)
-        report = None
-        for name, table in tables.items():
-            target = N.TARGETS[name]
-            # Rows other than sleep take the requested date, so only stored days in the window matter.
-            limit = (None, None) if target.dated_rows else window
-            stored_keys = LD.stored_days(table.read(spark, *limit), limit)
-            added = LD.winners(LD.offers(N.rows_for(parsed, target), target), stored_keys)
-            stage = f"{stage_folder}/{name}"
-            rerun = committed(spark, stage)
-            if not rerun:
-                write_once(added, stage)
-            staged = read_once(spark, stage, added.schema)
-            pending = staged
-            if rerun:
-                pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")
-            table.append(LD.rows_of(pending, target))
-            part = staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
-            report = part if report is None else report.unionByName(part)
+        # The tables are independent: their jobs run side by side on the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            parts = list(pool.map(lambda item: load_table(*item), tables.items()))
     finally:
         parsed.unpersist()
+    report = spark.createDataFrame([], schemas.LOAD_REPORT)
+    for part in parts:
+        report = report.unionByName(part)
     return report
 
 

@@ -8,6 +8,7 @@ path for the sleep-timing report alone.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from pulseframe.plans.loading import (
 from pulseframe.sources.payloads import read_payloads
 from pulseframe.sources.tables import DailyTable, TableSource, daily_tables, new_run_folder
 
+# Report jobs submitted at once while rebuilding.
+REPORT_WORKERS = 4
+
 # Report tables rebuilt after every load, by name.
 REPORTS: dict[str, Callable[[SparkSession, TableSource], DataFrame]] = {
     "sleep_trend": reports.sleep_trend,
@@ -74,17 +78,24 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run, tables, added = _load(spark, data_dir, list(schemas.DAILY_TABLES))
     loaded = {name: table.read(spark) for name, table in tables.items()}
-    summary = added.groupBy(F.concat(F.lit("load:"), F.col("table_name")).alias("output")).agg(
-        F.sum("rows_added").alias("rows")
-    )
-    for name, build in REPORTS.items():
+
+    def rebuild(name: str) -> DataFrame:
         location = f"{run}/reports/{name}"
-        report = build(spark, loaded)
+        report = REPORTS[name](spark, loaded)
         report.write.mode("errorifexists").parquet(location)
         written = spark.read.schema(report.schema).parquet(location)
-        summary = summary.unionByName(written.groupBy().agg(F.count("*").alias("rows")).select(
+        return written.groupBy().agg(F.count("*").alias("rows")).select(
             F.lit(f"report:{name}").alias("output"), "rows"
-        ))
+        )
+
+    # Reports are independent: their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=REPORT_WORKERS) as pool:
+        parts = list(pool.map(rebuild, REPORTS))
+    summary = added.groupBy(F.concat(F.lit("load:"), F.col("table_name")).alias("output")).agg(
+        F.sum("rows_added").alias("rows")
+    )
+    for part in parts:
+        summary = summary.unionByName(part)
     return summary
 
 
