@@ -18,13 +18,19 @@ def friend_edges(memberships: DataFrame) -> DataFrame:
 def leaderboard(edges: DataFrame, totals: DataFrame, value: str = "steps") -> DataFrame:
     """Rank each viewer and their friends by ``value``; ties share a rank, no data counts 0.
 
-    Totals are aggregated per user before they meet the edges, so the join carries
-    one row per board member.
+    A rank is one plus the number of board members with a strictly greater value.
+    It is computed on each board's histogram of values (one row per distinct value,
+    pre-aggregated before the shuffle) and joined back, so a viewer with a very
+    large friend list is ranked without putting the whole board in one window.
     """
     viewers = edges.select(F.col("user_id").alias("viewer_id")).distinct()
     board = edges.select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("user_id")).unionByName(
         viewers.select("viewer_id", F.col("viewer_id").alias("user_id"))
     )
     scored = board.join(totals, "user_id", "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)))
-    w = Window.partitionBy("viewer_id").orderBy(F.col(value).desc())
-    return scored.select("viewer_id", "user_id", value, F.rank().over(w).alias("rank"))
+    histogram = scored.groupBy("viewer_id", value).agg(F.count("*").alias("_n"))
+    higher = Window.partitionBy("viewer_id").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = histogram.select(
+        "viewer_id", value, (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank")
+    )
+    return scored.join(ranks, ["viewer_id", value]).select("viewer_id", "user_id", value, "rank")
