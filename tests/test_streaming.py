@@ -146,3 +146,26 @@ def test_goal_merge_in_any_order(spark, tmp_path):
         runs.append(q)
     got = BatchVersions(str(tmp_path / "g"), CURRENT_GOALS).latest(spark, last_batch_id(*runs))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, M.current_goals(df).collect()))
+
+
+def test_relanded_files_add_nothing(spark, tmp_path):
+    rows = payload_rows()
+    tables = {"water": daily_tables(str(tmp_path / "t"))["water"]}
+    landing = str(tmp_path / "landing")
+
+    def run():
+        ingest_stream(
+            spark, landing, tables, checkpoint=str(tmp_path / "cp"), work_folder=str(tmp_path / "work"),
+            quarantine_location=str(tmp_path / "q"),
+        ).awaitTermination()
+
+    land_in_order(spark, rows, landing, [[1, 2, 3, 4, 5, 6, 7]])
+    run()
+    before = report_rows(ingest_report(spark, str(tmp_path / "work")))
+    quarantined = spark.read.parquet(str(tmp_path / "q")).count()
+    # The same payloads land again as a new file.
+    spark.createDataFrame(rows, schemas.PAYLOADS).coalesce(1).write.parquet(f"{landing}/again")
+    run()
+    assert report_rows(ingest_report(spark, str(tmp_path / "work"))) == before
+    assert tables["water"].read(spark).count() == 2
+    assert spark.read.parquet(str(tmp_path / "q")).count() == quarantined
