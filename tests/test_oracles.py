@@ -1,4 +1,4 @@
-"""Every job with a reference SQL constant (``<NAME>_SQL`` beside ``<name>``) equals it.
+"""Every job with an oracle SQL constant (``<NAME>_SQL`` beside ``<name>``) equals it.
 
 Runs on the smallest tables and on the odd tables (nulls, repeated rows and keys).
 """
