@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pulseframe import schemas
 from pulseframe.operators.changes import distinct_updates, goal_field_changes, merge_latest
-from pulseframe.streaming.state import BatchVersions
+from pulseframe.streaming.state import BucketedState
 
 CURRENT_GOALS = StructType(
     [
@@ -27,12 +27,20 @@ CURRENT_GOALS = StructType(
 )
 
 
-def merge_batch(spark: SparkSession, updates: DataFrame, batch_id: int, table: BatchVersions) -> None:
+GOAL_KEY = ["user_id", "kind", "field"]
+
+
+def current_goals_table(table_root: str) -> BucketedState:
+    """The stored current-goals table kept by :func:`merge_goals_stream`."""
+    return BucketedState(table_root, CURRENT_GOALS, GOAL_KEY)
+
+
+def merge_batch(spark: SparkSession, updates: DataFrame, batch_id: int, table: BucketedState) -> None:
     """Upsert one batch of updates into the current-goals table."""
     if table.done(spark, batch_id):
         return
     changes = goal_field_changes(distinct_updates(updates))
-    table.write(merge_latest(table.before(spark, batch_id), changes), batch_id)
+    table.update(spark, batch_id, changes, lambda current: merge_latest(current, changes))
 
 
 def merge_goals_stream(
@@ -44,7 +52,7 @@ def merge_goals_stream(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Start merging goal-update files landed under ``landing``; stops when caught up."""
-    table = BatchVersions(table_root, CURRENT_GOALS)
+    table = current_goals_table(table_root)
     source = (
         spark.readStream.schema(schemas.GOAL_UPDATES)
         .option("maxFilesPerTrigger", files_per_batch)

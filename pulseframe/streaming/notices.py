@@ -19,7 +19,7 @@ from pulseframe import schemas
 from pulseframe.operators.catalog import checked_broadcast
 from pulseframe.operators.labels import OK, label
 from pulseframe.sources.tables import committed, read_once, read_parquet, write_once
-from pulseframe.streaming.state import BatchVersions
+from pulseframe.streaming.state import BucketedState
 
 # Subscription collection of each payload resource; a NULL collection covers all.
 COLLECTION_OF = {
@@ -65,15 +65,22 @@ def matches(payloads: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return joined.select(*NOTICE_KEY, "fetched_at")
 
 
+def recent_notices(state_root: str) -> BucketedState:
+    """Keys announced within the window, kept by :func:`subscription_notices_stream`."""
+    return BucketedState(state_root, NOTICES, NOTICE_KEY)
+
+
 def announce(
-    spark: SparkSession, matched: DataFrame, batch_id: int, notices_root: str, recent: BatchVersions
+    spark: SparkSession, matched: DataFrame, batch_id: int, notices_root: str, recent: BucketedState
 ) -> None:
     """Announce one batch's keys that were not announced within the window."""
     if recent.done(spark, batch_id):
         return
     first = matched.groupBy(*NOTICE_KEY).agg(F.min("fetched_at").alias("notice_at"))
-    previous = recent.before(spark, batch_id)
+    keys = first.select(*NOTICE_KEY)
     window = F.expr(f"INTERVAL {DEDUPE_DAYS} DAYS")
+    buckets = recent.buckets_of(keys)
+    previous = recent.current(spark, buckets)
     fresh = first.join(previous.withColumnRenamed("notice_at", "_last"), NOTICE_KEY, "left").where(
         F.col("_last").isNull() | (F.col("notice_at") - window > F.col("_last"))
     ).select(*NOTICE_KEY, "notice_at")
@@ -82,10 +89,13 @@ def announce(
         write_once(fresh, notices_path)
     fresh = read_once(spark, notices_path, NOTICES)
     horizon = matched.agg(F.max("fetched_at")).first()[0]
-    state = previous.join(fresh.select(*NOTICE_KEY), NOTICE_KEY, "left_anti").unionByName(fresh)
-    if horizon is not None:
-        state = state.where(F.col("notice_at") >= F.lit(horizon) - window)
-    recent.write(state, batch_id)
+
+    def rebuild(current: DataFrame) -> DataFrame:
+        state = current.join(fresh.select(*NOTICE_KEY), NOTICE_KEY, "left_anti").unionByName(fresh)
+        # Keys announced longer ago than the window are forgotten.
+        return state.where(F.col("notice_at") >= F.lit(horizon) - window) if horizon is not None else state
+
+    recent.update(spark, batch_id, keys, rebuild, buckets)
 
 
 def subscription_notices_stream(
@@ -99,7 +109,7 @@ def subscription_notices_stream(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Start announcing notices for files landed under ``landing``; stops when caught up."""
-    recent = BatchVersions(state_root, NOTICES)
+    recent = recent_notices(state_root)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
         .option("maxFilesPerTrigger", files_per_batch)

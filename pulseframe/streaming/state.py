@@ -1,69 +1,112 @@
-"""Tables kept up to date by a stream, one version per micro-batch.
-
-Plain Parquet has no ``MERGE``: a micro-batch that upserts writes the whole new
-state as version ``v=<batch_id>``, derived from the previous version and the
-batch.  A batch replayed after a stop finds its version committed and changes
-nothing, so the state never counts a batch twice.
+"""Tables kept up to date by a stream, rewritten a few buckets at a time.
+
+Plain Parquet has no ``MERGE``.  State rows are hashed by key into a fixed number
+of buckets; a micro-batch reads only the buckets its keys fall in, derives their new
+contents, and commits them as version ``v=<batch_id>``, sorted by bucket so that
+row-group statistics let readers skip the other buckets.  Readers take each bucket
+from its newest version.  A batch replayed after a stop
+finds its version committed and changes nothing, so state never counts a batch twice,
+and each batch rewrites only the share of the state that it touches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pulseframe.sources.tables import committed
 
-from pulseframe.sources.tables import committed, read_once, write_once
+# Buckets the state of one stream is spread over.
+STATE_BUCKETS = 64
 
-# How far back a batch looks for the last committed version of its state.
-MAX_VERSION_GAP = 64
+_BUCKET, _LIVE, _VERSION, _ATTEMPT = "state_bucket", "state_live", "v", "attempt"
 
 
 @dataclass(frozen=True)
-class BatchVersions:
-    """A table rewritten once per micro-batch, under ``root``."""
+class BucketedState:
+    """Stream state under ``root`` with rows of ``schema``, bucketed by ``key``."""
 
     root: str
     schema: StructType
+    key: list[str] = field(default_factory=list)
+    buckets: int = STATE_BUCKETS
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.root.rstrip('/')}/v={batch_id:012d}"
+    def _path(self, batch_id: int) -> str:
+        return f"{self.root.rstrip('/')}/{_VERSION}={batch_id}"
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def done(self, spark: SparkSession, batch_id: int) -> bool:
-        return committed(spark, self.path(batch_id))
-
-    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return read_once(spark, self.path(batch_id), self.schema)
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The last committed version before ``batch_id``; empty for the first batch."""
-        for earlier in range(batch_id - 1, max(-1, batch_id - 1 - MAX_VERSION_GAP), -1):
-            if self.done(spark, earlier):
-                return self.read(spark, earlier)
-        if batch_id > MAX_VERSION_GAP:
-            raise RuntimeError(f"no committed version of {self.root} before batch {batch_id}")
-        return spark.createDataFrame([], self.schema)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Commit the batch's version as a new attempt; nothing earlier is replaced."""
-        write_once(df.select(*self.schema.fieldNames()), self.path(batch_id))
-
-    def latest(self, spark: SparkSession, last_batch_id: int | None) -> DataFrame:
-        """The state after batch ``last_batch_id`` (empty when no batch has run)."""
-        if last_batch_id is None:
-            return spark.createDataFrame([], self.schema)
-        if self.done(spark, last_batch_id):
-            return self.read(spark, last_batch_id)
-        return self.before(spark, last_batch_id)
-
-
-def last_batch_id(*queries: StreamingQuery) -> int | None:
-    """Id of the last micro-batch that ran with data over one or more runs of a stream."""
-    ids = [
-        progress["batchId"]
-        for query in queries
-        for progress in query.recentProgress
-        if progress.get("numInputRows", 0) > 0
-    ]
-    return max(ids) if ids else None
+        return committed(spark, self._path(batch_id))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        layout = StructType(
+            [
+                *self.schema.fields,
+                StructField(_LIVE, BooleanType()),
+                StructField(_BUCKET, IntegerType()),
+                StructField(_VERSION, LongType()),
+                StructField(_ATTEMPT, StringType()),
+            ]
+        )
+        root = self.root.rstrip("/")
+        try:
+            return spark.read.schema(layout).option("basePath", root).parquet(f"{root}/{_VERSION}=*/{_ATTEMPT}=*")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return spark.createDataFrame([], layout)
+
+    def current(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """State rows, each bucket from its newest committed version (optionally some buckets)."""
+        stored = self._stored(spark)
+        if buckets is not None:
+            stored = stored.where(F.col(_BUCKET).isin(buckets))
+        newest = stored.groupBy(_BUCKET).agg(F.max(_VERSION).alias(_VERSION))
+        rows = stored.join(newest, [_BUCKET, _VERSION], "left_semi").where(F.col(_LIVE))
+        return rows.select(*self.schema.fieldNames())
+
+    def buckets_of(self, touched: DataFrame) -> list[int]:
+        """The buckets holding the keys in ``touched`` (a small list, at most ``buckets``)."""
+        return sorted(r[0] for r in touched.select(self.bucket_of()).distinct().collect())
+
+    def rows_for(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
+        """Current rows of the buckets holding the keys in ``touched``."""
+        return self.current(spark, self.buckets_of(touched))
+
+    def update(
+        self,
+        spark: SparkSession,
+        batch_id: int,
+        touched: DataFrame,
+        rebuild: Callable[[DataFrame], DataFrame],
+        buckets: list[int] | None = None,
+    ) -> None:
+        """Commit batch ``batch_id``: ``rebuild`` maps the touched buckets' rows to their new rows.
+
+        ``touched`` holds the key columns the batch changes (or ``buckets`` names their
+        buckets); only those buckets are read and written.  Each rewritten bucket also gets a marker row, so a bucket left
+        empty is not read from an older version again.
+        """
+        if self.done(spark, batch_id):
+            return
+        buckets = self.buckets_of(touched) if buckets is None else buckets
+        rebuilt = rebuild(self.current(spark, buckets)).select(*self.schema.fieldNames())
+        rows = rebuilt.withColumn(_LIVE, F.lit(True)).withColumn(_BUCKET, self.bucket_of())
+        markers = spark.createDataFrame([(b,) for b in buckets], f"{_BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.lit(False).alias(_LIVE),
+            _BUCKET,
+        )
+        # One write-once attempt per batch; files hold contiguous bucket ranges.
+        attempt = f"{self._path(batch_id)}/{_ATTEMPT}={uuid.uuid4().hex}"
+        out = rows.unionByName(markers).repartitionByRange(_BUCKET).sortWithinPartitions(_BUCKET)
+        out.write.mode("errorifexists").parquet(attempt)
+

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pulseframe import schemas
 from pulseframe.operators.labels import distinct_payloads, retry_worklist
 from pulseframe.sources.tables import month_of, read_parquet
-from pulseframe.streaming.state import BatchVersions
+from pulseframe.streaming.state import BucketedState
 
 REQUEST_KEY = ["user_id", "resource", "date"]
 ATTEMPT_COLUMNS = ["payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after"]
@@ -35,11 +35,16 @@ WORKLIST = StructType(
 )
 
 
+def worklist_table(worklist_root: str) -> BucketedState:
+    """The stored worklist kept by :func:`retry_worklist_stream`."""
+    return BucketedState(worklist_root, WORKLIST, REQUEST_KEY)
+
+
 def update_worklist(
-    spark: SparkSession, batch: DataFrame, batch_id: int, attempts_location: str, versions: BatchVersions
+    spark: SparkSession, batch: DataFrame, batch_id: int, attempts_location: str, worklist: BucketedState
 ) -> None:
     """Apply one batch of landed payloads to the attempts log and the worklist."""
-    if versions.done(spark, batch_id):
+    if worklist.done(spark, batch_id):
         return
     attempts = distinct_payloads(batch.select(*ATTEMPT_COLUMNS)).withColumn("month", month_of(F.col("date")))
     logged = read_parquet(spark, [attempts_location], ATTEMPTS)
@@ -50,9 +55,11 @@ def update_worklist(
     touched = attempts.select("month", *REQUEST_KEY).distinct()
     # The join on the month partition column lets Spark prune the log to the months touched.
     history = read_parquet(spark, [attempts_location], ATTEMPTS).join(touched, ["month", *REQUEST_KEY], "left_semi")
-    fresh = retry_worklist(history)
-    carried = versions.before(spark, batch_id).join(touched.drop("month"), REQUEST_KEY, "left_anti")
-    versions.write(carried.unionByName(fresh.select(*WORKLIST.fieldNames())), batch_id)
+    fresh = retry_worklist(history).select(*WORKLIST.fieldNames())
+    keys = touched.drop("month")
+    worklist.update(
+        spark, batch_id, keys, lambda current: current.join(keys, REQUEST_KEY, "left_anti").unionByName(fresh)
+    )
 
 
 def retry_worklist_stream(
@@ -65,7 +72,7 @@ def retry_worklist_stream(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Start maintaining the worklist from files landed under ``landing``; stops when caught up."""
-    versions = BatchVersions(worklist_root, WORKLIST)
+    worklist = worklist_table(worklist_root)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -75,7 +82,7 @@ def retry_worklist_stream(
     )
     return (
         source.writeStream.foreachBatch(
-            lambda batch, batch_id: update_worklist(batch.sparkSession, batch, batch_id, attempts_location, versions)
+            lambda batch, batch_id: update_worklist(batch.sparkSession, batch, batch_id, attempts_location, worklist)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

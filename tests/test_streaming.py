@@ -11,11 +11,10 @@ from pulseframe.operators import labels as L
 from pulseframe.operators import changes as M
 from pulseframe.plans.loading import backfill, load_batch
 from pulseframe.sources.tables import daily_tables
-from pulseframe.streaming.goals import CURRENT_GOALS, merge_goals_stream
+from pulseframe.streaming.goals import current_goals_table, merge_goals_stream
 from pulseframe.streaming.ingest import ingest_report, ingest_stream
 from pulseframe.streaming.notices import announced, subscription_notices_stream
-from pulseframe.streaming.state import BatchVersions, last_batch_id
-from pulseframe.streaming.worklist import WORKLIST, retry_worklist_stream
+from pulseframe.streaming.worklist import WORKLIST, retry_worklist_stream, worklist_table
 
 D = dt.date
 T = dt.datetime
@@ -101,7 +100,7 @@ def test_worklist_stream_tracks_latest_attempt(spark, tmp_path):
         )
         q.awaitTermination()
         runs.append(q)
-    got = BatchVersions(str(tmp_path / "wl"), WORKLIST).latest(spark, last_batch_id(*runs))
+    got = worklist_table(str(tmp_path / "wl")).current(spark)
     expected = L.retry_worklist(spark.createDataFrame(rows, schemas.PAYLOADS))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*WORKLIST.fieldNames()).collect()))
     # The key first rate-limited and then loaded is gone; two keys remain.
@@ -144,7 +143,7 @@ def test_goal_merge_in_any_order(spark, tmp_path):
         q = merge_goals_stream(spark, landing, checkpoint=str(tmp_path / "cp"), table_root=str(tmp_path / "g"))
         q.awaitTermination()
         runs.append(q)
-    got = BatchVersions(str(tmp_path / "g"), CURRENT_GOALS).latest(spark, last_batch_id(*runs))
+    got = current_goals_table(str(tmp_path / "g")).current(spark)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, M.current_goals(df).collect()))
 
 
