@@ -163,10 +163,17 @@ def default_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every landed payload; payloads not labelled ok go to a quarantine table."""
-    payloads = _payloads(spark, data_dir)
-    write_quarantine(spark, payloads, f"{new_run_folder(spark, 'labels')}/{QUARANTINE}")
-    return L.payload_status_labels(payloads)
+    """Label every landed payload; payloads not labelled ok go to a quarantine table.
+
+    Bodies are parsed once: the labelled payloads are written to the run folder, and
+    both the quarantine and the returned labels are read from there.
+    """
+    run = new_run_folder(spark, "labels")
+    parsed = L.parse_payloads(_payloads(spark, data_dir))
+    write_once(parsed, f"{run}/labelled")
+    labelled = read_once(spark, f"{run}/labelled", parsed.schema)
+    write_failures(spark, L.failures_of(labelled), f"{run}/{QUARANTINE}")
+    return labelled.select("payload_id", "user_id", "resource", "date", "status", "label")
 
 
 def error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
