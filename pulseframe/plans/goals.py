@@ -21,6 +21,8 @@ PROFILE_FIELDS = {"fullName": "full_name", "unit_system": "unit_system", "timezo
 # The leaderboard's period and base date.
 LEADERBOARD_BASE = dt.date(2025, 8, 31)
 LEADERBOARD_PERIOD = "7d"
+# Periods a friends leaderboard covers.
+LEADERBOARD_PERIODS = ["7d", "30d"]
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +92,22 @@ def friend_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return friend_list_of(spark, data_dir)
 
 
-def friends_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user ranked with their friends by total steps over the last seven days."""
-    start, end = period_bounds(LEADERBOARD_BASE, LEADERBOARD_PERIOD)
+def friends_leaderboard(spark: SparkSession, data_dir: str, period: str = LEADERBOARD_PERIOD) -> DataFrame:
+    """Each user ranked with their friends by total steps over the period (7d or 30d) ending at the base date."""
+    if period not in LEADERBOARD_PERIODS:
+        raise ValueError(f"Period must be one of {LEADERBOARD_PERIODS}")
+    start, end = period_bounds(LEADERBOARD_BASE, period)
     activity = read_table(spark, data_dir, "basicactivity").where(F.col("date").between(start, end))
     totals = activity.groupBy("user_id").agg(F.coalesce(F.sum("steps"), F.lit(0)).alias("steps"))
     edges = friend_list_of(spark, data_dir).select("user_id", "friend_id")
     return SO.leaderboard(edges, totals).select("viewer_id", "user_id", "steps", "rank")
 
 
+def friends_leaderboard_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user ranked with their friends by total steps over the last thirty days."""
+    return friends_leaderboard(spark, data_dir, "30d")
+
+
 def goal_value(goals: DataFrame, kind: str, field: str, type_name: str) -> DataFrame:
     """(user_id, goal) of one current goal field read as ``type_name``; unreadable is absent."""
     return (
@@ -214,3 +223,5 @@ WITH g AS (SELECT user_id, TRY_CAST(value AS DOUBLE) AS goal FROM ({CURRENT_GOAL
            WHERE kind = 'water' AND field = 'target' AND TRY_CAST(value AS DOUBLE) IS NOT NULL),
 d AS (SELECT user_id, date, max(water) AS water FROM water GROUP BY ALL)
 SELECT d.user_id, d.date, d.water, g.goal, d.water >= g.goal AS met FROM d JOIN g USING (user_id)"""
+
+FRIENDS_LEADERBOARD_30D_SQL = FRIENDS_LEADERBOARD_SQL.replace("DATE '2025-08-25'", "DATE '2025-08-02'")

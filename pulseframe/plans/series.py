@@ -17,6 +17,9 @@ from pulseframe.sources.tables import TableSource, read_table
 BASE_DATE = dt.date(2025, 8, 31)
 STEPS_PERIOD = "30d"
 BODY_PERIOD = "1m"
+# Date range of the range form of the body-log request.
+RANGE_BASE = dt.date(2025, 6, 1)
+RANGE_END = dt.date(2025, 8, 31)
 # Morning clock range of the intraday slice.
 MORNING = ("06:00", "09:30")
 # Measures summarised by the lifetime statistics.
@@ -42,6 +45,23 @@ def body_log_slice(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     )
 
 
+def body_log_range(spark: SparkSession, data_dir: TableSource) -> DataFrame:
+    """Weight and body-fat entries from the base date through an end date (the range form)."""
+    start, end = body_log_bounds(RANGE_BASE, end_date=RANGE_END)
+    entries = log_snapshot_entries(spark, data_dir).where(F.col("resource").isin(list(BODY_MEASURES)))
+    measure = F.when(F.col("resource") == "body_weight", "weight").otherwise("fat")
+    return S.between_dates(entries, start, end).select(
+        "user_id", "log_id", "date", measure.alias("measure"), F.col("amount").alias("value")
+    )
+
+
+def heartrate_resample_1min(spark: SparkSession, data_dir: TableSource) -> DataFrame:
+    """Stored heart-rate samples averaged per minute (the one-minute detail level)."""
+    return S.resample(read_table(spark, data_dir, "heartrate"), "1min").select(
+        *DAY_KEY, "bucket", "mean_hr", "samples"
+    )
+
+
 def heartrate_time_window(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Stored heart-rate samples between 06:00 and 09:30 inclusive."""
     return S.slice_time_of_day(read_table(spark, data_dir, "heartrate"), *MORNING)
@@ -108,3 +128,15 @@ BODY_LOG_SLICE_SQL = f"""
 SELECT user_id, log_id, date, CASE resource WHEN 'body_weight' THEN 'weight' ELSE 'fat' END AS measure, amount AS value
 FROM ({LOG_SNAPSHOT_SQL})
 WHERE resource IN ('body_weight', 'body_fat') AND date BETWEEN DATE '2025-08-01' AND DATE '2025-08-31'"""
+
+BODY_LOG_RANGE_SQL = f"""
+SELECT user_id, log_id, date, CASE resource WHEN 'body_weight' THEN 'weight' ELSE 'fat' END AS measure, amount AS value
+FROM ({LOG_SNAPSHOT_SQL})
+WHERE resource IN ('body_weight', 'body_fat') AND date BETWEEN DATE '2025-06-01' AND DATE '2025-08-31'"""
+
+HEARTRATE_RESAMPLE_1MIN_SQL = f"""
+WITH m AS (SELECT user_id, date, hr, {_MINUTE_SQL} AS mod FROM heartrate)
+SELECT user_id, date,
+       lpad(CAST(mod // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(mod % 60 AS VARCHAR), 2, '0') || ':00' AS bucket,
+       avg(hr) AS mean_hr, count(hr) AS samples
+FROM m WHERE mod IS NOT NULL GROUP BY ALL"""
