@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from pulseframe.functions import periods, temporal, units
@@ -175,7 +174,6 @@ def test_linear_fit_example_and_constant_x(spark):
 
 
 def test_quality_nights_bounds(spark):
-    rows = [(1, D(2024, 1, e), e, float(w), True) for e in (50, 51) for w in (0, 1) if e <= 31] or []
     rows = [(1, D(2024, 1, 1 + i), e, float(w), True) for i, (e, w) in enumerate([(50, 0), (50, 1), (51, 0), (51, 1)])]
     df = spark.createDataFrame(rows, "user_id bigint, date date, efficiency bigint, water double, mainSleep boolean")
     kept = [(r.efficiency, r.water) for r in reports.quality_nights(df).collect()]
