@@ -76,26 +76,31 @@ def announce(
     """Announce one batch's keys that were not announced within the window."""
     if recent.done(spark, batch_id):
         return
-    first = matched.groupBy(*NOTICE_KEY).agg(F.min("fetched_at").alias("notice_at"))
-    keys = first.select(*NOTICE_KEY)
-    window = F.expr(f"INTERVAL {DEDUPE_DAYS} DAYS")
-    buckets = recent.buckets_of(keys)
-    previous = recent.current(spark, buckets)
-    fresh = first.join(previous.withColumnRenamed("notice_at", "_last"), NOTICE_KEY, "left").where(
-        F.col("_last").isNull() | (F.col("notice_at") - window > F.col("_last"))
-    ).select(*NOTICE_KEY, "notice_at")
-    notices_path = f"{notices_root.rstrip('/')}/batch={batch_id:012d}"
-    if not committed(spark, notices_path):
-        write_once(fresh, notices_path)
-    fresh = read_once(spark, notices_path, NOTICES)
-    horizon = matched.agg(F.max("fetched_at")).first()[0]
-
-    def rebuild(current: DataFrame) -> DataFrame:
-        state = current.join(fresh.select(*NOTICE_KEY), NOTICE_KEY, "left_anti").unionByName(fresh)
-        # Keys announced longer ago than the window are forgotten.
-        return state.where(F.col("notice_at") >= F.lit(horizon) - window) if horizon is not None else state
-
-    recent.update(spark, batch_id, keys, rebuild, buckets)
+    # The batch's matches feed several steps; compute (and parse) them once.
+    matched = matched.persist()
+    try:
+        first = matched.groupBy(*NOTICE_KEY).agg(F.min("fetched_at").alias("notice_at"))
+        keys = first.select(*NOTICE_KEY)
+        window = F.expr(f"INTERVAL {DEDUPE_DAYS} DAYS")
+        buckets = recent.buckets_of(keys)
+        previous = recent.current(spark, buckets)
+        fresh = first.join(previous.withColumnRenamed("notice_at", "_last"), NOTICE_KEY, "left").where(
+            F.col("_last").isNull() | (F.col("notice_at") - window > F.col("_last"))
+        ).select(*NOTICE_KEY, "notice_at")
+        notices_path = f"{notices_root.rstrip('/')}/batch={batch_id:012d}"
+        if not committed(spark, notices_path):
+            write_once(fresh, notices_path)
+        fresh = read_once(spark, notices_path, NOTICES)
+        horizon = matched.agg(F.max("fetched_at")).first()[0]
+
+        def rebuild(current: DataFrame) -> DataFrame:
+            state = current.join(fresh.select(*NOTICE_KEY), NOTICE_KEY, "left_anti").unionByName(fresh)
+            # Keys announced longer ago than the window are forgotten.
+            return state.where(F.col("notice_at") >= F.lit(horizon) - window) if horizon is not None else state
+
+        recent.update(spark, batch_id, keys, rebuild, buckets)
+    finally:
+        matched.unpersist()
 
 
 def subscription_notices_stream(
