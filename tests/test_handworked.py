@@ -442,9 +442,8 @@ def test_date_bounds_reach_the_scan(spark, sf_small):
     from pulseframe.plans import series
 
     plan = _plan(series.daily_steps_series(spark, sf_small))
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2025-08-02)" in plan.replace("\n", " ") or (
-        "GreaterThanOrEqual(date,2025-08-02)" in plan and "LessThanOrEqual(date,2025-08-31)" in plan
-    )
+    pushed = plan[plan.index("PushedFilters"):].split("]", 1)[0]
+    assert "GreaterThanOrEqual(date,2025-08-02)" in pushed and "LessThanOrEqual(date,2025-08-31)" in pushed
 
 
 def test_sleep_head_rows_order(spark, sf_small):
