@@ -450,3 +450,27 @@ def test_sleep_head_rows_order(spark, sf_small):
     rows = reports.sleep_head_rows(spark, sf_small).collect()
     keys = [(r.date, r.user_id, r.startTime) for r in rows]
     assert len(rows) == 6 and keys == sorted(keys)
+
+
+def test_checked_broadcast_only_under_bound(spark):
+    from pulseframe.operators.catalog import checked_broadcast
+
+    small = spark.range(5)
+    big = spark.range(50)
+    probe = spark.range(100)
+    assert "BroadcastHashJoin" in _plan(probe.join(checked_broadcast(small, max_rows=10), "id"))
+    # Above the bound the DataFrame comes back unmarked; the join strategy is left to Spark.
+    assert checked_broadcast(big, max_rows=10) is big
+
+
+def test_appended_table_prunes_months(spark, tmp_path):
+    from pulseframe.sources.tables import DailyTable
+
+    table = DailyTable("water", str(tmp_path / "water"))
+    rows = [(1, D(2025, m, 15), float(m)) for m in range(1, 13)]
+    table.append(spark.createDataFrame(rows, schemas.WATER))
+    df = table.read(spark, D(2025, 6, 1), D(2025, 7, 31))
+    plan = _plan(df)
+    assert "PartitionFilters" in plan and "month" in plan[plan.index("PartitionFilters"):]
+    assert sorted(r.water for r in df.collect()) == [6.0, 7.0]
+    assert table.read(spark).count() == 12
