@@ -15,8 +15,20 @@ _NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 def parse_strict(body: Column) -> Column:
-    """Parse text as strict JSON; NULL for empty, truncated or single-quoted text."""
-    return F.try_parse_json(body)
+    """Parse text as strict JSON; NULL for empty, truncated or single-quoted text.
+
+    The parser stops at the end of a value and does not look at what follows.  So the
+    text is read as the first of two array elements, the second being its own hash:
+    with anything behind the value, there are more elements or no array at all.
+    """
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def value(pair: Column) -> Column:
+        whole = (get_as(pair, "$[1]", "bigint") == mark) & get(pair, "$[2]").isNull()
+        return F.when(whole, get(pair, "$[0]"))
+
+    return F.element_at(F.transform(F.array(pair), value), 1)
 
 
 def starts_as_object(body: Column) -> Column:

@@ -24,7 +24,7 @@ def as_date(value: dt.date | str) -> dt.date:
 
 
 def _minus_months(base: dt.date, months: int) -> dt.date:
-    """``add_months(base, -months)``: the same day of month, clamped to the month's end."""
+    """The same day of an earlier month, or that month's last day if it is shorter."""
     index = base.year * 12 + (base.month - 1) - months
     year, month = divmod(index, 12)
     month += 1
@@ -39,7 +39,7 @@ def period_bounds(base_date: dt.date | str, period: str) -> tuple[dt.date | None
     start the day after base minus N months (12N months); ``max`` has no start.
     """
     if period not in PERIODS:
-        raise ValueError(f"Period must be one of {PERIODS}")
+        raise ValueError(f"unknown period {period!r}; known are {', '.join(PERIODS)}")
     base = as_date(base_date)
     if period == "max":
         return None, base
@@ -57,16 +57,15 @@ def request_bounds(
 ) -> tuple[dt.date | None, dt.date]:
     """Bounds of a time-series request: exactly one of ``period`` or ``end_date``.
 
-    Giving both raises ``TypeError``; giving neither raises ``TypeError`` too, as the
-    time-series request does; an unknown period raises ``ValueError``.
+    Giving both or neither raises ``TypeError``, an unknown period ``ValueError``.  An end
+    before the base date is a range without days.
     """
     if period and end_date:
-        raise TypeError("Either end_date or period can be specified, not both")
+        raise TypeError(f"period={period!r} and end_date={end_date!r} exclude each other")
     if end_date:
-        base, end = as_date(base_date), as_date(end_date)
-        return (base, end) if base <= end else (end, base)
+        return as_date(base_date), as_date(end_date)
     if not period:
-        raise TypeError("Either end_date or period must be specified")
+        raise TypeError("a time series needs a period or an end_date")
     return period_bounds(base_date, period)
 
 
@@ -75,7 +74,7 @@ def body_log_bounds(
 ) -> tuple[dt.date | None, dt.date]:
     """Bounds of a body-log slice: one day alone, a period, or a date range (not both)."""
     if period and end_date:
-        raise ValueError("Either end_date or period can be specified, not both")
+        raise ValueError(f"period={period!r} and end_date={end_date!r} exclude each other")
     if period:
         return period_bounds(base_date, period)
     if end_date:

@@ -14,8 +14,6 @@ FOODS = "foods"
 
 # Default length of a recent or frequent item list.
 TOP_K = 10
-# Largest catalog that is broadcast to every task; a larger one is joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def distinct_catalog(catalog: DataFrame) -> DataFrame:
@@ -23,11 +21,6 @@ def distinct_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.dropDuplicates(["resource", "item_id"])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def search_terms(query: str) -> list[str]:
     """The query split on runs of white space, empty pieces dropped, lower-cased."""
     return [t.lower() for t in re.split(r"\s+", query) if t]
@@ -53,10 +46,10 @@ def item_resource(log_resource: str = "resource") -> F.Column:
 def enrich_from_catalog(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``item_name`` and, for foods, ``unit_name``; unknown ids give NULL.
 
-    The catalog is a shared listing that does not grow with users, so it is
-    broadcast after a size check.
+    The catalog is a shared listing that does not grow with users; Spark broadcasts it
+    while its size allows.
     """
-    cat = checked_broadcast(distinct_catalog(catalog))
+    cat = distinct_catalog(catalog)
     items = cat.select(
         F.col("resource").alias("_cat_resource"),
         F.col("item_id").alias("_item_id"),

@@ -54,7 +54,8 @@ def _text_struct(keys: list[str]) -> StructType:
 
 
 def _bigint(name: str) -> Column:
-    return F.col(name).try_cast("bigint")
+    """Text of a JSON number as an integer; 61.0 and 6.1e1 are 61."""
+    return F.col(name).try_cast("decimal(38,6)").try_cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,43 @@ TARGETS: dict[str, Target] = {
 }
 
 
+def _element_texts(schema: StructType) -> StructType:
+    """``schema`` with the elements of its arrays left as text."""
+    fields = []
+    for field in schema.fields:
+        kind = field.dataType
+        if isinstance(kind, StructType):
+            kind = _element_texts(kind)
+        elif isinstance(kind, ArrayType):
+            kind = ArrayType(StringType())
+        fields.append(StructField(field.name, kind))
+    return StructType(fields)
+
+
+def _element(schema: StructType) -> StructType | None:
+    """The element of the first array in ``schema``."""
+    for field in schema.fields:
+        if isinstance(field.dataType, ArrayType):
+            return field.dataType.elementType
+        if isinstance(field.dataType, StructType) and (found := _element(field.dataType)):
+            return found
+    return None
+
+
+def body_rows(body: Column, target: Target) -> Column:
+    """The target's raw rows in a body.
+
+    ``from_json`` gives up on an array with one element that is no object.  Only then
+    are the elements read one by one, such an element giving a row of NULLs.
+    """
+    rows = target.rows(F.from_json(body, target.schema))
+    element = _element(target.schema)
+    if element is None:
+        return rows
+    texts = target.rows(F.from_json(body, _element_texts(target.schema)))
+    return F.coalesce(rows, F.transform(texts, lambda text: F.from_json(text, element)))
+
+
 def parse_targets(payloads: DataFrame, targets: list[Target]) -> DataFrame:
     """Distinct labelled payloads with one raw ``rows`` array column per target table.
 
@@ -141,7 +179,7 @@ def parse_targets(payloads: DataFrame, targets: list[Target]) -> DataFrame:
     target's ``from_json`` schema; see :func:`pulseframe.operators.labels.parse_payloads`.
     """
     extracts = {
-        t.table: (t.resource, (lambda t=t: t.rows(F.from_json(F.col("body"), t.schema)))) for t in targets
+        t.table: (t.resource, (lambda t=t: body_rows(F.col("body"), t))) for t in targets
     }
     return parse_payloads(payloads, extracts)
 

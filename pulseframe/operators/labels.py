@@ -95,13 +95,15 @@ def _sleep_ok(doc: Column) -> Column:
 
 
 def schema_ok(resource: Column, doc: Column) -> Column:
-    """True when the parsed body holds the resource's required keys with the right kinds."""
+    """True when the parsed body holds the resource's required keys with the right kinds.
+
+    Resources that no table is loaded from have none."""
     return (
         F.when(resource == "heart_intraday", J.present_as(J.get(doc, HEART_DATASET), "array"))
         .when(resource == "sleep", _sleep_ok(doc))
         .when(resource == "foods_log_water", J.present_as(J.get(doc, "$.summary.water"), "number"))
         .when(resource == "activities", J.present_as(J.get(doc, "$.summary"), "object"))
-        .otherwise(F.lit(False))
+        .otherwise(F.lit(True))
     )
 
 
@@ -199,7 +201,8 @@ def error_messages(payloads: DataFrame) -> DataFrame:
     ``message`` joins every element's string ``message`` with newlines when all
     elements have one; otherwise the raw body for a 401, else NULL.
     """
-    failing = payloads.where(status_label(F.col("status")).isin(HTTP_ERROR_LABELS))
+    # The plain comparison reaches the scan; every labelled error is a status of 400 or more.
+    failing = payloads.where((F.col("status") >= 400) & status_label(F.col("status")).isin(HTTP_ERROR_LABELS))
 
     def details(doc: Column) -> Column:
         errors = J.elements(J.get(doc, "$.errors"))

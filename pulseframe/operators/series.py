@@ -45,7 +45,7 @@ def time_of_day_bounds(start_time: str | None, end_time: str | None) -> tuple[in
     """
     lo, hi = parse_clock(start_time), parse_clock(end_time)
     if (lo is None) != (hi is None):
-        raise TypeError("You must provide both the end and start time or neither")
+        raise TypeError(f"a clock range needs two bounds, not {start_time!r} and {end_time!r}")
     if lo is None:
         return None
     if hi == 0:
@@ -67,7 +67,7 @@ def resample(samples: DataFrame, detail_level: str, value: str = "hr", time_col:
     mean of the non-NULL values and their count; samples with no readable time and
     empty buckets are left out."""
     if detail_level not in DETAIL_LEVELS:
-        raise ValueError(f"Period must be one of {list(DETAIL_LEVELS)}")
+        raise ValueError(f"unknown detail level {detail_level!r}; known are {', '.join(DETAIL_LEVELS)}")
     width = DETAIL_LEVELS[detail_level]
     mod = minute_of_day(F.col(time_col))
     stat = [F.avg(value).alias(f"mean_{value}"), F.count(value).alias("samples")]

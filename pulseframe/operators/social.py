@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 def friend_edges(memberships: DataFrame) -> DataFrame:
     """Current friendships in both directions, self-friendship dropped, duplicates collapsed."""
-    edges = memberships.where(
-        (F.col("resource") == "friends") & (F.col("user_id") != F.col("item_id"))
-    ).select("user_id", F.col("item_id").alias("friend_id"))
-    reverse = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    return edges.unionByName(reverse).distinct()
+    user, friend = F.col("user_id"), F.col("item_id")
+    both = F.array(
+        F.struct(user.alias("user_id"), friend.alias("friend_id")), F.struct(friend.alias("user_id"), user.alias("friend_id"))
+    )
+    return memberships.where((F.col("resource") == "friends") & (user != friend)).select(F.inline(both)).distinct()
 
 
 def leaderboard(edges: DataFrame, totals: DataFrame, value: str = "steps") -> DataFrame:
@@ -23,10 +23,10 @@ def leaderboard(edges: DataFrame, totals: DataFrame, value: str = "steps") -> Da
     pre-aggregated before the shuffle) and joined back, so a viewer with a very
     large friend list is ranked without putting the whole board in one window.
     """
-    viewers = edges.select(F.col("user_id").alias("viewer_id")).distinct()
-    board = edges.select(F.col("user_id").alias("viewer_id"), F.col("friend_id").alias("user_id")).unionByName(
-        viewers.select("viewer_id", F.col("viewer_id").alias("user_id"))
-    )
+    # Each edge puts the friend and the viewer on the board; the viewer stands there once.
+    members = F.explode(F.array("friend_id", "user_id"))
+    board = edges.select(F.col("user_id").alias("viewer_id"), members.alias("member")).distinct()
+    board = board.withColumnRenamed("member", "user_id")
     scored = board.join(totals, "user_id", "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)))
     histogram = scored.groupBy("viewer_id", value).agg(F.count("*").alias("_n"))
     higher = Window.partitionBy("viewer_id").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -73,7 +73,7 @@ def current_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 def favorite_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current favourite activities and foods that exist in the catalog, with their names."""
     favourites = _memberships(spark, data_dir).where(F.col("resource").isin("activities", "foods"))
-    cat = C.checked_broadcast(C.distinct_catalog(read_table(spark, data_dir, "catalog")))
+    cat = C.distinct_catalog(read_table(spark, data_dir, "catalog"))
     return favourites.join(cat.select("resource", "item_id", "name"), ["resource", "item_id"]).select(
         "user_id", "resource", "item_id", "name"
     )

@@ -20,7 +20,7 @@ from pulseframe.operators import labels as L
 from pulseframe.operators import flatten as N
 from pulseframe.operators import loading as LD
 from pulseframe.schemas import DAY_KEY
-from pulseframe.sources.payloads import read_payloads, spread
+from pulseframe.sources.payloads import read_payloads
 from pulseframe.sources.tables import (
     DailyTable,
     committed,
@@ -79,8 +79,11 @@ def load_batch(
     Returns one row per added (table_name, user_id, date) with the winner and its
     row count.
     """
-    # One parse of the batch serves the quarantine and all five targets.
-    parsed = N.parse_targets(spread(spark, payloads), list(N.TARGETS.values())).persist()
+    # One parse of the batch serves the quarantine and all targets.
+    parsed = N.parse_targets(payloads, [N.TARGETS[name] for name in tables])
+    if not committed(spark, f"{stage_folder}/parsed"):
+        write_once(parsed, f"{stage_folder}/parsed")
+    parsed = read_once(spark, f"{stage_folder}/parsed", parsed.schema)
 
     def load_table(name: str, table: DailyTable) -> DataFrame:
         target = N.TARGETS[name]
@@ -99,14 +102,11 @@ def load_batch(
         table.append(LD.rows_of(pending, target))
         return staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
 
-    try:
-        if quarantine_location:
-            write_failures(spark, L.failures_of(parsed), quarantine_location)
-        # The tables are independent: their jobs run side by side on the cluster.
-        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-            parts = list(pool.map(lambda item: load_table(*item), tables.items()))
-    finally:
-        parsed.unpersist()
+    if quarantine_location:
+        write_failures(spark, L.failures_of(parsed), quarantine_location)
+    # The tables are independent: their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        parts = list(pool.map(lambda item: load_table(*item), tables.items()))
     report = spark.createDataFrame([], schemas.LOAD_REPORT)
     for part in parts:
         report = report.unionByName(part)

@@ -171,17 +171,23 @@ def stacked_activity_share(spark: SparkSession, data_dir: TableSource) -> DataFr
 
 def sleep_head_rows(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """The first six rows of the sleep report in date order."""
-    return sleep_trend(spark, data_dir).orderBy(
+    (sleep,) = _tables(spark, data_dir, "sleep")
+    order = [
         F.col("date").asc_nulls_last(),
         "user_id",
         F.col("startTime").asc_nulls_last(),
         F.col("endTime").asc_nulls_last(),
-    ).limit(HEAD_ROWS)
+    ]
+    # Only the users of these rows need their averages.
+    users = main_sleeps(sleep).orderBy(*order).limit(HEAD_ROWS).select("user_id").distinct()
+    return sleep_timing(sleep.join(users, "user_id", "left_semi")).orderBy(*order).limit(HEAD_ROWS)
 
 
 def bedtime_hour_counts(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Main sleeps per user and wrapped bedtime hour, with the clock label."""
-    timed = sleep_trend(spark, data_dir).select("user_id", F.floor("st").cast("int").alias("hour"))
+    (sleep,) = _tables(spark, data_dir, "sleep")
+    hour = F.floor(wrapped_bedtime(F.col("startTime"))).cast("int")
+    timed = main_sleeps(sleep).select("user_id", hour.alias("hour"))
     return timed.groupBy("user_id", "hour").agg(F.count("*").alias("nights")).select(
         "user_id", "hour", clock_label(F.col("hour")).alias("label"), "nights"
     )

@@ -3,9 +3,8 @@
 Payloads are read with their declared schema.  Resource, user and date filters are
 applied on the scan, so a landing zone partitioned by ``resource`` and ``date`` is
 pruned and a Parquet file skips row groups.  Parsing bodies is the expensive part of
-a load, so a scan that yields fewer splits than the session has cores (one large
-file, few row groups) is spread over all cores before any body is parsed; a landing
-zone of many files is left as it is.
+a load: where a landing zone has a few large files, ``spark.sql.files.maxPartitionBytes``
+sets how finely a scan is split over the cores.
 """
 
 from __future__ import annotations
@@ -16,15 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe import schemas
-from pulseframe.sources.tables import read_parquet, table_location
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan has fewer splits than that."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from pulseframe.sources.tables import table_location
 
 
 def scan_payloads(
@@ -36,8 +27,10 @@ def scan_payloads(
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> DataFrame:
-    """Landed payloads at ``location``, limited to resources, users and an inclusive date range."""
-    df = read_parquet(spark, [location], schemas.PAYLOADS)
+    """Landed payloads at ``location``, limited to resources, users and an inclusive date range.
+
+    A location that does not exist raises an error."""
+    df = spark.read.schema(schemas.PAYLOADS).parquet(location)
     if resources is not None:
         df = df.where(F.col("resource").isin(resources))
     if users is not None:
@@ -46,7 +39,7 @@ def scan_payloads(
         df = df.where(F.col("date") >= F.lit(start))
     if end is not None:
         df = df.where(F.col("date") <= F.lit(end))
-    return spread(spark, df)
+    return df
 
 
 def read_payloads(spark: SparkSession, data_dir: str, **filters) -> DataFrame:

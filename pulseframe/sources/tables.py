@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from pulseframe import schemas
 
@@ -34,8 +34,8 @@ def table_location(root: str, name: str) -> str:
 def read_parquet(spark: SparkSession, paths: list[str] | tuple[str, ...], schema: StructType) -> DataFrame:
     """Read Parquet paths with a declared schema; paths that do not exist are skipped.
 
-    A table none of whose paths exist reads as empty, so a missing target counts as
-    an empty table.
+    For tables that jobs of this library write: one that was never written to is
+    empty.  Input tables are read with :func:`read_table`, which raises instead.
     """
     present = []
     for path in paths:
@@ -51,38 +51,51 @@ def read_parquet(spark: SparkSession, paths: list[str] | tuple[str, ...], schema
     return spark.read.schema(schema).parquet(*present)
 
 
+# Table of the attempts that ended well, next to the attempts under each location.
+_COMMITS = "committed"
+_COMMIT_SCHEMA = StructType([StructField("attempt", StringType())])
+
+
+def commits(spark: SparkSession, location: str) -> DataFrame:
+    """Names of the committed attempts under ``location``, which may be a glob pattern."""
+    return read_parquet(spark, [f"{location.rstrip('/')}/{_COMMITS}"], _COMMIT_SCHEMA)
+
+
 def committed(spark: SparkSession, location: str) -> bool:
     """True when a write to ``location`` (see :func:`write_once`) has been committed."""
-    try:
-        spark.read.text(f"{location.rstrip('/')}/attempt=*/_SUCCESS").schema
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-    return True
+    return not commits(spark, location).isEmpty()
 
 
 def write_once(df: DataFrame, location: str) -> None:
     """Write ``df`` as a new attempt under ``location``; nothing earlier is replaced.
 
-    An attempt that failed midway leaves only hidden temporary files, which readers
-    skip; the attempt that commits (writes ``_SUCCESS``) holds the data.
+    Files of an attempt that stops midway can be visible, so an attempt counts only
+    once a record that names it has been written: one row in one file, which is there
+    as a whole or not at all.
     """
-    df.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/attempt={uuid.uuid4().hex}")
+    root, attempt = location.rstrip("/"), uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/attempt={attempt}")
+    record = df.sparkSession.createDataFrame([(attempt,)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}")
 
 
 def read_once(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The committed data written under ``location`` by :func:`write_once`."""
+    """The committed data written by :func:`write_once` under ``location``, which may be a glob pattern."""
     df = read_parquet(spark, [f"{location.rstrip('/')}/attempt=*"], schema)
-    return df.select(*schema.fieldNames())
+    if not df.inputFiles():
+        return df
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), "/attempt=([0-9a-f]+)/", 1)
+    return df.withColumn("attempt", attempt).join(commits(spark, location), "attempt", "left_semi").select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, root: TableSource, name: str) -> DataFrame:
     """The table ``name``: read from the folder ``root`` with its declared schema, or
-    taken from ``root`` when it maps table names to DataFrames (tables just loaded)."""
+    taken from ``root`` when it maps table names to DataFrames (tables just loaded).
+
+    A table that does not exist raises an error."""
     if isinstance(root, Mapping):
         return root[name]
-    return read_parquet(spark, [table_location(root, name)], schemas.TABLES[name])
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_location(root, name))
 
 
 def workspace_root(spark: SparkSession) -> str:

@@ -49,13 +49,13 @@ def merge_goals_stream(
     *,
     checkpoint: str,
     table_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start merging goal-update files landed under ``landing``; stops when caught up."""
     table = current_goals_table(table_root)
     source = (
         spark.readStream.schema(schemas.GOAL_UPDATES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe import schemas
 from pulseframe.plans.loading import load_batch
-from pulseframe.sources.tables import DailyTable, read_parquet
+from pulseframe.sources.tables import DailyTable, read_once
 
 
 def ingest_stream(
@@ -24,16 +24,16 @@ def ingest_stream(
     checkpoint: str,
     work_folder: str,
     quarantine_location: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start loading files landed under ``landing``; processes what is there, then stops.
 
-    Files are taken in arrival order, ``files_per_batch`` at a time.  Run it again
+    Files are taken in arrival order, at most ``files_per_batch`` at a time if it is set.  Run it again
     with the same ``checkpoint`` to pick up files landed since.
     """
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
@@ -59,7 +59,7 @@ def ingest_report(spark: SparkSession, work_folder: str) -> DataFrame:
     """Every (table_name, user_id, date) the stream added, with the winning payload."""
     report = None
     for name in schemas.DAILY_TABLES:
-        staged = read_parquet(spark, [f"{work_folder}/batch=*/{name}/attempt=*"], schemas.STAGED_WINNERS)
+        staged = read_once(spark, f"{work_folder}/batch=*/{name}", schemas.STAGED_WINNERS)
         part = staged.selectExpr(f"'{name}' AS table_name", "user_id", "date", "payload_id", "rows_added")
         report = part if report is None else report.unionByName(part)
     return report

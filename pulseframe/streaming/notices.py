@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from pulseframe import schemas
-from pulseframe.operators.catalog import checked_broadcast
 from pulseframe.operators.labels import OK, label
-from pulseframe.sources.tables import committed, read_once, read_parquet, write_once
+from pulseframe.sources.tables import committed, read_once, write_once
 from pulseframe.streaming.state import BucketedState
 
 # Subscription collection of each payload resource; a NULL collection covers all.
@@ -58,7 +57,7 @@ def matches(payloads: DataFrame, subscriptions: DataFrame) -> DataFrame:
         "subscriber_id", "subscription_id", F.col("user_id").alias("_sub_user"), "collection"
     )
     joined = ok.join(
-        checked_broadcast(subs),
+        subs,
         (F.col("user_id") == F.col("_sub_user"))
         & (F.col("collection").isNull() | (F.col("collection") == collection_of(F.col("resource")))),
     )
@@ -111,13 +110,13 @@ def subscription_notices_stream(
     checkpoint: str,
     notices_root: str,
     state_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start announcing notices for files landed under ``landing``; stops when caught up."""
     recent = recent_notices(state_root)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
@@ -135,5 +134,5 @@ def subscription_notices_stream(
 
 def announced(spark: SparkSession, notices_root: str) -> DataFrame:
     """Every key announced, once, with its first notice time."""
-    notices = read_parquet(spark, [f"{notices_root.rstrip('/')}/batch=*/attempt=*"], NOTICES)
+    notices = read_once(spark, f"{notices_root.rstrip('/')}/batch=*", NOTICES)
     return notices.groupBy(*NOTICE_KEY).agg(F.min("notice_at").alias("first_notice_at"))

@@ -11,7 +11,6 @@ and each batch rewrites only the share of the state that it touches.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from pulseframe.sources.tables import committed
+from pulseframe.sources.tables import commits, committed, write_once
 
 # Buckets the state of one stream is spread over.
 STATE_BUCKETS = 64
@@ -58,7 +57,8 @@ class BucketedState:
         )
         root = self.root.rstrip("/")
         try:
-            return spark.read.schema(layout).option("basePath", root).parquet(f"{root}/{_VERSION}=*/{_ATTEMPT}=*")
+            rows = spark.read.schema(layout).option("basePath", root).parquet(f"{root}/{_VERSION}=*/{_ATTEMPT}=*")
+            return rows.join(commits(spark, f"{root}/{_VERSION}=*"), _ATTEMPT, "left_semi")
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
@@ -106,7 +106,6 @@ class BucketedState:
             _BUCKET,
         )
         # One write-once attempt per batch; files hold contiguous bucket ranges.
-        attempt = f"{self._path(batch_id)}/{_ATTEMPT}={uuid.uuid4().hex}"
         out = rows.unionByName(markers).repartitionByRange(_BUCKET).sortWithinPartitions(_BUCKET)
-        out.write.mode("errorifexists").parquet(attempt)
+        write_once(out, self._path(batch_id))
 

@@ -69,13 +69,13 @@ def retry_worklist_stream(
     checkpoint: str,
     attempts_location: str,
     worklist_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start maintaining the worklist from files landed under ``landing``; stops when caught up."""
     worklist = worklist_table(worklist_root)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .option("recursiveFileLookup", "true")
         .parquet(landing)
         .select(*ATTEMPT_COLUMNS)

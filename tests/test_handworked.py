@@ -198,18 +198,21 @@ def test_date_text_parsing(spark):
 
 
 def test_period_bounds():
-    assert periods.period_bounds("2024-03-31", "1d") == (D(2024, 3, 31), D(2024, 3, 31))
-    assert periods.period_bounds("2024-03-31", "1w") == (D(2024, 3, 25), D(2024, 3, 31))
-    assert periods.period_bounds("2024-03-31", "1m") == (D(2024, 3, 1), D(2024, 3, 31))
+    assert periods.period_bounds("2024-02-29", "1d") == (D(2024, 2, 29), D(2024, 2, 29))
+    assert periods.period_bounds("2024-03-02", "1w") == (D(2024, 2, 25), D(2024, 3, 2))
+    # A month back from 31 May is 30 April, a year back from 29 February is 28 February.
+    assert periods.period_bounds("2025-05-31", "1m") == (D(2025, 5, 1), D(2025, 5, 31))
+    assert periods.period_bounds("2024-02-29", "1y") == (D(2023, 3, 1), D(2024, 2, 29))
     assert periods.period_bounds("2025-08-31", "30d") == (D(2025, 8, 2), D(2025, 8, 31))
     assert periods.period_bounds("2025-08-31", "max") == (None, D(2025, 8, 31))
     with pytest.raises(ValueError):
-        periods.period_bounds("2024-03-31", "xyz")
+        periods.period_bounds("2025-05-31", "2q")
     with pytest.raises(TypeError):
-        periods.request_bounds("1992-05-12", period="1d", end_date="1998-12-31")
+        periods.request_bounds("2025-01-10", period="7d", end_date="2025-02-10")
     with pytest.raises(TypeError):
-        periods.request_bounds("1992-05-12")
-    assert periods.request_bounds("1992-05-12", end_date="1998-12-31") == (D(1992, 5, 12), D(1998, 12, 31))
+        periods.request_bounds("2025-01-10")
+    assert periods.request_bounds("2025-01-10", end_date="2025-02-10") == (D(2025, 1, 10), D(2025, 2, 10))
+    assert periods.request_bounds("2025-02-10", end_date="2025-01-10") == (D(2025, 2, 10), D(2025, 1, 10))
     assert periods.body_log_bounds("2024-01-05") == (D(2024, 1, 5), D(2024, 1, 5))
     assert periods.default_load_window("2024-01-31") == (D(2024, 1, 23), D(2024, 1, 30))
 
@@ -217,13 +220,13 @@ def test_period_bounds():
 def test_time_of_day_bounds():
     from pulseframe.operators.series import time_of_day_bounds
 
-    assert time_of_day_bounds("3:56", "15:07") == (236, 907)
-    assert time_of_day_bounds("03:56", "00:00") == (236, 1439)
+    assert time_of_day_bounds("8:05", "21:30") == (485, 1290)
+    assert time_of_day_bounds("22:00", "00:00") == (1320, 1439)
     assert time_of_day_bounds(None, None) is None and time_of_day_bounds("", "") is None
     with pytest.raises(TypeError):
-        time_of_day_bounds("03:56", None)
+        time_of_day_bounds("08:05", None)
     with pytest.raises(TypeError):
-        time_of_day_bounds("", "15:07")
+        time_of_day_bounds("", "21:30")
 
 
 def test_unit_conversion(spark):
@@ -452,17 +455,6 @@ def test_sleep_head_rows_order(spark, sf_small):
     assert len(rows) == 6 and keys == sorted(keys)
 
 
-def test_checked_broadcast_only_under_bound(spark):
-    from pulseframe.operators.catalog import checked_broadcast
-
-    small = spark.range(5)
-    big = spark.range(50)
-    probe = spark.range(100)
-    assert "BroadcastHashJoin" in _plan(probe.join(checked_broadcast(small, max_rows=10), "id"))
-    # Above the bound the DataFrame comes back unmarked; the join strategy is left to Spark.
-    assert checked_broadcast(big, max_rows=10) is big
-
-
 def test_appended_table_prunes_months(spark, tmp_path):
     from pulseframe.sources.tables import DailyTable
 
