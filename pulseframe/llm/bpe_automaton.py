@@ -43,7 +43,6 @@ class TokenAutomaton:
     """States, removed transitions and labels for one list of merges."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
-        self.ids = vocabulary
         self.labels = {i: t for t, i in vocabulary.items()}
         self.word_end = word_end
         #: By state, the tokens whose transitions were removed, and when.
@@ -51,12 +50,16 @@ class TokenAutomaton:
         self._made: dict[str, int] = {}
         self._first: dict[str, str] = {}
         self._last: dict[str, str] = {}
+        unused = set()
         for time, (u, v) in enumerate(merges):
-            self.removed.setdefault(u, {}).setdefault(v, time)
+            # Where v can't follow u any more, or never comes about, the merge finds nothing.
+            if u in unused or v in unused or not self._follows(u, v):
+                unused.add(u + v)
+                continue
+            self.removed.setdefault(u, {})[v] = time
             if (w := u + v) not in self._made:
                 self._made[w], self._first[w], self._last[w] = time, u, v
-        self._states: dict[str, list[tuple[dict[str, int], int]]] = {}
-        self._heads: dict[str, list[tuple[str, int]]] = {}
+        self.ids = {token: i for token, i in vocabulary.items() if token not in unused or token in self._made}
         self._allowed: dict[tuple[str, str], bool] = {}
         #: The longest token for each beginning of three characters.
         self._reach: dict[str, int] = {}
@@ -77,21 +80,20 @@ class TokenAutomaton:
         pair = (state, token)
         if (known := self._allowed.get(pair)) is not None:
             return known
-        if (removals := self._states.get(state)) is None:
-            own = self._origins(state, self._last)
-            removals = self._states[state] = [(self.removed[s], time) for s, time in own if s in self.removed]
-        if (heads := self._heads.get(token)) is None:
-            heads = self._heads[token] = self._origins(token, self._first)
-        allowed = True
-        for removed, taken in removals:
-            for head, made in heads:
-                if head in removed and removed[head] < taken and removed[head] <= made:
-                    allowed = False
         if len(self._allowed) >= REMEMBERED_WORDS:
             self._allowed.clear()
-        self._allowed[pair] = allowed
+        allowed = self._allowed[pair] = self._follows(state, token)
         return allowed
 
+    def _follows(self, state: str, token: str) -> bool:
+        heads = self._origins(token, self._first)
+        for origin, taken in self._origins(state, self._last):
+            if removed := self.removed.get(origin):
+                for head, made in heads:
+                    if head in removed and removed[head] < taken and removed[head] <= made:
+                        return False
+        return True
+
     def encode(self, word: str) -> list[int]:
         """Ids of one word, given in byte characters."""
         ids, allows, size, reach = self.ids, self.allows, len(word), self._reach

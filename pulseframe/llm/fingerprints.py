@@ -145,7 +145,7 @@ def in_id_order(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = sorted(set(ids.select(F.col("doc").cast("double")).approxQuantile("doc", [i / parts for i in range(1, parts)], 0.1 / parts)))
     ids = ids.withColumn("id", F.col("doc").cast("double"))
-    ranged = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="id", outputCol="range").transform(ids).drop("id")
+    ranged = Bucketizer(splits=[-math.inf, *(edges or [0.0]), math.inf], inputCol="id", outputCol="range").transform(ids).drop("id")
     firsts = sorted(ranged.groupBy("range").agg(F.max("doc")).collect(), reverse=True)
     before = [(firsts[i - 1][0], doc) for i, (_, doc) in enumerate(firsts)]
     follows = docs.sparkSession.createDataFrame(before, "own double, doc long")

@@ -14,7 +14,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPYRIGHT = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*$"
+#: A line that names who holds the copyright since when, unlike the conditions that speak of copyright.
+_COPYRIGHT = r"(?im)^[^a-z\n]*(?:copyright[^a-z\n]*(?:\(c\)|©|\d{4})|\(c\)|©)[^\n]*$"
 #: Spellings that are treated as the same, applied in this order to lower-case text.
 EQUIVALENT = (
     ("licence", "license"),
@@ -105,7 +106,7 @@ def canonical(text: Column) -> Column:
 
 def canonical_text(text: str) -> str:
     """The same form of one string, for the texts in KNOWN."""
-    text = re.sub(r"(?im)^[^a-z\n]*(?:copyright|\(c\)|©)[^\n]*$", " ", text).lower()
+    text = re.sub(_COPYRIGHT, " ", text).lower()
     for spelling, same in EQUIVALENT:
         text = text.replace(spelling, same)
     return re.sub(r"[\W_]+", " ", text).strip()

@@ -9,7 +9,8 @@ Documents in one bucket are not compared pair by pair, as one group of copies ma
 part of the corpus. Each bucket elects the document that meets the most others as its centre,
 and all members are compared with that one, on their full sets. Members that are unlike the
 centre can still be like each other. Those share shingles that the centre lacks, so the next
-round forms buckets by these, and so on until no bucket has an undecided member.
+round forms buckets by these, without the centre, and so on until no bucket has an undecided
+member.
 """
 
 from __future__ import annotations
@@ -102,18 +103,17 @@ def _full_sets(size: int):
 
 
 def _compare(threshold: float):
-    """Compare each document with its centre; `rest` keeps its undecided shingles that the centre lacks."""
+    """Compare each document with its centre; `rest` keeps its shingles that the centre lacks."""
     percent = round(threshold * 100)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, rests = [], []
-            for own, centre, rest in zip(*(batch.column(c) for c in ("shingles", "centre_shingles", "rest"))):
+            for own, centre in zip(batch.column("shingles"), batch.column("centre_shingles")):
                 own, centre = (np.frombuffer(x.as_py(), np.uint64) for x in (own, centre))
                 common = len(np.intersect1d(own, centre, assume_unique=True))
                 linked.append(100 * common >= percent * (len(own) + len(centre) - common))
-                left = np.frombuffer(rest.as_py(), np.uint64) if rest.is_valid else own
-                rests.append(np.setdiff1d(left, centre, assume_unique=True).tobytes())
+                rests.append(np.setdiff1d(own, centre, assume_unique=True).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lineage"), batch.column("centre"), batch.column("doc"), pa.array(linked, pa.bool_()), pa.array(rests, pa.binary())],
                 names=["lineage", "centre", "doc", "linked", "rest"],
@@ -123,7 +123,7 @@ def _compare(threshold: float):
 
 
 def _by_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each undecided shingle; its bucket is that shingle within the lineage."""
+    """One row for each shingle that the centre lacks; its bucket is that shingle within the lineage."""
     for batch in batches:
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("rest")]
         owner = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         .select("doc", "i", "a", F.posexplode("right").alias("j", "b"))
         .select(F.xxhash64("i", "a", "j", "b").alias("bucket"), F.lit(0).cast("long").alias("lineage"), "doc", F.lit(False).alias("linked"))
     )
-    pairs = stored(_centres(members), "pairs").withColumn("rest", F.lit(None).cast("binary"))
+    pairs = stored(_centres(members), "pairs")
 
     compared = pairs.select("doc").union(pairs.select("centre")).distinct()
     sets = stored(texts.join(compared, "doc").mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "sets")
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         members = rest.join(undecided, "lineage", "left_semi").mapInArrow(
             _by_rest, "bucket long, lineage long, doc long, linked boolean"
         )
-        pairs = stored(_centres(members).join(rest.select("lineage", "doc", "rest"), ["lineage", "doc"]), "pairs")
+        pairs = stored(_centres(members), "pairs")
 
     groups = distinct.select(*same, F.col("first.doc").alias("node"))
     if links:

@@ -42,14 +42,16 @@ def _id(docs: DataFrame) -> Column:
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of values[i : i + width] for each i; the end is padded with the largest."""
-    values = np.append(values, np.full(width, np.iinfo(np.uint64).max, np.uint64))
-    span = 1
+    """Where the first smallest of values[i : i + width] stands, for each i with so many values."""
+
+    def first(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[a] <= values[b], a, b)
+
+    place, span = np.arange(len(values)), 1
     while 2 * span <= width:
-        values[:-span] = np.minimum(values[:-span], values[span:])
+        place = first(place[:-span], place[span:])
         span *= 2
-    rest = width - span
-    return np.minimum(values[: len(values) - width], values[rest : len(values) - width + rest])
+    return first(place[: len(values) - width + 1], place[width - span :])
 
 
 def _find_pieces(window: int):
@@ -64,17 +66,18 @@ def _find_pieces(window: int):
                 at = place[place + window <= last]
                 if not len(at):
                     continue
+                # Each window's minimizer by its place: windows that share one place all differ.
                 short = np.full(len(text.hash), np.iinfo(np.uint64).max, np.uint64)
                 starts, hashes = text.windows(size)
                 short[starts] = hashes
-                key = _smallest(short, window - size + 1)[at]
-                begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)))
+                place = _smallest(short, window - size + 1)[at]
+                begin = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
                 end = np.append(begin[1:], len(at))
                 start = at[begin]
                 owner = np.searchsorted(text.first, start, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(key[begin].view(np.int64)),
+                        pa.array(short[place[begin]].view(np.int64)),
                         pa.array(words.run_hashes(text.hash, start, at[end - 1] + window).view(np.int64)),
                         part.column("doc").take(pa.array(owner)),
                         pa.array((start - text.first[owner]).astype(np.int32)),
