@@ -35,7 +35,7 @@ from pulseframe.llm.words import chunks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_200_000
 _MASK = 0xA282EAD8
 _INDEX = "doc_id {}, part int, file string, offset long, length long, n_tokens long, before long, width int"
 
