@@ -103,7 +103,11 @@ def _full_sets(size: int):
 
 
 def _compare(threshold: float):
-    """Compare each document with its centre; `rest` keeps its shingles that the centre lacks."""
+    """Compare each document with its centre; `rest` keeps shingles that the centre lacks.
+
+    Of two linked documents, neither has more than a share of 1 - threshold that the other lacks.
+    So among so many and one of the smallest hashes that each has besides the centre's, they share one.
+    """
     percent = round(threshold * 100)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +117,8 @@ def _compare(threshold: float):
                 own, centre = (np.frombuffer(x.as_py(), np.uint64) for x in (own, centre))
                 common = len(np.intersect1d(own, centre, assume_unique=True))
                 linked.append(100 * common >= percent * (len(own) + len(centre) - common))
-                rests.append(np.setdiff1d(own, centre, assume_unique=True).tobytes())
+                enough = (100 - percent) * len(own) // 100 + 1
+                rests.append(np.setdiff1d(own, centre, assume_unique=True)[:enough].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lineage"), batch.column("centre"), batch.column("doc"), pa.array(linked, pa.bool_()), pa.array(rests, pa.binary())],
                 names=["lineage", "centre", "doc", "linked", "rest"],
@@ -228,7 +233,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         )
         links.append(verified.where("linked").select(F.col("centre").alias("a"), F.col("doc").alias("b")))
         rest = verified.select(F.xxhash64("lineage", "centre").alias("lineage"), "doc", "linked", "rest")
-        undecided = rest.where("not linked").select("lineage").distinct()
+        undecided = rest.groupBy("lineage").agg(F.count("*").alias("size"), F.min("linked").alias("settled"))
+        undecided = undecided.where("size > 1 and not settled")
         members = rest.join(undecided, "lineage", "left_semi").mapInArrow(
             _by_rest, "bucket long, lineage long, doc long, linked boolean"
         )
