@@ -107,6 +107,10 @@ def _compare(threshold: float):
 
     Of two linked documents, neither has more than a share of 1 - threshold that the other lacks.
     So among so many and one of the smallest hashes that each has besides the centre's, they share one.
+
+    A document that is not half as like its centre as a link asks for has only met it by a passage
+    in common. It meets its own likes in the tables whose keys lie outside of that passage, and all
+    keys lie inside about as rarely as MISSED, so nothing is kept of it here.
     """
     percent = round(threshold * 100)
 
@@ -117,7 +121,8 @@ def _compare(threshold: float):
                 own, centre = (np.frombuffer(x.as_py(), np.uint64) for x in (own, centre))
                 common = len(np.intersect1d(own, centre, assume_unique=True))
                 linked.append(100 * common >= percent * (len(own) + len(centre) - common))
-                enough = (100 - percent) * len(own) // 100 + 1
+                related = 200 * common >= percent * (len(own) + len(centre) - common)
+                enough = (100 - percent) * len(own) // 100 + 1 if related else 0
                 rests.append(np.setdiff1d(own, centre, assume_unique=True)[:enough].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lineage"), batch.column("centre"), batch.column("doc"), pa.array(linked, pa.bool_()), pa.array(rests, pa.binary())],
@@ -129,7 +134,7 @@ def _compare(threshold: float):
 
 def _by_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each shingle that the centre lacks; its bucket is that shingle within the lineage."""
-    for batch in batches:
+    for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("rest")]
         owner = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
         lineage = batch.column("lineage").take(owner)
