@@ -9,8 +9,10 @@ Documents in one bucket are not compared pair by pair, as one group of copies ma
 part of the corpus. Each bucket elects the document that meets the most others as its centre,
 and all members are compared with that one, on their full sets. Members that are unlike the
 centre can still be like each other. Those share shingles that the centre lacks, so the next
-round forms buckets by these, without the centre, and so on until no bucket has an undecided
-member.
+round forms buckets by these, without the centre. Buckets whose members already hang together
+through links are settled. In small groups the pairs run out after a few rounds. In a large cloud of
+documents that are just not alike enough they never would, so the rounds also end with one that
+joined no groups although it had no fewer pairs to compare than the one before.
 """
 
 from __future__ import annotations
@@ -144,24 +146,28 @@ def _by_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(words.mix(shingle ^ words.mix(lineage.to_numpy().view(np.uint64))).view(np.int64)),
                 lineage,
                 batch.column("doc").take(owner),
-                batch.column("linked").take(owner),
+                batch.column("component").take(owner),
             ],
-            names=["bucket", "lineage", "doc", "linked"],
+            names=["bucket", "lineage", "doc", "component"],
         )
 
 
+def _unsettled(members: DataFrame, key: str) -> DataFrame:
+    """(key, size) of the groups with members in more than one component."""
+    return (
+        members.groupBy(key)
+        .agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("least != greatest")
+        .select(key, "size")
+    )
+
+
 def _centres(members: DataFrame) -> DataFrame:
-    """Distinct (lineage, centre, doc) from (bucket, lineage, doc, linked): each bucket's members with its centre.
+    """Distinct (lineage, centre, doc) from (bucket, lineage, doc, component): each bucket's members with its centre.
 
-    Buckets with one member, and those whose members are all linked to an earlier centre, are settled.
+    Buckets whose members are all in one component are settled.
     """
-    sizes = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("linked").alias("settled"))
-        .where("size > 1 and not settled")
-        .drop("settled")
-    )
-    open_members = stored(members.drop("linked").join(sizes, "bucket"), "buckets")
+    open_members = stored(members.drop("component").join(_unsettled(members, "bucket"), "bucket"), "buckets")
     met = open_members.groupBy("doc").agg(F.sum("size").alias("met"))
     centre = (
         open_members.join(met, "doc")
@@ -197,6 +203,14 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links (a, b) whose ends are not yet in one component."""
+    for end in ("a", "b"):
+        label = labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+        links = links.join(label, end, "left").withColumn(f"{end}_component", F.coalesce(f"{end}_component", end))
+    return links.where("a_component != b_component").select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of word shingles are alike.
 
@@ -221,38 +235,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     members = (
         distinct.select(F.col("first.doc").alias("doc"), "first.right", F.posexplode("first.left").alias("i", "a"))
         .select("doc", "i", "a", F.posexplode("right").alias("j", "b"))
-        .select(F.xxhash64("i", "a", "j", "b").alias("bucket"), F.lit(0).cast("long").alias("lineage"), "doc", F.lit(False).alias("linked"))
+        .select(F.xxhash64("i", "a", "j", "b").alias("bucket"), F.lit(0).cast("long").alias("lineage"), "doc", F.col("doc").alias("component"))
     )
     pairs = stored(_centres(members), "pairs")
 
     compared = pairs.select("doc").union(pairs.select("centre")).distinct()
     sets = stored(texts.join(compared, "doc").mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "sets")
     centre_sets = sets.select(F.col("doc").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    links = []
-    while not pairs.isEmpty():
+    labels, before = None, math.inf
+    while number := pairs.count():
         verified = stored(
             pairs.join(sets, "doc")
             .join(centre_sets, "centre")
             .mapInArrow(_compare(threshold), _VERIFIED),
             "verified",
         )
-        links.append(verified.where("linked").select(F.col("centre").alias("a"), F.col("doc").alias("b")))
-        rest = verified.select(F.xxhash64("lineage", "centre").alias("lineage"), "doc", "linked", "rest")
-        undecided = rest.groupBy("lineage").agg(F.count("*").alias("size"), F.min("linked").alias("settled"))
-        undecided = undecided.where("size > 1 and not settled")
-        members = rest.join(undecided, "lineage", "left_semi").mapInArrow(
-            _by_rest, "bucket long, lineage long, doc long, linked boolean"
+        links = verified.where("linked").select(F.col("centre").alias("a"), F.col("doc").alias("b"))
+        if labels is not None:
+            links = stored(_between(links, labels), "links")
+            if links.isEmpty() and number >= before:
+                break
+            links = links.union(labels.where("node != component").select(F.col("component").alias("a"), F.col("node").alias("b")))
+        labels, before = components(links), number
+        rest = (
+            verified.withColumn("node", F.col("doc"))
+            .join(labels, "node", "left")
+            .select(F.xxhash64("lineage", "centre").alias("lineage"), "doc", F.coalesce("component", "doc").alias("component"), "rest")
+        )
+        members = rest.join(_unsettled(rest, "lineage"), "lineage", "left_semi").mapInArrow(
+            _by_rest, "bucket long, lineage long, doc long, component long"
         )
         pairs = stored(_centres(members), "pairs")
 
     groups = distinct.select(*same, F.col("first.doc").alias("node"))
-    if links:
-        edges = links[0]
-        for more in links[1:]:
-            edges = edges.union(more)
-        groups = groups.join(components(edges), "node", "left")
-    else:
-        groups = groups.withColumn("component", F.col("node"))
+    groups = groups.withColumn("component", F.col("node")) if labels is None else groups.join(labels, "node", "left")
     groups = groups.select(*same, F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc")
     return sketches.join(groups, same, "left").select(
