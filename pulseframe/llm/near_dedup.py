@@ -5,14 +5,15 @@ threshold. Locality-sensitive hashing wants many tables, each with a key of seve
 Here two small collections of half keys are computed, and every pair of halves makes a table:
 t + t halves give t * t tables, so the minhashes cost about the square root of what they would.
 
-Documents in one bucket are not compared pair by pair, as one group of copies may hold a large
-part of the corpus. Each bucket elects the document that meets the most others as its centre,
-and all members are compared with that one, on their full sets. Members that are unlike the
-centre can still be like each other. Those share shingles that the centre lacks, so the next
-round forms buckets by these, without the centre. Buckets whose members already hang together
-through links are settled. In small groups the pairs run out after a few rounds. In a large cloud of
-documents that are just not alike enough they never would, so the rounds also end with one that
-joined no groups although it had no fewer pairs to compare than the one before.
+Documents in one bucket are not compared pair by pair at first, as one group of copies may hold a
+large part of the corpus. Each bucket elects the document that meets the most others as its centre,
+and all members are compared with that one, on their full sets. That joins groups of copies, and
+buckets whose members already hang together through links are settled.
+
+Members that are unlike their centre can still be like each other. So in every bucket that is not
+settled, all pairs that no links join yet are looked at. Most of them are ruled out by a few words
+of bits, which give a lower bound for the number of shingles that only one of the two has; the
+others are compared on their full sets. Thus every pair that meets in a table is decided.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ from pulseframe.llm.storage import stored
 HALF_KEY_HASHES = 2
 #: Share of the pairs just at the threshold that may meet in no table.
 MISSED = 1e-4
+#: Bits that tell sets apart: each says whether an odd number of a set's shingles fall on it.
+PARITY_BITS = 512
+#: Members of a bucket that are looked at together; of larger buckets, every two blocks of so many.
+BLOCK = 2000
 _LAST_ID = (1 << 63) - 1
 
-_SKETCH = "doc long, n_shingles long, same_a long, same_b long, left array<long>, right array<long>"
-_VERIFIED = "lineage long, centre long, doc long, linked boolean, rest binary"
+_SKETCH = "doc long, n_shingles long, same_a long, same_b long, parity binary, left array<long>, right array<long>"
 
 
 def half_keys(threshold: float) -> int:
@@ -60,6 +64,11 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return words.run_hashes(text.hash, start, np.minimum(start + size, text.first[owner + 1])), number
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    place = words.mix(shingles) % np.uint64(PARITY_BITS)
+    return np.packbits(np.bincount(place.astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+
+
 def _sketches(size: int, halves: int):
     number = 2 * halves * HALF_KEY_HASHES
     seeds = words.mix(np.arange(1, 2 * number + 1, dtype=np.uint64))
@@ -71,9 +80,11 @@ def _sketches(size: int, halves: int):
                 hashes, counts = _shingles(part.column("text"), size)
                 ends = np.cumsum(counts)
                 distinct = np.zeros((3, len(counts)), np.uint64)
+                parity = [b""] * len(counts)
                 for i in np.flatnonzero(counts):
                     own = np.unique(hashes[ends[i] - counts[i] : ends[i]])
                     distinct[:, i] = len(own), own.sum(), np.bitwise_xor.reduce(own * flips[0])
+                    parity[i] = _parity(own)
                 keys = np.zeros((len(counts), 2 * halves), np.uint64)
                 some = counts > 0
                 if len(hashes):
@@ -86,8 +97,8 @@ def _sketches(size: int, halves: int):
                     for side in (np.ascontiguousarray(keys[:, :halves]), np.ascontiguousarray(keys[:, halves:]))
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), *(pa.array(x.view(np.int64)) for x in distinct), *lists],
-                    names=["doc", "n_shingles", "same_a", "same_b", "left", "right"],
+                    [part.column("doc"), *(pa.array(x.view(np.int64)) for x in distinct), pa.array(parity, pa.binary()), *lists],
+                    names=["doc", "n_shingles", "same_a", "same_b", "parity", "left", "right"],
                 )
 
     return sketch
@@ -104,78 +115,74 @@ def _full_sets(size: int):
     return collect
 
 
-def _compare(threshold: float):
-    """Compare each document with its centre; `rest` keeps shingles that the centre lacks.
-
-    Of two linked documents, neither has more than a share of 1 - threshold that the other lacks.
-    So among so many and one of the smallest hashes that each has besides the centre's, they share one.
-
-    A document that is not half as like its centre as a link asks for has only met it by a passage
-    in common. It meets its own likes in the tables whose keys lie outside of that passage, and all
-    keys lie inside about as rarely as MISSED, so nothing is kept of it here.
-    """
+def _linked(threshold: float):
+    """The pairs (a, b) whose full sets are alike enough."""
     percent = round(threshold * 100)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, rests = [], []
-            for own, centre in zip(batch.column("shingles"), batch.column("centre_shingles")):
-                own, centre = (np.frombuffer(x.as_py(), np.uint64) for x in (own, centre))
-                common = len(np.intersect1d(own, centre, assume_unique=True))
-                linked.append(100 * common >= percent * (len(own) + len(centre) - common))
-                related = 200 * common >= percent * (len(own) + len(centre) - common)
-                enough = (100 - percent) * len(own) // 100 + 1 if related else 0
-                rests.append(np.setdiff1d(own, centre, assume_unique=True)[:enough].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lineage"), batch.column("centre"), batch.column("doc"), pa.array(linked, pa.bool_()), pa.array(rests, pa.binary())],
-                names=["lineage", "centre", "doc", "linked", "rest"],
-            )
+            linked = []
+            for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles")):
+                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return compare
 
 
-def _by_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle that the centre lacks; its bucket is that shingle within the lineage."""
-    for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("rest")]
-        owner = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
-        lineage = batch.column("lineage").take(owner)
-        shingle = np.concatenate([*sets, np.zeros(0, np.uint64)])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(words.mix(shingle ^ words.mix(lineage.to_numpy().view(np.uint64))).view(np.int64)),
-                lineage,
-                batch.column("doc").take(owner),
-                batch.column("component").take(owner),
-            ],
-            names=["bucket", "lineage", "doc", "component"],
-        )
+def _possible(threshold: float):
+    """The pairs (a, b) of a group's members in different components that their parities do not rule out.
 
+    Sets differ by at least as many shingles as their parities differ by bits.
+    """
+    percent = round(threshold * 100)
 
-def _unsettled(members: DataFrame, key: str) -> DataFrame:
-    """(key, size) of the groups with members in more than one component."""
-    return (
-        members.groupBy(key)
+    def pairs(group: pa.Table) -> pa.Table:
+        doc, component, number = (group.column(x).to_numpy() for x in ("doc", "component", "n_shingles"))
+        parity = np.frombuffer(b"".join(group.column("parity").to_pylist()), np.uint64).reshape(len(doc), -1)
+        found = [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(doc), 100):
+            some = slice(at, at + 100)
+            differ = np.bitwise_count(parity[some, None] ^ parity).sum(axis=2, dtype=np.int64)
+            possible = (100 + percent) * differ <= (100 - percent) * (number[some, None] + number)
+            a, b = np.nonzero(possible & (component[some, None] < component))
+            found.append(np.stack([doc[some][a], doc[b]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return pairs
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The rows (bucket, doc, component) of buckets with members in more than one component, with the bucket's size."""
+    buckets = (
+        members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("greatest"))
         .where("least != greatest")
-        .select(key, "size")
+        .select("bucket", "size")
     )
+    return members.join(buckets, "bucket")
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    """Distinct (lineage, centre, doc) from (bucket, lineage, doc, component): each bucket's members with its centre.
-
-    Buckets whose members are all in one component are settled.
-    """
-    open_members = stored(members.drop("component").join(_unsettled(members, "bucket"), "bucket"), "buckets")
-    met = open_members.groupBy("doc").agg(F.sum("size").alias("met"))
+def _with_centres(members: DataFrame) -> DataFrame:
+    """(bucket, centre, doc) for all members of a bucket but its centre."""
+    met = members.groupBy("doc").agg(F.sum("size").alias("met"))
     centre = (
-        open_members.join(met, "doc")
+        members.join(met, "doc")
         .groupBy("bucket")
         .agg(F.max(F.struct("met", (-F.col("doc")).alias("order"))).alias("first"))
         .select("bucket", (-F.col("first.order")).alias("centre"))
     )
-    return open_members.join(centre, "bucket").where("doc != centre").select("lineage", "centre", "doc").distinct()
+    return members.join(centre, "bucket").where("doc != centre").select("bucket", "centre", "doc")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The members with columns i and j, so that any two of a bucket share a group (bucket, i, j) of bounded size."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64("doc"), blocks)
+    each = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return each.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -203,14 +210,6 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links (a, b) whose ends are not yet in one component."""
-    for end in ("a", "b"):
-        label = labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
-        links = links.join(label, end, "left").withColumn(f"{end}_component", F.coalesce(f"{end}_component", end))
-    return links.where("a_component != b_component").select("a", "b").distinct()
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of word shingles are alike.
 
@@ -230,45 +229,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     same = ["n_shingles", "same_a", "same_b"]
     distinct = stored(
-        sketches.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc", "left", "right")).alias("first")), "distinct"
+        sketches.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc", "parity", "left", "right")).alias("first")), "distinct"
     )
     members = (
         distinct.select(F.col("first.doc").alias("doc"), "first.right", F.posexplode("first.left").alias("i", "a"))
         .select("doc", "i", "a", F.posexplode("right").alias("j", "b"))
-        .select(F.xxhash64("i", "a", "j", "b").alias("bucket"), F.lit(0).cast("long").alias("lineage"), "doc", F.col("doc").alias("component"))
+        .select(F.xxhash64("i", "a", "j", "b").alias("bucket"), "doc", F.col("doc").alias("component"))
     )
-    pairs = stored(_centres(members), "pairs")
-
-    compared = pairs.select("doc").union(pairs.select("centre")).distinct()
-    sets = stored(texts.join(compared, "doc").mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "sets")
-    centre_sets = sets.select(F.col("doc").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    labels, before = None, math.inf
-    while number := pairs.count():
-        verified = stored(
-            pairs.join(sets, "doc")
-            .join(centre_sets, "centre")
-            .mapInArrow(_compare(threshold), _VERIFIED),
-            "verified",
-        )
-        links = verified.where("linked").select(F.col("centre").alias("a"), F.col("doc").alias("b"))
-        if labels is not None:
-            links = stored(_between(links, labels), "links")
-            if links.isEmpty() and number >= before:
-                break
-            links = links.union(labels.where("node != component").select(F.col("component").alias("a"), F.col("node").alias("b")))
-        labels, before = components(links), number
-        rest = (
-            verified.withColumn("node", F.col("doc"))
-            .join(labels, "node", "left")
-            .select(F.xxhash64("lineage", "centre").alias("lineage"), "doc", F.coalesce("component", "doc").alias("component"), "rest")
-        )
-        members = rest.join(_unsettled(rest, "lineage"), "lineage", "left_semi").mapInArrow(
-            _by_rest, "bucket long, lineage long, doc long, component long"
-        )
-        pairs = stored(_centres(members), "pairs")
 
-    groups = distinct.select(*same, F.col("first.doc").alias("node"))
-    groups = groups.withColumn("component", F.col("node")) if labels is None else groups.join(labels, "node", "left")
+    def links(pairs: DataFrame, purpose: str) -> DataFrame:
+        pairs = stored(pairs.distinct(), "pairs")
+        compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+        sets = stored(texts.join(compared, "doc").mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "sets")
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("doc").alias(end), F.col("shingles").alias(f"{end}_shingles")), end)
+        return stored(pairs.mapInArrow(_linked(threshold), "a long, b long"), purpose)
+
+    with_centres = stored(_with_centres(stored(_unsettled(members), "buckets")), "centres")
+    to_centres = links(with_centres.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "links")
+    labels = components(to_centres)
+
+    members = with_centres.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", F.coalesce("component", "doc").alias("component"))
+    parities = distinct.select(F.col("first.doc").alias("doc"), "n_shingles", "first.parity")
+    among_others = links(
+        _in_blocks(_unsettled(members))
+        .join(parities, "doc")
+        .select("bucket", "i", "j", "doc", "component", "n_shingles", "parity")
+        .groupBy("bucket", "i", "j")
+        .applyInArrow(_possible(threshold), "a long, b long"),
+        "links",
+    )
+    if not among_others.isEmpty():
+        labels = components(to_centres.union(among_others))
+
+    groups = distinct.select(*same, F.col("first.doc").alias("node")).join(labels, "node", "left")
     groups = groups.select(*same, F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc")
     return sketches.join(groups, same, "left").select(

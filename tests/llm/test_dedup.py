@@ -90,6 +90,17 @@ def test_near_duplicates_equal_brute_force(spark, texts):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[doc]), label[doc], label[doc] == doc), doc
 
 
+def test_near_duplicates_among_mixes_of_stock_passages(spark):
+    """Buckets are full of documents that only share passages, so most centres are unlike their members."""
+    draw = random.Random(3)
+    passages = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(60)]
+    mixes = [[passages[i] for i in sorted(draw.sample(range(60), 30))] for _ in range(1500)]
+    copies = [" ".join([*mix, "end"]) for mix in mixes[:300]]
+    docs = spark.createDataFrame(rows([" ".join(mix) for mix in mixes] + copies)).toDF("doc_id", "text", "lang", "source", "n_chars", "bucket", "linked")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, 3, 0.99).collect()}
+    assert [i for i in range(300) if got[i] != got[1500 + i]] == []
+
+
 def test_near_duplicates_of_odd_rows(docs, none):
     assert near_dedup.near_duplicates(docs).count() == docs.count()
     kept = near_dedup.keep_first(docs)
