@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import re
 from hashlib import sha256
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line that names who holds the copyright since when, unlike the conditions that speak of copyright.
-_COPYRIGHT = r"(?im)^[^a-z\n]*(?:copyright[^a-z\n]*(?:\(c\)|©|\d{4})|\(c\)|©)[^\n]*$"
+#: A line that names who holds the copyright since when, unlike the conditions that speak of copyright, or reserves all rights.
+_COPYRIGHT = (
+    r"(?im)^[^a-z\n]*(?:(?:copyright[^a-z\n]*(?:\(c\)|©|\d{4}|yyyy\])|\(c\)|©)[^\n]*|all rights reserved[^a-z\n]*)$"
+)
 #: Spellings that are treated as the same, applied in this order to lower-case text.
 EQUIVALENT = (
     ("licence", "license"),
@@ -72,6 +75,29 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_APACHE_LINE = 'Licensed under the Apache License, Version 2.0 (the "License");'
+_APACHE_HEADER = f"""{_APACHE_LINE}
+you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The texts in the folder licenses, named by SPDX identifier, with and without what follows their terms."""
+    found = []
+    for file in sorted(files("pulseframe.llm").joinpath("licenses").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(name, text), (name, terms + end), (name, terms)]
+    return found
+
+
 #: Known texts by SPDX identifier: whole licences and the short notices that stand for one.
 KNOWN: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
@@ -94,6 +120,10 @@ KNOWN: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", _APACHE_LINE),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("MPL-2.0", _MPL_HEADER),
+    *_full_texts(),
 )
 
 

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,17 @@ def test_licences(spark, docs):
     assert license_scan.find_licenses(docs).count() == 0
 
 
+def test_full_license_texts(spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    texts = {file.stem: file.read_text() for file in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense", "CC-BY-SA-4.0"} <= set(texts)
+    texts["BSD-3-Clause"] = "Copyright (c) 2020 A. Nyone\nAll rights reserved.\n\n" + dict(license_scan.KNOWN[:9])["BSD-3-Clause"]
+    header = 'Some code.\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    docs = spark.createDataFrame([*enumerate(texts.values()), (100, header)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in license_scan.find_licenses(docs).where("whole_text or doc_id = 100").collect()}
+    assert got == {*enumerate(texts), (100, "Apache-2.0")}
+
+
 def test_page_text(spark):
     def page(body, extra=""):
         return (
