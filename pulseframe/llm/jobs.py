@@ -44,7 +44,7 @@ def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Form features of each document and whether the quality rules keep it."""
-    return quality_rules.judge(documents(spark, folder).select("doc_id", "text")).select(
+    return quality_rules.judge(documents(spark, folder).select("doc_id", "text", "lang")).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pulseframe.llm.words import WORD
 
 SYMBOLS = "[#*$%&|<>]"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of these languages; the rule on them says nothing about texts in others.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that for it as with on be by at from are this or "
     "der die das und von zu mit den ist im dem ein eine des für auf "
@@ -94,12 +95,15 @@ def features(text: Column) -> dict[str, Column]:
 
 
 def ratios() -> dict[str, Column]:
-    """What thresholds are set on, from the columns of `features`; 0 where there is nothing to divide by."""
+    """What thresholds are set on, from the columns of `features`; 0 where there is nothing to divide by.
+
+    The share of stop words is null, which passes, for texts in a language without a list of them.
+    """
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return {
         "mean_word_chars": share("word_chars", "n_words"),
         "symbol_ratio": share("n_symbols", "n_words"),
-        "stop_word_ratio": share("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(F.col("has_stop_words"), share("n_stop_words", "n_words")),
         "dup_line_ratio": share("n_dup_lines", "n_lines"),
         "ellipsis_line_ratio": share("n_ellipsis_lines", "n_lines"),
         "bullet_line_ratio": share("n_bullet_lines", "n_lines"),
@@ -109,18 +113,21 @@ def ratios() -> dict[str, Column]:
 def compiled(thresholds: tuple[tuple[str, float | None, float | None], ...]) -> Column:
     """One condition for the whole table of thresholds."""
     values = ratios()
-    rules = [values[name] >= least for name, least, _ in thresholds if least is not None]
-    rules += [values[name] <= most for name, _, most in thresholds if most is not None]
+    rules = [F.coalesce(values[name] >= least, F.lit(True)) for name, least, _ in thresholds if least is not None]
+    rules += [F.coalesce(values[name] <= most, F.lit(True)) for name, _, most in thresholds if most is not None]
     return reduce(lambda a, b: a & b, rules, F.lit(True))
 
 
 def judge(docs: DataFrame, thresholds: tuple[tuple[str, float | None, float | None], ...] = THRESHOLDS) -> DataFrame:
     """The rows of `docs` as one struct column `row`, with their features, base_failed and kept.
 
-    `docs` needs text. A text fails the base rules if it has fewer than LEAST_WORDS words or if
+    `docs` needs text; `lang`, if there is such a column, names its language. Without a name, it
+    counts as one with a list of stop words. A text fails the base rules if it has fewer than LEAST_WORDS words or if
     more than MOST_REPEATED_PERCENT of them lie in repeated runs of three words; else the
     thresholds decide. A null or empty text has no words and fails.
     """
     judged = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *(x.alias(n) for n, x in features(docs["text"]).items()))
+    listed = F.coalesce(F.lower(F.col("row.lang")).isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
+    judged = judged.withColumn("has_stop_words", listed)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & compiled(thresholds))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & compiled(thresholds)).drop("has_stop_words")

@@ -172,6 +172,12 @@ def test_licences(spark, docs):
     assert license_scan.find_licenses(docs).count() == 0
 
 
+def test_stop_words_are_asked_for_only_where_they_are_known(spark):
+    text = " ".join(f"słowo{i}" for i in range(60))  # made up for this test
+    docs = spark.createDataFrame([(0, text, "pl"), (1, text, "en"), (2, text, None)], "doc_id long, text string, lang string")
+    assert {r.row.doc_id: r.kept for r in quality_rules.judge(docs).collect()} == {0: True, 1: False, 2: False}
+
+
 def test_full_license_texts(spark):
     folder = Path(license_scan.__file__).parent / "licenses"
     texts = {file.stem: file.read_text() for file in folder.iterdir()}
