@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from pulseframe.llm import (
     bpe_automaton,
+    conversation_repair,
     fingerprints,
     language_id,
     license_scan,
     mixing,
     near_dedup,
+    packing,
     page_text,
     quality_rules,
     substring_dedup,
     token_records,
+    whitening,
 )
 from pulseframe.llm.storage import documents
 from pulseframe.sources.tables import new_run_folder, table_location
@@ -90,3 +93,25 @@ def token_record_report(spark: SparkSession, folder: str) -> DataFrame:
     index = token_records.write_records(documents(spark, folder), records)
     read = token_records.read_records(token_records.with_starts(index), records)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repair_report(conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair, and a digest of the repaired text."""
+    found, turns = conversation_repair.repair(conversations)
+    texts = conversation_repair.digests(turns).withColumnRenamed("conv_id", "own")
+    sha256 = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    return found.join(texts, F.col("conv_id").eqNullSafe(F.col("own")), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", sha256
+    )
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    pieces = packing.token_pieces(documents(spark, folder))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def whitening_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every embedding, in fixed-point numbers of 1/1024, on eight principal components."""
+    rows = spark.read.parquet(table_location(folder, "embeddings"))
+    return whitening.whiten(whitening.fixed_point(rows.select("vec_id", "embedding")), components=8)
