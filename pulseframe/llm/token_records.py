@@ -15,12 +15,11 @@ read records shuffled, or share them out, without scanning the files.
 
 from __future__ import annotations
 
-import os
+import io
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +27,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pulseframe.llm.storage import stored
+from pulseframe.llm.token_ids import byte_level_ids, read_definition
 from pulseframe.llm.words import chunks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 1_200_000
 _MASK = 0xA282EAD8
 _INDEX = "doc_id {}, part int, file string, offset long, length long, n_tokens long, before long, width int"
 
@@ -60,46 +57,6 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
-class PieceEncoder(dict):
-    """Ids of pieces of text by the tokenizers library, worked out once for each piece.
-
-    A byte-level vocabulary never joins text across a single space between two other
-    characters, so a text is cut there and most of its pieces are known already.
-    """
-
-    def __init__(self, definition: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-
-    def __missing__(self, piece: str) -> bytes | None:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        whole = piece and not piece[0].isspace() and not piece[-1].isspace()
-        self[piece] = self._ids(f" {piece}") if whole else None
-        return self[piece]
-
-    def encode(self, text: str) -> bytes:
-        first, space, rest = text.partition(" ")
-        if not space or not first or first[-1].isspace() or any(x in text for x in self._special):
-            return self._ids(text)
-        pieces = list(map(self.__getitem__, rest.split(" ")))
-        return self._ids(text) if None in pieces else self._ids(first) + b"".join(pieces)
-
-
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> PieceEncoder:
-    """Kept by a worker from task to task, with what it has encoded."""
-    return PieceEncoder(definition)
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
     """Write the token ids of all texts to record files in ascending doc_id order; return the index.
 
@@ -113,14 +70,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str | None = Non
     the tokens before it in its file, and the bytes of an id. A task that is run again writes a
     new file, and the index names only files of tasks that ended well.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        definition = file.read()
+    definition = read_definition(tokenizer_file, TOKENIZER_FILE)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(definition)
-        end = np.array([end_id], own.type).tobytes()
+        own = byte_level_ids(definition)
+        kind = np.dtype("<u2" if own.vocabulary_size <= 1 << 16 else "<u4")
+        end = np.array([end_id], kind).tobytes()
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex[:8]}.records"
         store, root = fs.FileSystem.from_uri(folder)
@@ -131,11 +88,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str | None = Non
                     out = out or store.open_output_stream(f"{root}/{name}")
                     rows = []
                     for text in piece.column("text").to_pylist():
-                        ids = own.encode(text or "") + end
+                        ids = own.encode(text or "").astype(kind).tobytes() + end
                         record = frame(ids)
                         out.write(record)
-                        count = len(ids) // own.type.itemsize
-                        rows.append((part, name, offset, len(record), count, before, own.type.itemsize))
+                        count = len(ids) // kind.itemsize
+                        rows.append((part, name, offset, len(record), count, before, kind.itemsize))
                         offset, before = offset + len(record), before + count
                     names = ["part", "file", "offset", "length", "n_tokens", "before", "width"]
                     kinds = [pa.int32(), pa.string(), *[pa.int64()] * 4, pa.int32()]
@@ -162,13 +119,14 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        name, file = None, None
+        name, file = None, io.BytesIO()
         for batch in batches:
             ids, size, done = [], 0, 0
             for i, (own, offset, length, width) in enumerate(
                 zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length", "width")))
             ):
                 if own != name:
+                    file.close()
                     name, file = own, store.open_input_file(f"{root}/{own}")
                 data = unframe(file.read_at(length, offset))
                 ids.append(np.frombuffer(data, f"<u{width}").astype("<u4").tobytes())
@@ -179,6 +137,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         [rows.column("doc_id"), rows.column("start"), pa.array(ids, pa.binary())], names=["doc_id", "start", "ids"]
                     )
                     ids, size, done = [], 0, i + 1
+        file.close()
 
     return index.mapInArrow(read, f"doc_id {index.schema['doc_id'].dataType.simpleString()}, start long, ids binary")
 
