@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Dates written as year-month-day; month and day may be unpadded (2025-3-7).
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
+# Clock times of a day, seconds included.
+_CLOCK_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
 # The hour below which a bedtime counts as belonging to the previous evening.
 BEDTIME_WRAP_HOUR = 8
 
@@ -50,6 +53,18 @@ def minute_of_day(time_text: Column) -> Column:
     return F.when(F.instr(time_text, ":") > 0, hour * 60 + minute)
 
 
+def moment(date: Column, time_text: Column) -> Column:
+    """Wall-clock moment of a date at its ``HH:mm:ss`` text; text that is no such clock time gives NULL."""
+    seconds = (
+        F.substring(time_text, 1, 2).cast("int") * 3600
+        + F.substring(time_text, 4, 2).cast("int") * 60
+        + F.substring(time_text, 7, 2).cast("int")
+    )
+    start = date.cast("timestamp_ntz")
+    is_clock = time_text.rlike(_CLOCK_TEXT) & (F.length(time_text) == 8)
+    return F.when(is_clock, F.timestamp_add("SECOND", seconds, start))
+
+
 def format_minute_of_day(minutes: Column) -> Column:
     """Minute of day to ``HH:mm:00`` text."""
     return F.format_string("%02d:%02d:00", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pulseframe.functions.temporal import week_start
 from pulseframe.functions.units import normalize_unit_system
@@ -128,6 +129,22 @@ def goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(goal, "user_id").select(*DAY_KEY, "steps", "goal", _met("steps").alias("met"))
 
 
+def step_goal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of consecutive days on which a user met their step goal.
+
+    Consecutive dates keep the same distance from their number among the user's met days,
+    so that distance names the run.
+    """
+    met = goal_attainment(spark, data_dir).where("met").select(*DAY_KEY)
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("date"))
+    return (
+        met.withColumn("run", F.date_sub("date", number))
+        .groupBy("user_id", "run")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days"))
+        .drop("run")
+    )
+
+
 def weekly_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user reached their current weekly step goal in each calendar week."""
     goal = goal_value(M.current_goals(_updates(spark, data_dir)), "activities_weekly", "steps", "bigint")
@@ -210,6 +227,11 @@ WITH g AS (SELECT user_id, TRY_CAST(value AS BIGINT) AS goal FROM ({CURRENT_GOAL
 d AS (SELECT user_id, date, max(steps) AS steps FROM basicactivity GROUP BY ALL)
 SELECT d.user_id, d.date, d.steps, g.goal, d.steps >= g.goal AS met FROM d JOIN g USING (user_id)"""
 
+STEP_GOAL_STREAKS_SQL = f"""
+WITH m AS (SELECT user_id, date FROM ({GOAL_ATTAINMENT_SQL}) WHERE met),
+r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INTEGER) AS run FROM m)
+SELECT user_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days FROM r GROUP BY user_id, run"""
+
 WEEKLY_GOAL_ATTAINMENT_SQL = f"""
 WITH g AS (SELECT user_id, TRY_CAST(value AS BIGINT) AS goal FROM ({CURRENT_GOALS_SQL})
            WHERE kind = 'activities_weekly' AND field = 'steps' AND TRY_CAST(value AS BIGINT) IS NOT NULL),

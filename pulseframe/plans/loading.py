@@ -39,6 +39,9 @@ BACKFILL_START = dt.date(2025, 1, 1)
 # A default run revisits the eight days ending yesterday.
 DEFAULT_DAYS_BACK = 8
 
+# Requested days of the sleep documents that are handed out.
+DOCUMENTS_START, DOCUMENTS_END = dt.date(2025, 6, 1), dt.date(2025, 8, 31)
+
 QUARANTINE = "quarantine"
 
 
@@ -176,6 +179,27 @@ def payload_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("payload_id", "user_id", "resource", "date", "status", "label")
 
 
+def sleep_documents(spark: SparkSession, data_dir: str, users: list[int] | None = None) -> DataFrame:
+    """The newest good sleep response of every user and requested day of the summer, as it landed.
+
+    The row of each document is chosen from narrow columns, its place in its file among
+    them. Only then are the bodies of the chosen rows read, so no other body is moved.
+    """
+    payloads = read_payloads(spark, data_dir, resources=["sleep"], users=users, start=DOCUMENTS_START, end=DOCUMENTS_END)
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    label = L.label(F.col("status"), F.col("resource"), F.col("body"))
+    newest = (
+        payloads.select(*DAY_KEY, "fetched_at", "payload_id", place.alias("place"), label.alias("label"))
+        .where(F.col("label") == L.OK)
+        .groupBy(*DAY_KEY)
+        .agg(F.max(F.struct("fetched_at", "payload_id", "place")).alias("newest"))
+        .select("newest.place")
+    )
+    return payloads.withColumn("place", place).join(newest, "place", "left_semi").select(
+        *DAY_KEY, "payload_id", "fetched_at", "body"
+    )
+
+
 def error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error type, message and error count of every failed HTTP response."""
     return L.error_messages(_payloads(spark, data_dir))
@@ -339,6 +363,11 @@ FROM l GROUP BY resource, label"""
 
 OK_PAYLOADS_SQL = f"SELECT * FROM ({LABELLED_PAYLOADS_SQL}) WHERE label = 'ok'"
 
+SLEEP_DOCUMENTS_SQL = f"""
+SELECT user_id, date, payload_id, fetched_at, body
+FROM ({OK_PAYLOADS_SQL} AND resource = 'sleep' AND date BETWEEN DATE '2025-06-01' AND DATE '2025-08-31')
+QUALIFY row_number() OVER (PARTITION BY user_id, date ORDER BY fetched_at DESC, payload_id DESC) = 1"""
+
 FLATTEN_HEARTRATE_SQL = f"""
 WITH g AS ({OK_PAYLOADS_SQL} AND resource = 'heart_intraday'),
 e AS (SELECT payload_id, user_id, date, unnest(json_extract(doc, '$."activities-heart-intraday".dataset[*]')) AS el FROM g)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseframe.functions.temporal import parse_date_text
 from pulseframe.functions.units import US_FACTOR_BY_RESOURCE, to_metric
 from pulseframe.operators import catalog as C
 from pulseframe.operators import changes as M
-from pulseframe.plans.goals import CURRENT_PROFILES_SQL, current_profiles
+from pulseframe.plans.goals import CURRENT_GOALS_SQL, CURRENT_PROFILES_SQL, current_goals, current_profiles
 from pulseframe.sources.tables import new_run_folder, read_table
 
 # Day given to an entry that has neither a date nor a timestamp.
@@ -76,6 +77,45 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.frequent_items(current_entries(spark, data_dir))
 
 
+def weight_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user has come from their start weight towards their goal weight.
+
+    0 is the start and 1 the goal, for losing and gaining weight alike; NULL without a
+    weight log since the start date, or when both weights are equal.
+    """
+    goals = current_goals(spark, data_dir).where("kind = 'body_weight'")
+
+    def field(name: str) -> Column:
+        return F.max(F.when(F.col("field") == name, F.col("value")))
+
+    def number(name: str) -> Column:
+        value = field(name).try_cast("double")
+        return F.when(F.abs(value) < float("inf"), value)
+
+    wanted = (
+        goals.groupBy("user_id")
+        .agg(
+            parse_date_text(field("startDate")).alias("start_date"),
+            number("startWeight").alias("start_weight"),
+            number("weight").alias("goal_weight"),
+        )
+        .dropna()
+    )
+    weights = current_entries(spark, data_dir).where("resource = 'body_weight' AND amount IS NOT NULL")
+    latest = (
+        weights.join(wanted.select("user_id", "start_date"), "user_id")
+        .where(F.col("date") >= F.col("start_date"))
+        .groupBy("user_id")
+        .agg(F.max(F.struct("date", "ts", "log_id", "amount")).alias("latest"))
+    )
+    way, done = F.col("start_weight") - F.col("goal_weight"), F.col("start_weight") - F.col("latest.amount")
+    return wanted.join(latest, "user_id", "left").select(
+        "user_id", "start_date", "start_weight", "goal_weight",
+        F.col("latest.date").alias("latest_date"), F.col("latest.amount").alias("latest_weight"),
+        F.when(way != 0, done / way).alias("progress"),
+    )
+
+
 def daily_log_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries and total amount per user, day and log resource."""
     return current_entries(spark, data_dir).groupBy("user_id", "date", "resource").agg(
@@ -151,3 +191,18 @@ SELECT e.user_id, e.resource, e.log_id, e.amount, p.unit_system,
             WHEN p.unit_system = 'metric' THEN e.amount END AS amount_metric
 FROM ({LOG_SNAPSHOT_AFTER_DELETES_SQL}) e LEFT JOIN ({CURRENT_PROFILES_SQL}) p USING (user_id)
 WHERE e.resource IN ('body_weight', 'foods_log_water')"""
+
+WEIGHT_GOAL_PROGRESS_SQL = f"""
+WITH f AS (SELECT user_id, max(CASE field WHEN 'startDate' THEN value END) AS d,
+                  TRY_CAST(max(CASE field WHEN 'startWeight' THEN value END) AS DOUBLE) AS start_weight,
+                  TRY_CAST(max(CASE field WHEN 'weight' THEN value END) AS DOUBLE) AS goal_weight
+           FROM ({CURRENT_GOALS_SQL}) WHERE kind = 'body_weight' GROUP BY user_id),
+g AS (SELECT user_id, CAST(try_strptime(d, '%Y-%m-%d') AS DATE) AS start_date, start_weight, goal_weight FROM f
+      WHERE regexp_full_match(d, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL
+        AND isfinite(start_weight) AND isfinite(goal_weight)),
+l AS (SELECT g.user_id, e.date, e.amount FROM g JOIN ({LOG_SNAPSHOT_AFTER_DELETES_SQL}) e
+      ON e.user_id = g.user_id AND e.resource = 'body_weight' AND e.amount IS NOT NULL AND e.date >= g.start_date
+      QUALIFY row_number() OVER (PARTITION BY g.user_id ORDER BY e.date DESC, e.ts DESC NULLS LAST, e.log_id DESC) = 1)
+SELECT g.*, l.date AS latest_date, l.amount AS latest_weight,
+       CASE WHEN start_weight <> goal_weight THEN (start_weight - l.amount) / (start_weight - goal_weight) END AS progress
+FROM g LEFT JOIN l USING (user_id)"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.functions.periods import body_log_bounds, request_bounds
 from pulseframe.operators import series as S
+from pulseframe.operators.flatten import ACTIVITY_MEASURES
 from pulseframe.plans.logbook import LOG_SNAPSHOT_SQL, log_snapshot_entries
 from pulseframe.schemas import DAY_KEY
 from pulseframe.sources.tables import TableSource, read_table
@@ -27,6 +28,9 @@ LIFETIME_MEASURES = ["steps", "caloriesOut", "activityCalories", "veryActiveMinu
 # Body-log resources and the measure each one records.
 BODY_MEASURES = {"body_weight": "weight", "body_fat": "fat"}
 
+# Series whose day value is a mean, not a sum.
+AVERAGED_SERIES = ["restingHeartRate", *BODY_MEASURES.values()]
+
 
 def daily_steps_series(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Daily step totals over the 30 days ending at the base date."""
@@ -35,24 +39,54 @@ def daily_steps_series(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     return S.daily_series(activity, "steps").select(*DAY_KEY, "value")
 
 
-def body_log_slice(spark: SparkSession, data_dir: TableSource) -> DataFrame:
-    """Weight and body-fat entries over the month ending at the base date, in the user's units."""
-    start, end = body_log_bounds(BASE_DATE, period=BODY_PERIOD)
+def _body_entries(spark: SparkSession, data_dir: TableSource, bounds: tuple[dt.date | None, dt.date]) -> DataFrame:
     entries = log_snapshot_entries(spark, data_dir).where(F.col("resource").isin(list(BODY_MEASURES)))
     measure = F.when(F.col("resource") == "body_weight", "weight").otherwise("fat")
-    return S.between_dates(entries, start, end).select(
+    return S.between_dates(entries, *bounds).select(
         "user_id", "log_id", "date", measure.alias("measure"), F.col("amount").alias("value")
     )
 
 
+def body_log_slice(spark: SparkSession, data_dir: TableSource) -> DataFrame:
+    """Weight and body-fat entries over the month ending at the base date, in the user's units."""
+    return _body_entries(spark, data_dir, body_log_bounds(BASE_DATE, period=BODY_PERIOD))
+
+
 def body_log_range(spark: SparkSession, data_dir: TableSource) -> DataFrame:
     """Weight and body-fat entries from the base date through an end date (the range form)."""
-    start, end = body_log_bounds(RANGE_BASE, end_date=RANGE_END)
-    entries = log_snapshot_entries(spark, data_dir).where(F.col("resource").isin(list(BODY_MEASURES)))
-    measure = F.when(F.col("resource") == "body_weight", "weight").otherwise("fat")
-    return S.between_dates(entries, start, end).select(
-        "user_id", "log_id", "date", measure.alias("measure"), F.col("amount").alias("value")
+    return _body_entries(spark, data_dir, body_log_bounds(RANGE_BASE, end_date=RANGE_END))
+
+
+def resource_time_series(
+    spark: SparkSession,
+    data_dir: TableSource,
+    base_date: dt.date | str = RANGE_BASE,
+    *,
+    period: str | None = None,
+    end_date: dt.date | str | None = None,
+) -> DataFrame:
+    """Daily values of every activity, sleep, water and body measure, in one long table.
+
+    The range runs from the base date to an end date, or is a period that ends at the base
+    date. Rates and body measures are averaged over a day's values, all others are summed.
+    """
+    bounds = request_bounds(base_date, period, end_date if period or end_date else RANGE_END)
+
+    def measures(table: str, names: list[str]) -> DataFrame:
+        # The range is applied before the columns are turned into rows, so it reaches the scan.
+        days = S.between_dates(read_table(spark, data_dir, table), *bounds)
+        values = [F.col(name).cast("double").alias(name) for name in names]
+        return days.select(*DAY_KEY, *values).unpivot(DAY_KEY, names, "series", "value")
+
+    body = _body_entries(spark, data_dir, bounds).select(*DAY_KEY, F.col("measure").alias("series"), "value")
+    values = (
+        measures("basicactivity", ACTIVITY_MEASURES)
+        .unionByName(measures("sleep", ["minutesAsleep"]))
+        .unionByName(measures("water", ["water"]))
+        .unionByName(body)
     )
+    value = F.when(F.col("series").isin(AVERAGED_SERIES), F.avg("value")).otherwise(F.sum("value"))
+    return values.where("value IS NOT NULL").groupBy("user_id", "series", "date").agg(value.alias("value"))
 
 
 def heartrate_resample_1min(spark: SparkSession, data_dir: TableSource) -> DataFrame:
@@ -140,3 +174,16 @@ SELECT user_id, date,
        lpad(CAST(mod // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(mod % 60 AS VARCHAR), 2, '0') || ':00' AS bucket,
        avg(hr) AS mean_hr, count(hr) AS samples
 FROM m WHERE mod IS NOT NULL GROUP BY ALL"""
+
+RESOURCE_TIME_SERIES_SQL = f"""
+WITH v AS (
+  """ + " UNION ALL ".join(
+    f"SELECT user_id, date, '{m}' AS series, CAST({m} AS DOUBLE) AS value FROM {t}"
+    for t, m in [*[("basicactivity", m) for m in ACTIVITY_MEASURES], ("sleep", "minutesAsleep"), ("water", "water")]
+) + f"""
+  UNION ALL
+  SELECT user_id, date, CASE resource WHEN 'body_weight' THEN 'weight' ELSE 'fat' END, amount
+  FROM ({LOG_SNAPSHOT_SQL}) WHERE resource IN ('body_weight', 'body_fat')
+)
+SELECT user_id, series, date, CASE WHEN series IN ('restingHeartRate', 'weight', 'fat') THEN avg(value) ELSE sum(value) END AS value
+FROM v WHERE value IS NOT NULL AND date BETWEEN DATE '2025-06-01' AND DATE '2025-08-31' GROUP BY user_id, series, date"""

@@ -115,6 +115,11 @@ LOAD_REPORT = _columns(
     "table_name string, user_id bigint, date date, payload_id bigint, rows_added bigint"
 )
 
+# Report of a correction: one row per stored day that was replaced.
+CORRECTIONS = _columns(
+    "table_name string, user_id bigint, date date, payload_id bigint, old_rows bigint, new_rows bigint"
+)
+
 # Winners staged by a load, per table: what the load report reads back.
 STAGED_WINNERS = _columns("user_id bigint, date date, payload_id bigint, rows_added bigint")
 
