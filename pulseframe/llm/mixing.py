@@ -160,25 +160,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """The documents as the mix takes them: a row for each time that one is taken.
 
-    The last time may take only its first words, which are then joined by single spaces; n_chars
-    follows the text where there is such a column. Documents that the mix does not need are left
-    out. Rows that share id, source and text share what is taken from them evenly.
+    Documents are taken whole. Where the mix ends within one, it is taken if more than half of it is wanted, so a
+    source misses its target by half a document at most. Documents that the mix does not need are left out. Rows that
+    share id, source and text share what is taken from them evenly.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    rows = docs.withColumn("_doc", key)
-    size = count_words(F.col("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc"), "source", count_words(F.col("text")).alias("size"))
+    times = F.round(F.avg("taken") / F.min("size")).cast("long")
     plan = (
-        mix_sources(rows.select(F.col("_doc").alias("doc"), "source", size.alias("size")), weights)
-        .groupBy("doc", F.col("source").alias("_own"))
-        .agg(F.min("size").alias("_size"), F.floor(F.avg("taken")).alias("_taken"))
-        .where("_taken > 0")
+        mix_sources(rows.select("doc", "source", "size"), weights)
+        .where("size > 0")
+        .groupBy(F.col("doc").alias("own"), F.col("source").alias("of"))
+        .agg(times.alias("times"))
+        .where("times > 0")
     )
-    times = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size")))
-    left = F.col("_taken") - F.col("_time") * F.col("_size")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int")), " ")
-    matches = rows["_doc"].eqNullSafe(plan["doc"]) & rows["source"].eqNullSafe(plan["_own"])
-    taken = rows.join(plan, matches).withColumn("_time", F.explode(times))
-    taken = taken.withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(start))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(*docs.columns)
+    taken = rows.join(plan, F.col("doc").eqNullSafe(F.col("own")) & F.col("source").eqNullSafe(F.col("of")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")
