@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pulseframe.llm.words import chunks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+#: Transitions that a worker remembers, and characters of the words and pieces whose ids it does; full memories are emptied.
+REMEMBERED_TRANSITIONS = 500_000
+REMEMBERED_CHARACTERS = 3_000_000
 _NEVER = 1 << 60
 
 
@@ -80,7 +81,7 @@ class TokenAutomaton:
         pair = (state, token)
         if (known := self._allowed.get(pair)) is not None:
             return known
-        if len(self._allowed) >= REMEMBERED_WORDS:
+        if len(self._allowed) >= REMEMBERED_TRANSITIONS:
             self._allowed.clear()
         allowed = self._allowed[pair] = self._follows(state, token)
         return allowed
@@ -135,6 +136,7 @@ class WordTokenizer(dict):
         self._words = regex.compile(pattern.replace(r"^\s", r"^\p{White_Space}"))
         self._bytes = dict(enumerate(byte_characters()))
         self._encoded: dict[str, bytes] = {}
+        self._size = 0
         labels = self.automaton.labels | {i: t for t, i in self.special.items()}
         self.labels = [labels.get(i, "") for i in range(max(labels) + 1)]
 
@@ -144,22 +146,28 @@ class WordTokenizer(dict):
         ids = b""
         for word in self._words.findall(text):
             if (own := self._encoded.get(word)) is None:
-                if len(self._encoded) >= REMEMBERED_WORDS:
-                    self._encoded.clear()
+                self._size += len(word)
                 characters = word if word.isascii() and word.isprintable() else "".join([self._bytes[b] for b in word.encode()])
                 own = self._encoded[word] = np.array(self.automaton.encode(characters), "<u4").tobytes()
             ids += own
-        if len(self) >= REMEMBERED_WORDS:
+        self._size += len(piece)
+        if self._size > REMEMBERED_CHARACTERS:
             self.clear()
+            self._encoded.clear()
+            self._size = 0
         self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        if "<|" in text and (found := self._special.search(text)):
-            own = np.array([self.special[found[0]]], "<u4").tobytes()
-            return self.encode(text[: found.start()]) + own + self.encode(text[found.end() :])
+    def _encode_plain(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def encode(self, text: str) -> bytes:
+        parts, at = [], 0
+        for found in self._special.finditer(text) if "<|" in text else ():
+            parts += [self._encode_plain(text[at : found.start()]), np.array([self.special[found[0]]], "<u4").tobytes()]
+            at = found.end()
+        return b"".join([*parts, self._encode_plain(text[at:])])
+
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
