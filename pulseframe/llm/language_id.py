@@ -7,6 +7,8 @@ characters. A text gets the language with the highest sum over all of its words.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,18 +17,16 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pulseframe.llm.words import chunks
 
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-#: The model is fitted on at most so many labelled documents, those with the smallest hashed ids.
-SAMPLE_DOCUMENTS = 20_000
-#: It keeps at most so many words, and n-grams of each length, by language: the most frequent.
-MOST_TERMS = 20_000
+#: The model is fitted on at most so many labelled documents.
+SAMPLE_DOCUMENTS = 5_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
-REMEMBERED_PIECES = 500_000
+#: Characters of the pieces whose scores a worker remembers; the memory is emptied when it is full.
+REMEMBERED_CHARACTERS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -37,39 +37,31 @@ class Model:
     terms: tuple[dict[str, tuple[float, ...]], ...]
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Count words and n-grams by language in a bounded sample of (doc_id, text, lang).
+def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
+    """Count all words and n-grams by language in a bounded sample of (doc_id, text, lang).
 
-    Rows without a text or language are left out. Grams have a space at the word's ends.
+    The sample has the `sample_documents` rows with the smallest hashes, which are chosen before their texts are
+    fetched. Equal rows count once; rows without a text or language are left out. Grams have a space at the word's ends.
     """
-    sample = labelled.where("text is not null and lang is not null")
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).select("lang", "text")
-    words = sample.repartition("text").select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))).alias("word"))
+    rows = labelled.where("text is not null and lang is not null").withColumn("key", F.xxhash64("doc_id", "text"))
+    chosen = rows.select("key").distinct().orderBy("key").limit(sample_documents)
+    sample = rows.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"])
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))).alias("word"))
     counts = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
-    grams = [
-        counts.select("lang", F.lit(size).alias("size"), "n", F.explode(F.sequence(F.lit(1), F.length("word") + 3 - size)).alias("at"), "word")
-        .select("lang", "size", F.substring(padded, F.col("at"), F.lit(size)).alias("term"), "n")
-        for size in range(1, LONGEST_GRAM + 1)
-    ]
     terms = counts.select("lang", F.lit(0).alias("size"), F.col("word").alias("term"), "n")
-    for more in grams:
-        terms = terms.union(more)
-    terms = terms.groupBy("lang", "size", "term").agg(F.sum("n").alias("n"))
-    own = Window.partitionBy("lang", "size")
-    kept = (
-        terms.withColumn("all", F.sum("n").over(own))
-        .withColumn("place", F.row_number().over(own.orderBy(F.desc("n"), "term")))
-        .where(F.col("place") <= MOST_TERMS)
-        .collect()
-    )
-    languages = tuple(sorted({row["lang"] for row in kept}))
-    totals = {(row["lang"], row["size"]): row["all"] for row in kept}
+    for size in range(1, LONGEST_GRAM + 1):
+        at = F.explode(F.sequence(F.lit(1), F.length("word") + 3 - size)).alias("at")
+        terms = terms.union(counts.select("lang", "n", "word", at).select("lang", F.lit(size), F.substring(padded, F.col("at"), F.lit(size)), "n"))
     found: list[dict[str, list[float]]] = [{} for _ in range(LONGEST_GRAM + 1)]
-    for row in kept:
-        if row["term"] not in found[row["size"]]:
-            found[row["size"]][row["term"]] = [float(np.log(0.5 / totals.get((lang, row["size"]), 1))) for lang in languages]
-        found[row["size"]][row["term"]][languages.index(row["lang"])] = float(np.log(row["n"] / row["all"]))
+    kept = terms.groupBy("lang", "size", "term").agg(F.sum("n").alias("n")).collect()
+    totals: Counter[tuple[str, int]] = Counter()
+    for lang, size, _, n in kept:
+        totals[lang, size] += n
+    languages = tuple(sorted({lang for lang, _ in totals}))
+    unseen = [[math.log(0.5 / (totals[lang, size] or 1)) for lang in languages] for size in range(LONGEST_GRAM + 1)]
+    for lang, size, term, n in kept:
+        found[size].setdefault(term, list(unseen[size]))[languages.index(lang)] = math.log(n / totals[lang, size])
     return Model(languages, tuple({term: tuple(x) for term, x in own.items()} for own in found))
 
 
@@ -80,6 +72,7 @@ class Scorer(dict):
         super().__init__()
         self.model = model
         self.scores = np.zeros((1024, len(model.languages) + 1))
+        self.size = 0
 
     def word(self, word: str) -> np.ndarray:
         if (known := self.model.terms[0].get(word)) is not None:
@@ -102,11 +95,13 @@ class Scorer(dict):
             self.scores[place, :-1] += self.word(word)
         self.scores[place, -1] = len(words)
         self[piece] = place
+        self.size += len(piece)
         return place
 
     def predict(self, text: str) -> tuple[str, float]:
-        if len(self) >= REMEMBERED_PIECES:
+        if self.size > REMEMBERED_CHARACTERS:
             self.clear()
+            self.size = 0
         places = np.fromiter(map(self.__getitem__, text.split()), np.int64)
         total = self.scores[places].sum(0)
         if not total[-1] or not self.model.languages:
