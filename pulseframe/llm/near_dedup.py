@@ -25,10 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pulseframe.llm import words
-from pulseframe.llm.storage import stored
+from pulseframe.llm.storage import discard, stored
 
 #: Minhashes of a half key; a table key has twice as many.
 HALF_KEY_HASHES = 2
@@ -192,7 +191,7 @@ def components(edges: DataFrame) -> DataFrame:
     the rounds grow with the logarithm of the longest path.
     """
     both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    last = labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
         near = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -205,8 +204,11 @@ def components(edges: DataFrame) -> DataFrame:
             step.join(jump, "now").select("node", "old", F.least("now", "next").alias("component")),
             "labels",
         )
-        labels = found.drop("old")
-        if found.where("old != component").isEmpty():
+        settled = found.where("old != component").isEmpty()
+        discard(last)
+        last, labels = found, found.drop("old")
+        if settled:
+            discard(both)
             return labels
 
 
@@ -238,14 +240,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     )
 
     def links(pairs: DataFrame, purpose: str) -> DataFrame:
-        pairs = stored(pairs.distinct(), "pairs")
-        compared = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+        found = pairs = stored(pairs.distinct(), "pairs")
+        # Written out, these ids have a known size: while it is small, they go to the texts instead of the texts to them.
+        compared = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "compared")
         sets = stored(texts.join(compared, "doc").mapInArrow(_full_sets(shingle_words), "doc long, shingles binary"), "sets")
         for end in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("doc").alias(end), F.col("shingles").alias(f"{end}_shingles")), end)
-        return stored(pairs.mapInArrow(_linked(threshold), "a long, b long"), purpose)
+        linked = stored(pairs.mapInArrow(_linked(threshold), "a long, b long"), purpose)
+        discard(found, compared, sets)
+        return linked
 
-    with_centres = stored(_with_centres(stored(_unsettled(members), "buckets")), "centres")
+    buckets = stored(_unsettled(members), "buckets")
+    with_centres = stored(_with_centres(buckets), "centres")
+    discard(buckets)
     to_centres = links(with_centres.select(F.col("centre").alias("a"), F.col("doc").alias("b")), "links")
     labels = components(to_centres)
 
@@ -259,6 +266,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         .applyInArrow(_possible(threshold), "a long, b long"),
         "links",
     )
+    discard(with_centres)
     if not among_others.isEmpty():
         labels = components(to_centres.union(among_others))
 
@@ -276,9 +284,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
 def keep_first(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs` without near duplicates: of each group, that with the smallest id.
 
-    Of rows that share an id, the one with the greatest text is kept.
+    Rows without an id, and rows that share one, are documents of their own; their places in the order come from
+    their text. Only rows that are equal in id and text are one.
     """
-    kept = near_duplicates(docs, shingle_words, threshold).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text")))
-    return rows.withColumn("_place", place).where("_place = 1").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    shared = docs.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows")).where("rows > 1 or id is null")
+    shared = stored(shared.select("id"), "shared-ids")
+    same = F.col("row.doc_id").eqNullSafe(F.col("id"))
+    others = rows.join(shared, same, "left_semi").select("row", F.xxhash64("row.doc_id", "row.text").alias("key")).dropDuplicates(["key"])
+    keyed = rows.join(shared, same, "left_anti").select("row", F.col("row.doc_id").cast("long").alias("key")).union(others)
+
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, threshold)
+    kept = stored(found.where("kept").select(F.col("doc_id").alias("key")), "kept")
+    return keyed.join(kept, "key", "left_semi").select("row.*")

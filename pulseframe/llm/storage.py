@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseframe.sources.tables import new_run_folder, table_location
@@ -9,6 +11,9 @@ from pulseframe.sources.tables import new_run_folder, table_location
 #: Spark's setting to delete a query's shuffle files once the query has ended.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folders of the tables that `stored` has written in this process.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written to a new table and read back.
@@ -24,7 +29,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(location)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(location)
+    table = spark.read.schema(df.schema).parquet(location)
+    _written[table] = location
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` has returned, once nothing will read them any more."""
+    for table in tables:
+        jvm = table.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from llm_rows import rows
+from llm_rows import COLUMNS, rows
 
 from pulseframe.llm import near_dedup, substring_dedup
 
@@ -104,11 +104,19 @@ def test_near_duplicates_among_mixes_of_stock_passages(spark):
 def test_near_duplicates_of_odd_rows(docs, none):
     assert near_dedup.near_duplicates(docs).count() == docs.count()
     kept = near_dedup.keep_first(docs)
-    ids = [r.doc_id for r in kept.collect()]
-    assert kept.columns == docs.columns and len(ids) == len(set(ids)) and None in ids and 0 in ids
+    found = [tuple(r) for r in kept.collect()]
+    assert kept.columns == docs.columns and len(found) == len(set(found)) and {None, 0, 7} <= {r[0] for r in found}
     assert near_dedup.keep_first(none).count() == 0
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    unlike = [" ".join(f"d{i}w{j}" for j in range(30)) for i in range(6)]
+    ids = [None, None, None, 4, 4, 9]
+    docs = spark.createDataFrame([(i, text, "en", None, 1, "own", 2) for i, text in zip(ids, unlike)], COLUMNS)
+    copies = docs.union(docs).union(spark.createDataFrame([(12, unlike[5], "en", None, 1, "own", 2)], COLUMNS))
+    assert sorted(r.text for r in near_dedup.keep_first(copies).collect()) == sorted(unlike)
+
+
 def test_components_follow_long_paths(spark):
     path = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     got = {r.node: r.component for r in near_dedup.components(path).collect()}
