@@ -207,10 +207,43 @@ def test_page_text(spark):
     assert got == {1: "One\nTwo <b> three\nFour five", 2: "Six", 3: "A\nB & C", 4: "", 5: "", 6: "no markup < at all"}
 
 
-def test_wrappers_have_repeated_and_optional_groups():
-    one, two = (page_text.stream(x).split("\n") for x in ("<div><p>a<p>b<p>c</div>", "<div><p>a<p>b</div><ul><li>x</ul>"))
-    assert one == ["<div>", "(<p> #)+", "</div>"]
-    assert page_text.align(one, two) == ["<div>", "(<p> #)+", "</div>", "<ul>?", "<li>?", "#?", "</ul>?"]
+def test_wrappers_have_slots_and_repeated_and_optional_groups():
+    one, two = (page_text.stream(x).split("\n") for x in ("<h2>Shop</h2><div><p>a<p>b<p>c</div>", "<h2>Shop</h2><div><p>d<p>e</div><ul><li>x</ul>"))
+    assert [page_text.form(x) for x in one] == ["<h2>", "#", "</h2>", "<div>", "(<p> #)+", "</div>"]
+    both = page_text.align(one, two)
+    assert [page_text.form(x) for x in both] == ["<h2>", "#", "</h2>", "<div>", "(<p> #)+", "</div>", "<ul>?", "<li>?", "#?", "</ul>?"]
+    assert both[1] == one[1] and both[4] == "(<p> #*:3)+"
+
+
+def test_main_parts_without_telling_names(spark):
+    def host(name, template, count=4):
+        return [(f"http://{name}.example/{i}", template.replace("@", f"{i} {'word ' * (20 + i)}end")) for i in range(count)]
+
+    pages = [
+        *host("menu", "<div class=x1>Home</div><div class=x2><p>A@</p><p>B@</p></div>"),
+        *host("blocks", "<div class=x1>Home</div><div class=a>A@</div><div class=b>B@<div class=share-price-table>1@</div></div>"),
+        *host("single", "<div class=x1>Home</div><div class=x2><p>A@</p><p>B@</p></div>", 1),
+        *host("titled", "<div>Menu</div><article><h1>A@</h1><div class=x><p>B@</p></div></article><div class=article-comments>C@</div>"),
+    ]
+    df = spark.createDataFrame([(i, *page, "own") for i, page in enumerate(pages + pages)], "page_id long, url string, html string, main string")
+    got = {}
+    for row in page_text.page_texts(df).collect():
+        got.setdefault(row.url, set()).add(row.text)
+
+    def text(letters, i):
+        return {"\n".join(f"{letter}{i} {'word ' * (20 + i)}end" for letter in letters)}
+
+    for i in range(4):
+        assert got[f"http://menu.example/{i}"] == text("AB", i)
+        assert got[f"http://blocks.example/{i}"] == text("AB1", i)
+        assert got[f"http://titled.example/{i}"] == text("AB", i)
+    assert got["http://single.example/0"] == text("AB", 0)
+    assert page_text.page_texts(df.where("false")).collect() == []
+
+
+def test_broken_markup_is_read_once():
+    for broken in ("<script x", '<a "', "<b", "<p class='", "<!--", "</"):
+        assert page_text.extract("<p>Text</p>" + broken * (1_000_000 // len(broken)), None).startswith("Text")
 
 
 def test_pipeline_stages(spark, sf_small):
