@@ -3,8 +3,8 @@
 Payloads are read with their declared schema.  Resource, user and date filters are
 applied on the scan, so a landing zone partitioned by ``resource`` and ``date`` is
 pruned and a Parquet file skips row groups.  Parsing bodies is the expensive part of
-a load: where a landing zone has a few large files, ``spark.sql.files.maxPartitionBytes``
-sets how finely a scan is split over the cores.
+a load, and a row group is parsed by one task: land files with row groups small enough
+to keep all cores busy.
 """
 
 from __future__ import annotations
