@@ -53,9 +53,13 @@ def _text_struct(keys: list[str]) -> StructType:
     return StructType([StructField(k, StringType()) for k in keys])
 
 
-def _bigint(name: str) -> Column:
+def as_bigint(text: Column) -> Column:
     """Text of a JSON number as an integer; 61.0 and 6.1e1 are 61."""
-    return F.col(name).try_cast("decimal(38,6)").try_cast("bigint")
+    return text.try_cast("decimal(38,6)").try_cast("bigint")
+
+
+def _bigint(name: str) -> Column:
+    return as_bigint(F.col(name))
 
 
 @dataclass(frozen=True)

@@ -228,8 +228,8 @@ def error_messages(payloads: DataFrame) -> DataFrame:
     )
 
 
-def retry_worklist(payloads: DataFrame, default_retry_seconds: int = DEFAULT_RETRY_SECONDS) -> DataFrame:
-    """Request keys whose latest attempt was rate-limited, with attempts and retry time.
+def request_states(payloads: DataFrame, default_retry_seconds: int = DEFAULT_RETRY_SECONDS) -> DataFrame:
+    """Per request key: its attempts, the latest one, and whether that was ``rate_limited``.
 
     Pre-aggregates per key with ``max_by`` (partial aggregation), so a key retried
     many times costs one row per task before the shuffle.  Attempts count distinct
@@ -241,7 +241,7 @@ def retry_worklist(payloads: DataFrame, default_retry_seconds: int = DEFAULT_RET
         F.count_distinct("payload_id").alias("attempts"),
         F.max_by(F.struct("fetched_at", "status", "retry_after"), order).alias("last"),
     )
-    return latest.where(F.col("last.status") == 429).select(
+    return latest.select(
         "user_id",
         "resource",
         "date",
@@ -251,4 +251,10 @@ def retry_worklist(payloads: DataFrame, default_retry_seconds: int = DEFAULT_RET
         F.timestamp_add(
             "SECOND", F.coalesce(F.col("last.retry_after"), F.lit(default_retry_seconds)), F.col("last.fetched_at")
         ).alias("retry_at"),
+        F.col("last.status").eqNullSafe(429).alias("rate_limited"),
     )
+
+
+def retry_worklist(payloads: DataFrame, default_retry_seconds: int = DEFAULT_RETRY_SECONDS) -> DataFrame:
+    """Request keys whose latest attempt was rate-limited, with attempts and retry time."""
+    return request_states(payloads, default_retry_seconds).where("rate_limited").drop("rate_limited")

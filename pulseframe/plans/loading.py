@@ -21,10 +21,12 @@ from pulseframe.operators import flatten as N
 from pulseframe.operators import loading as LD
 from pulseframe.schemas import DAY_KEY
 from pulseframe.sources.payloads import read_payloads
+from pulseframe.sources.stored_days import StoredDays
 from pulseframe.sources.tables import (
     DailyTable,
     committed,
     daily_tables,
+    months_in,
     new_run_folder,
     read_once,
     read_parquet,
@@ -71,6 +73,7 @@ def load_batch(
     *,
     window: tuple[dt.date | None, dt.date | None] = (None, None),
     quarantine_location: str | None = None,
+    days: StoredDays | None = None,
 ) -> DataFrame:
     """Load one batch of payloads into the target tables; safe to run again.
 
@@ -79,6 +82,8 @@ def load_batch(
     giving the report), then their rows are appended a user-day at a time.  A batch
     run again after a failure reuses its staged winners and appends only the days
     still missing, so every added day is reported and written exactly once.
+    With ``days``, the list of stored days decides what is still to load, so that the
+    tables themselves are not read, and the added days are listed there.
     Returns one row per added (table_name, user_id, date) with the winner and its
     row count.
     """
@@ -92,8 +97,13 @@ def load_batch(
         target = N.TARGETS[name]
         # Rows other than sleep take the requested date, so only stored days in the window matter.
         limit = (None, None) if target.dated_rows else window
-        stored_keys = LD.stored_days(table.read(spark, *limit), limit)
-        added = LD.winners(LD.offers(N.rows_for(parsed, target), target), stored_keys)
+        offered = LD.offers(N.rows_for(parsed, target), target)
+        if days is None:
+            stored_keys = LD.stored_days(table.read(spark, *limit), limit)
+        else:
+            listed = days.read(spark, months_in(offered))
+            stored_keys = listed.where(F.col("table_name") == name).select(*DAY_KEY)
+        added = LD.winners(offered, stored_keys)
         stage = f"{stage_folder}/{name}"
         rerun = committed(spark, stage)
         if not rerun:
@@ -101,8 +111,12 @@ def load_batch(
         staged = read_once(spark, stage, added.schema)
         pending = staged
         if rerun:
-            pending = staged.join(LD.stored_days(table.read(spark, *limit), limit), DAY_KEY, "left_anti")
+            if days is not None:
+                limit = staged.agg(F.min("date"), F.max("date")).first()
+            pending = staged.join(LD.stored_days(table.read(spark, *limit), tuple(limit)), DAY_KEY, "left_anti")
         table.append(LD.rows_of(pending, target))
+        if days is not None:
+            days.add(name, staged.withColumnRenamed("rows_added", "n").drop("rows").withColumnRenamed("n", "rows"))
         return staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
 
     if quarantine_location:
@@ -418,6 +432,9 @@ UNION ALL SELECT 'water', user_id, date FROM water
 UNION ALL SELECT 'basicactivity', user_id, date FROM basicactivity
 UNION ALL SELECT 'hrzones', user_id, date FROM hrzones"""
 
+STORED_DAY_COUNTS_SQL = f"""
+SELECT table_name, user_id, date, count(*) AS rows FROM ({_STORED_KEYS_SQL}) GROUP BY ALL"""
+
 MISSING_DAYS_SQL = f"""
 WITH users AS (SELECT DISTINCT user_id FROM payloads),
 t AS (SELECT unnest(['heartrate', 'sleep', 'water', 'basicactivity', 'hrzones']) AS table_name),

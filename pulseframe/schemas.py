@@ -115,6 +115,9 @@ LOAD_REPORT = _columns(
     "table_name string, user_id bigint, date date, payload_id bigint, rows_added bigint"
 )
 
+# List of the days that each daily table holds; ``payload_id`` is NULL for days stored before the first load.
+STORED_DAYS = _columns("table_name string, user_id bigint, date date, rows bigint, payload_id bigint")
+
 # Report of a correction: one row per stored day that was replaced.
 CORRECTIONS = _columns(
     "table_name string, user_id bigint, date date, payload_id bigint, old_rows bigint, new_rows bigint"

@@ -66,7 +66,7 @@ def committed(spark: SparkSession, location: str) -> bool:
     return not commits(spark, location).isEmpty()
 
 
-def write_once(df: DataFrame, location: str) -> None:
+def write_once(df: DataFrame, location: str, *partitions: str) -> None:
     """Write ``df`` as a new attempt under ``location``; nothing earlier is replaced.
 
     Files of an attempt that stops midway can be visible, so an attempt counts only
@@ -74,7 +74,7 @@ def write_once(df: DataFrame, location: str) -> None:
     as a whole or not at all.
     """
     root, attempt = location.rstrip("/"), uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{root}/attempt={attempt}")
+    df.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{root}/attempt={attempt}")
     record = df.sparkSession.createDataFrame([(attempt,)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}")
 
@@ -133,6 +133,11 @@ def month_of(date: Column) -> Column:
     return F.trunc(date, "month")
 
 
+def months_in(rows: DataFrame) -> list[dt.date]:
+    """The months that the ``date`` column of ``rows`` falls in: a short list, to prune partitions with."""
+    return [row[0] for row in rows.select(month_of(F.col("date"))).distinct().collect() if row[0]]
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """A stored daily table: rows keyed by (user_id, date), appended a user-day at a time.

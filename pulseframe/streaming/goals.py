@@ -1,9 +1,9 @@
 """The current-goals table, maintained by merging each batch of goal updates.
 
-Updates may arrive in any order and in batches of any size: a field's stored value
-is replaced only by a non-NULL value with a greater ``seq``, so the table after all
-batches equals the current goals over all updates.  A replayed batch finds its
-version committed and changes nothing.
+Updates may arrive in any order and in batches of any size.  A batch appends the newest
+value it holds of each field, and readers take each field's value with the greatest
+``seq``.  So the table after all batches equals the current goals over all updates, and
+rows that a replayed batch appends again change nothing.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pulseframe import schemas
-from pulseframe.operators.changes import distinct_updates, goal_field_changes, merge_latest
-from pulseframe.streaming.state import BucketedState
+from pulseframe.operators.changes import current_goals, latest_values
+from pulseframe.sources.tables import read_parquet
 
-CURRENT_GOALS = StructType(
+GOAL_VALUES = StructType(
     [
         StructField("user_id", LongType()),
         StructField("kind", StringType()),
@@ -27,20 +27,12 @@ CURRENT_GOALS = StructType(
 )
 
 
-GOAL_KEY = ["user_id", "kind", "field"]
+def merged_goals(spark: SparkSession, location: str) -> DataFrame:
+    """The current goals kept by :func:`merge_goals_stream`: the newest value of every field.
 
-
-def current_goals_table(table_root: str) -> BucketedState:
-    """The stored current-goals table kept by :func:`merge_goals_stream`."""
-    return BucketedState(table_root, CURRENT_GOALS, GOAL_KEY)
-
-
-def merge_batch(spark: SparkSession, updates: DataFrame, batch_id: int, table: BucketedState) -> None:
-    """Upsert one batch of updates into the current-goals table."""
-    if table.done(spark, batch_id):
-        return
-    changes = goal_field_changes(distinct_updates(updates))
-    table.update(spark, batch_id, changes, lambda current: merge_latest(current, changes))
+    To drop replaced values, write this to a new location and go on with the stream there.
+    """
+    return latest_values(read_parquet(spark, [location], GOAL_VALUES))
 
 
 def merge_goals_stream(
@@ -48,11 +40,10 @@ def merge_goals_stream(
     landing: str,
     *,
     checkpoint: str,
-    table_root: str,
+    location: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start merging goal-update files landed under ``landing``; stops when caught up."""
-    table = current_goals_table(table_root)
     source = (
         spark.readStream.schema(schemas.GOAL_UPDATES)
         .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
@@ -61,7 +52,7 @@ def merge_goals_stream(
     )
     return (
         source.writeStream.foreachBatch(
-            lambda batch, batch_id: merge_batch(batch.sparkSession, batch, batch_id, table)
+            lambda batch, _: current_goals(batch).write.mode("append").parquet(location)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -3,7 +3,8 @@
 Each micro-batch is one :func:`pulseframe.plans.loading.load_batch` run, staged
 under the batch id: a batch replayed after a stop reuses its staged winners, so a
 restart resumes without loss or repeats.  There is no watermark: a day is accepted
-however late it lands, exactly as a rerun of the batch loader would accept it.
+however late it lands, exactly as a rerun of the batch loader would accept it.  Which
+days are still to load is looked up in the list of stored days, not in the tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseframe import schemas
 from pulseframe.plans.loading import load_batch
+from pulseframe.sources.stored_days import StoredDays
 from pulseframe.sources.tables import DailyTable, read_once
 
 
@@ -23,14 +25,17 @@ def ingest_stream(
     *,
     checkpoint: str,
     work_folder: str,
+    days: StoredDays,
     quarantine_location: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start loading files landed under ``landing``; processes what is there, then stops.
 
     Files are taken in arrival order, at most ``files_per_batch`` at a time if it is set.  Run it again
-    with the same ``checkpoint`` to pick up files landed since.
+    with the same ``checkpoint`` to pick up files landed since.  ``days`` lists the days that the tables
+    hold; it is started from the tables if it is new.
     """
+    days.start(spark, tables)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
         .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
@@ -45,6 +50,7 @@ def ingest_stream(
             tables,
             f"{work_folder}/batch={batch_id}",
             quarantine_location=quarantine_location,
+            days=days,
         )
 
     return (

@@ -3,22 +3,23 @@
 A notice key is (subscriber_id, subscription_id, user_id, resource, date).  Each
 micro-batch matches its ok payloads to the subscriptions covering their resource,
 takes each key's earliest matching ``fetched_at`` in the batch, and announces the
-keys not announced within the last ``window`` of fetched_at.  The state of recent
-announcements keeps only keys announced within ``window`` of the newest fetch seen,
-so it stays bounded however long the stream runs.
+keys not announced within the last eight days of fetched_at.  The notices themselves,
+stored by day, are the record of what was announced: a batch reads only the days within
+its window, and one that is replayed finds its keys there and announces nothing again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from pulseframe import schemas
 from pulseframe.operators.labels import OK, label
-from pulseframe.sources.tables import committed, read_once, write_once
-from pulseframe.streaming.state import BucketedState
+from pulseframe.sources.tables import read_parquet
 
 # Subscription collection of each payload resource; a NULL collection covers all.
 COLLECTION_OF = {
@@ -36,6 +37,7 @@ NOTICES = StructType(
         StructField("subscription_id", StringType()),
         *[f for f in schemas.PAYLOADS.fields if f.name in ("user_id", "resource", "date")],
         StructField("notice_at", TimestampType()),
+        StructField("notice_day", DateType()),
     ]
 )
 
@@ -64,42 +66,23 @@ def matches(payloads: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return joined.select(*NOTICE_KEY, "fetched_at")
 
 
-def recent_notices(state_root: str) -> BucketedState:
-    """Keys announced within the window, kept by :func:`subscription_notices_stream`."""
-    return BucketedState(state_root, NOTICES, NOTICE_KEY)
-
-
-def announce(
-    spark: SparkSession, matched: DataFrame, batch_id: int, notices_root: str, recent: BucketedState
-) -> None:
+def announce(spark: SparkSession, payloads: DataFrame, subscriptions: DataFrame, location: str) -> None:
     """Announce one batch's keys that were not announced within the window."""
-    if recent.done(spark, batch_id):
+    earliest = payloads.agg(F.min("fetched_at")).first()[0]
+    if earliest is None:
         return
-    # The batch's matches feed several steps; compute (and parse) them once.
-    matched = matched.persist()
-    try:
-        first = matched.groupBy(*NOTICE_KEY).agg(F.min("fetched_at").alias("notice_at"))
-        keys = first.select(*NOTICE_KEY)
-        window = F.expr(f"INTERVAL {DEDUPE_DAYS} DAYS")
-        buckets = recent.buckets_of(keys)
-        previous = recent.current(spark, buckets)
-        fresh = first.join(previous.withColumnRenamed("notice_at", "_last"), NOTICE_KEY, "left").where(
-            F.col("_last").isNull() | (F.col("notice_at") - window > F.col("_last"))
-        ).select(*NOTICE_KEY, "notice_at")
-        notices_path = f"{notices_root.rstrip('/')}/batch={batch_id:012d}"
-        if not committed(spark, notices_path):
-            write_once(fresh, notices_path)
-        fresh = read_once(spark, notices_path, NOTICES)
-        horizon = matched.agg(F.max("fetched_at")).first()[0]
-
-        def rebuild(current: DataFrame) -> DataFrame:
-            state = current.join(fresh.select(*NOTICE_KEY), NOTICE_KEY, "left_anti").unionByName(fresh)
-            # Keys announced longer ago than the window are forgotten.
-            return state.where(F.col("notice_at") >= F.lit(horizon) - window) if horizon is not None else state
-
-        recent.update(spark, batch_id, keys, rebuild, buckets)
-    finally:
-        matched.unpersist()
+    window = F.expr(f"INTERVAL {DEDUPE_DAYS} DAYS")
+    first = matches(payloads, subscriptions).groupBy(*NOTICE_KEY).agg(F.min("fetched_at").alias("notice_at"))
+    recent = read_parquet(spark, [location], NOTICES).where(
+        F.col("notice_day") >= F.lit(earliest.date() - dt.timedelta(days=DEDUPE_DAYS + 1))
+    )
+    last = recent.groupBy(*NOTICE_KEY).agg(F.max("notice_at").alias("last_notice_at"))
+    fresh = first.join(last, NOTICE_KEY, "left").where(
+        F.col("last_notice_at").isNull() | (F.col("notice_at") - window > F.col("last_notice_at"))
+    )
+    fresh.select(*NOTICE_KEY, "notice_at", F.to_date("notice_at").alias("notice_day")).write.mode("append").partitionBy(
+        "notice_day"
+    ).parquet(location)
 
 
 def subscription_notices_stream(
@@ -108,12 +91,10 @@ def subscription_notices_stream(
     subscriptions: DataFrame,
     *,
     checkpoint: str,
-    notices_root: str,
-    state_root: str,
+    location: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start announcing notices for files landed under ``landing``; stops when caught up."""
-    recent = recent_notices(state_root)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
         .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
@@ -122,9 +103,7 @@ def subscription_notices_stream(
     )
     return (
         source.writeStream.foreachBatch(
-            lambda batch, batch_id: announce(
-                batch.sparkSession, matches(batch, subscriptions), batch_id, notices_root, recent
-            )
+            lambda batch, _: announce(batch.sparkSession, batch, subscriptions, location)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -132,7 +111,7 @@ def subscription_notices_stream(
     )
 
 
-def announced(spark: SparkSession, notices_root: str) -> DataFrame:
+def announced(spark: SparkSession, location: str) -> DataFrame:
     """Every key announced, once, with its first notice time."""
-    notices = read_once(spark, f"{notices_root.rstrip('/')}/batch=*", NOTICES)
+    notices = read_parquet(spark, [location], NOTICES)
     return notices.groupBy(*NOTICE_KEY).agg(F.min("notice_at").alias("first_notice_at"))

@@ -1,9 +1,9 @@
 """A live table of rate-limited request keys, kept up to date as payloads land.
 
-Each micro-batch appends its new attempts to an attempts log (payload ids already
-logged are skipped, so a replayed batch adds nothing), recomputes the worklist rows
-of the request keys it touched from their logged attempts, and commits the new
-worklist: untouched keys are carried over, touched keys are replaced or removed.
+Each micro-batch appends its attempts to a log by month, then appends the new state of
+every request key it touched, worked out from the key's logged attempts.  A state follows
+from a key's attempts, whose number only grows, so the state with the most attempts is the
+current one.  Attempts count by payload id: rows appended again by a replay change nothing.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from pulseframe import schemas
-from pulseframe.operators.labels import distinct_payloads, retry_worklist
-from pulseframe.sources.tables import month_of, read_parquet
-from pulseframe.streaming.state import BucketedState
+from pulseframe.operators.labels import request_states
+from pulseframe.sources.tables import month_of, months_in, read_parquet
 
 REQUEST_KEY = ["user_id", "resource", "date"]
 ATTEMPT_COLUMNS = ["payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after"]
@@ -33,33 +32,30 @@ WORKLIST = StructType(
         StructField("retry_at", schemas.PAYLOADS["fetched_at"].dataType),
     ]
 )
+STATES = StructType([*WORKLIST.fields, StructField("rate_limited", BooleanType())])
 
 
-def worklist_table(worklist_root: str) -> BucketedState:
-    """The stored worklist kept by :func:`retry_worklist_stream`."""
-    return BucketedState(worklist_root, WORKLIST, REQUEST_KEY)
+def live_worklist(spark: SparkSession, location: str) -> DataFrame:
+    """The worklist kept by :func:`retry_worklist_stream`: keys whose latest attempt was rate-limited.
 
+    To drop replaced states, write this, with ``rate_limited`` true, to a new location and go on
+    with the stream there.
+    """
+    fields = [name for name in STATES.fieldNames() if name not in REQUEST_KEY]
+    states = read_parquet(spark, [location], STATES)
+    newest = states.groupBy(*REQUEST_KEY).agg(F.max_by(F.struct(*fields), "attempts").alias("state"))
+    return newest.where("state.rate_limited").select(*REQUEST_KEY, "state.*").drop("rate_limited")
 
-def update_worklist(
-    spark: SparkSession, batch: DataFrame, batch_id: int, attempts_location: str, worklist: BucketedState
-) -> None:
+
+def update_worklist(spark: SparkSession, batch: DataFrame, attempts_location: str, location: str) -> None:
     """Apply one batch of landed payloads to the attempts log and the worklist."""
-    if worklist.done(spark, batch_id):
-        return
-    attempts = distinct_payloads(batch.select(*ATTEMPT_COLUMNS)).withColumn("month", month_of(F.col("date")))
-    logged = read_parquet(spark, [attempts_location], ATTEMPTS)
-    attempts.join(logged.select("payload_id"), "payload_id", "left_anti").write.mode("append").partitionBy(
-        "month"
-    ).parquet(attempts_location)
+    attempts = batch.select(*ATTEMPT_COLUMNS, month_of(F.col("date")).alias("month"))
+    attempts.repartition("month", "user_id").write.mode("append").partitionBy("month").parquet(attempts_location)
 
-    touched = attempts.select("month", *REQUEST_KEY).distinct()
-    # The join on the month partition column lets Spark prune the log to the months touched.
-    history = read_parquet(spark, [attempts_location], ATTEMPTS).join(touched, ["month", *REQUEST_KEY], "left_semi")
-    fresh = retry_worklist(history).select(*WORKLIST.fieldNames())
-    keys = touched.drop("month")
-    worklist.update(
-        spark, batch_id, keys, lambda current: current.join(keys, REQUEST_KEY, "left_anti").unionByName(fresh)
-    )
+    # Only the months that the batch touches are read back.
+    log = read_parquet(spark, [attempts_location], ATTEMPTS).where(F.col("month").isin(months_in(attempts)))
+    history = log.join(attempts.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "left_semi")
+    request_states(history).select(*STATES.fieldNames()).write.mode("append").parquet(location)
 
 
 def retry_worklist_stream(
@@ -68,11 +64,10 @@ def retry_worklist_stream(
     *,
     checkpoint: str,
     attempts_location: str,
-    worklist_root: str,
+    location: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start maintaining the worklist from files landed under ``landing``; stops when caught up."""
-    worklist = worklist_table(worklist_root)
     source = (
         spark.readStream.schema(schemas.PAYLOADS)
         .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
@@ -82,7 +77,7 @@ def retry_worklist_stream(
     )
     return (
         source.writeStream.foreachBatch(
-            lambda batch, batch_id: update_worklist(batch.sparkSession, batch, batch_id, attempts_location, worklist)
+            lambda batch, _: update_worklist(batch.sparkSession, batch, attempts_location, location)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -10,11 +10,13 @@ from pulseframe import schemas
 from pulseframe.operators import labels as L
 from pulseframe.operators import changes as M
 from pulseframe.plans.loading import backfill, load_batch
+from pulseframe.sources.stored_days import StoredDays
 from pulseframe.sources.tables import daily_tables
-from pulseframe.streaming.goals import current_goals_table, merge_goals_stream
+from pulseframe.streaming.dashboard import daily_dashboard, dashboard_stream, document_values, live_dashboard
+from pulseframe.streaming.goals import merge_goals_stream, merged_goals
 from pulseframe.streaming.ingest import ingest_report, ingest_stream
-from pulseframe.streaming.notices import announced, subscription_notices_stream
-from pulseframe.streaming.worklist import WORKLIST, retry_worklist_stream, worklist_table
+from pulseframe.streaming.notices import announce, announced, subscription_notices_stream
+from pulseframe.streaming.worklist import WORKLIST, live_worklist, retry_worklist_stream, update_worklist
 
 D = dt.date
 T = dt.datetime
@@ -63,7 +65,10 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     landing = str(tmp_path / "landing")
 
     def run():
-        q = ingest_stream(spark, landing, tables, checkpoint=str(tmp_path / "cp"), work_folder=str(tmp_path / "work"))
+        q = ingest_stream(
+            spark, landing, tables, checkpoint=str(tmp_path / "cp"), work_folder=str(tmp_path / "work"),
+            days=StoredDays(str(tmp_path / "days")),
+        )
         q.awaitTermination()
         return q
 
@@ -96,11 +101,13 @@ def test_worklist_stream_tracks_latest_attempt(spark, tmp_path):
         )
         q = retry_worklist_stream(
             spark, landing, checkpoint=str(tmp_path / "cp"), attempts_location=str(tmp_path / "att"),
-            worklist_root=str(tmp_path / "wl"),
+            location=str(tmp_path / "wl"),
         )
         q.awaitTermination()
         runs.append(q)
-    got = worklist_table(str(tmp_path / "wl")).current(spark)
+    # A replayed batch changes nothing.
+    update_worklist(spark, spark.createDataFrame(rows, schemas.PAYLOADS).where("payload_id < 4"), str(tmp_path / "att"), str(tmp_path / "wl"))
+    got = live_worklist(spark, str(tmp_path / "wl"))
     expected = L.retry_worklist(spark.createDataFrame(rows, schemas.PAYLOADS))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*WORKLIST.fieldNames()).collect()))
     # The key first rate-limited and then loaded is gone; two keys remain.
@@ -116,10 +123,16 @@ def test_notices_once_per_key_with_first_time(spark, tmp_path):
     landing = str(tmp_path / "landing")
     land_in_order(spark, rows, landing, [[1, 2, 3], [4, 5, 6, 7]])
     q = subscription_notices_stream(
-        spark, landing, subs, checkpoint=str(tmp_path / "cp"), notices_root=str(tmp_path / "n"),
-        state_root=str(tmp_path / "st"),
+        spark, landing, subs, checkpoint=str(tmp_path / "cp"), location=str(tmp_path / "n"),
     )
     q.awaitTermination()
+    sent = spark.read.parquet(str(tmp_path / "n")).count()
+    # A replayed batch announces nothing again; a key seen after more than eight days is announced again.
+    batch = spark.createDataFrame(rows, schemas.PAYLOADS)
+    announce(spark, batch.where("payload_id <= 4"), subs, str(tmp_path / "n"))
+    assert spark.read.parquet(str(tmp_path / "n")).count() == sent
+    announce(spark, batch.where("payload_id = 5"), subs, str(tmp_path / "n"))
+    assert spark.read.parquet(str(tmp_path / "n")).count() == 3
     got = {(r.subscription_id, r.user_id, r.date): r.first_notice_at for r in announced(spark, str(tmp_path / "n")).collect()}
     assert got == {
         ("s1", 7, D(2025, 1, 1)): T(2025, 1, 2, 2),
@@ -140,10 +153,10 @@ def test_goal_merge_in_any_order(spark, tmp_path):
     runs = []
     for i, seqs in enumerate([[3, 5], [1, 6], [4]]):
         df.where(F.col("seq").isin(seqs)).coalesce(1).write.parquet(f"{landing}/chunk={i:04d}")
-        q = merge_goals_stream(spark, landing, checkpoint=str(tmp_path / "cp"), table_root=str(tmp_path / "g"))
+        q = merge_goals_stream(spark, landing, checkpoint=str(tmp_path / "cp"), location=str(tmp_path / "g"))
         q.awaitTermination()
         runs.append(q)
-    got = current_goals_table(str(tmp_path / "g")).current(spark)
+    got = merged_goals(spark, str(tmp_path / "g"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, M.current_goals(df).collect()))
 
 
@@ -155,7 +168,7 @@ def test_relanded_files_add_nothing(spark, tmp_path):
     def run():
         ingest_stream(
             spark, landing, tables, checkpoint=str(tmp_path / "cp"), work_folder=str(tmp_path / "work"),
-            quarantine_location=str(tmp_path / "q"),
+            days=StoredDays(str(tmp_path / "days")), quarantine_location=str(tmp_path / "q"),
         ).awaitTermination()
 
     land_in_order(spark, rows, landing, [[1, 2, 3, 4, 5, 6, 7]])
@@ -168,3 +181,73 @@ def test_relanded_files_add_nothing(spark, tmp_path):
     assert report_rows(ingest_report(spark, str(tmp_path / "work"))) == before
     assert tables["water"].read(spark).count() == 2
     assert spark.read.parquet(str(tmp_path / "q")).count() == quarantined
+
+
+def test_loads_look_up_stored_days_in_the_list(spark, tmp_path):
+    payloads = spark.createDataFrame(payload_rows(), schemas.PAYLOADS)
+    tables = {"water": daily_tables(str(tmp_path / "t"))["water"]}
+    stored = [(7, D(2025, 1, 1), 1.0), (7, D(2025, 1, 1), 2.0), (9, D(2024, 12, 31), 3.0)]
+    tables["water"].append(spark.createDataFrame(stored, schemas.DAILY_TABLES["water"]))
+    days = StoredDays(str(tmp_path / "days"))
+    days.start(spark, tables)
+    for _ in range(2):  # the second run is a replay
+        load_batch(spark, payloads, tables, str(tmp_path / "batch=0"), days=days)
+        days.start(spark, tables)
+        assert sorted(map(tuple, days.read(spark).collect())) == [
+            ("water", 7, D(2025, 1, 1), 2, None),
+            ("water", 8, D(2025, 1, 1), 1, 4),
+            ("water", 9, D(2024, 12, 31), 1, None),
+        ]
+        assert tables["water"].read(spark).count() == 4
+
+
+def test_load_completes_a_list_that_a_stop_left_behind(spark, tmp_path):
+    payloads = spark.createDataFrame(payload_rows(), schemas.PAYLOADS)
+    tables = {"water": daily_tables(str(tmp_path / "t"))["water"]}
+    days = StoredDays(str(tmp_path / "days"))
+    days.start(spark, tables)
+    # The rows were written, but the job stopped before their days were listed.
+    load_batch(spark, payloads, tables, str(tmp_path / "batch=0"))
+    assert days.read(spark).count() == 0
+    load_batch(spark, payloads, tables, str(tmp_path / "batch=0"), days=days)
+    assert days.read(spark).count() == tables["water"].read(spark).count() == 2
+
+
+def test_list_of_stored_days_reads_only_the_months_asked_for(spark, tmp_path):
+    days = StoredDays(str(tmp_path / "days"))
+    days.start(spark, {})
+    added = [(1, D(2025, 1, 5), 1, 10), (1, D(2025, 2, 5), 1, 11), (1, D(2025, 3, 5), 1, 12)]
+    days.add("water", spark.createDataFrame(added, "user_id bigint, date date, rows bigint, payload_id bigint"))
+    for path in (tmp_path / "days" / "added").glob("month=2025-01-01/*.parquet"):
+        path.write_bytes(b"unreadable")  # reading the month would fail
+    assert [row.payload_id for row in days.read(spark, [D(2025, 2, 1)]).collect()] == [11]
+
+
+def test_dashboard_shows_the_newest_documents_in_any_order(spark, tmp_path):
+    # Invented responses, made up for this test.
+    steps = '{"summary": {"steps": %s}}'
+    naps = '{"sleep": [%s]}' % ", ".join(
+        '{"dateOfSleep": "2025-01-01", "isMainSleep": false, "startTime": "2025-01-01T13:00:00", "endTime": "2025-01-01T14:00:00",'
+        ' "minutesAsleep": %s, "minutesAwake": 1, "awakeCount": 1, "restlessCount": 1, "restlessDuration": 1, "timeInBed": 60,'
+        ' "efficiency": 90}' % minutes for minutes in (50, "null", 30)
+    )
+    rows = [
+        *payload_rows(),
+        (20, 7, "activities", D(2025, 1, 1), T(2025, 1, 2, 1), 200, None, steps % 4000),
+        (21, 7, "activities", D(2025, 1, 1), T(2025, 1, 3, 1), 200, None, steps % "null"),
+        (22, 7, "sleep", D(2025, 1, 1), T(2025, 1, 2, 1), 200, None, naps),
+        (23, 7, "activities", D(2025, 1, 1), T(2025, 2, 3, 1), 500, None, "down"),
+    ]
+    landing = str(tmp_path / "landing")
+    land_in_order(spark, rows, landing, [[21, 22, 5], [1, 2, 3, 4], [20, 23, 6, 7]])
+    dashboard_stream(
+        spark, landing, checkpoint=str(tmp_path / "cp"), location=str(tmp_path / "d"), files_per_batch=1
+    ).awaitTermination()
+    got = sorted(map(tuple, live_dashboard(spark, str(tmp_path / "d")).collect()))
+    # The newest activity document holds no steps, and an older one does not fill in.
+    assert got == [
+        (7, D(2025, 1, 1), None, None, 999.0, 80, None, T(2025, 1, 20, 1)),
+        (8, D(2025, 1, 1), None, None, 250.0, None, None, T(2025, 1, 4, 1)),
+    ]
+    whole = daily_dashboard(document_values(spark.createDataFrame(rows, schemas.PAYLOADS)))
+    assert sorted(map(tuple, whole.collect())) == got
