@@ -53,6 +53,23 @@ def minute_of_day(time_text: Column) -> Column:
     return F.when(F.instr(time_text, ":") > 0, hour * 60 + minute)
 
 
+def is_clock_time(time_text: Column) -> Column:
+    """Whether text is a time of day written as ``HH:mm:ss``."""
+    return time_text.rlike(_CLOCK_TEXT) & (F.length(time_text) == 8)
+
+
+def hours_after(ts: Column, date: Column) -> Column:
+    """Hours from midnight at the start of ``date`` to a wall-clock timestamp; negative before it."""
+    whole = F.datediff(F.to_date(ts), date) * 24 + F.hour(ts)
+    return whole + F.minute(ts) / F.lit(60.0) + F.extract(F.lit("SECOND"), ts).cast("double") / 3600
+
+
+def start_of_day(date: Column, zone: Column) -> Column:
+    """The first instant of a date in a named time zone; NULL for a zone that is not known."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ltz(F.year(date), F.month(date), F.day(date), zero, zero, zero, zone)
+
+
 def moment(date: Column, time_text: Column) -> Column:
     """Wall-clock moment of a date at its ``HH:mm:ss`` text; text that is no such clock time gives NULL."""
     seconds = (
@@ -61,8 +78,7 @@ def moment(date: Column, time_text: Column) -> Column:
         + F.substring(time_text, 7, 2).cast("int")
     )
     start = date.cast("timestamp_ntz")
-    is_clock = time_text.rlike(_CLOCK_TEXT) & (F.length(time_text) == 8)
-    return F.when(is_clock, F.timestamp_add("SECOND", seconds, start))
+    return F.when(is_clock_time(time_text), F.timestamp_add("SECOND", seconds, start))
 
 
 def format_minute_of_day(minutes: Column) -> Column:

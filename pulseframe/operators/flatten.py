@@ -58,17 +58,13 @@ def as_bigint(text: Column) -> Column:
     return text.try_cast("decimal(38,6)").try_cast("bigint")
 
 
-def _bigint(name: str) -> Column:
-    return as_bigint(F.col(name))
-
-
 @dataclass(frozen=True)
 class Target:
     """How one daily table is filled from one resource's responses.
 
     ``schema`` reads the body with text leaves; ``rows`` picks the array of raw row
-    structs out of the parsed body; ``columns`` types the raw fields after
-    ``inline``.  ``dated_rows`` is true when each row carries its own date (sleep),
+    structs out of the parsed body; ``columns`` types the raw fields of a row, given
+    how to reach them.  ``dated_rows`` is true when each row carries its own date (sleep),
     else rows take the requested date.
     """
 
@@ -76,7 +72,7 @@ class Target:
     resource: str
     schema: StructType
     rows: Callable[[Column], Column]
-    columns: Callable[[], list[Column]]
+    columns: Callable[[Callable[[str], Column]], list[Column]]
     dated_rows: bool = False
 
 
@@ -91,19 +87,19 @@ TARGETS: dict[str, Target] = {
             )
         ]),
         lambda body: body["activities-heart-intraday"]["dataset"],
-        lambda: [F.col("time"), _bigint("value").alias("hr")],
+        lambda field: [field("time"), as_bigint(field("value")).alias("hr")],
     ),
     "sleep": Target(
         "sleep",
         "sleep",
         StructType([StructField("sleep", ArrayType(_text_struct(SLEEP_KEYS)))]),
         lambda body: body["sleep"],
-        lambda: [
-            parse_date_text(F.col("dateOfSleep")).alias("date"),
-            F.col("isMainSleep").try_cast("boolean").alias("mainSleep"),
-            parse_wall_clock(F.col("startTime")).alias("startTime"),
-            parse_wall_clock(F.col("endTime")).alias("endTime"),
-            *[_bigint(key).alias(col) for col, key in SLEEP_COUNTS],
+        lambda field: [
+            parse_date_text(field("dateOfSleep")).alias("date"),
+            field("isMainSleep").try_cast("boolean").alias("mainSleep"),
+            parse_wall_clock(field("startTime")).alias("startTime"),
+            parse_wall_clock(field("endTime")).alias("endTime"),
+            *[as_bigint(field(key)).alias(col) for col, key in SLEEP_COUNTS],
         ],
         dated_rows=True,
     ),
@@ -112,14 +108,14 @@ TARGETS: dict[str, Target] = {
         "foods_log_water",
         StructType([StructField("summary", _text_struct(["water"]))]),
         lambda body: F.array(F.struct(body["summary"]["water"].alias("water"))),
-        lambda: [F.col("water").try_cast("double").alias("water")],
+        lambda field: [field("water").try_cast("double").alias("water")],
     ),
     "basicactivity": Target(
         "basicactivity",
         "activities",
         StructType([StructField("summary", _text_struct(ACTIVITY_MEASURES))]),
         lambda body: F.array(F.struct(*[body["summary"][m].alias(m) for m in ACTIVITY_MEASURES])),
-        lambda: [_bigint(m).alias(m) for m in ACTIVITY_MEASURES],
+        lambda field: [as_bigint(field(m)).alias(m) for m in ACTIVITY_MEASURES],
     ),
     "hrzones": Target(
         "hrzones",
@@ -128,12 +124,12 @@ TARGETS: dict[str, Target] = {
             StructField("summary", StructType([StructField("heartRateZones", ArrayType(_text_struct(ZONE_KEYS)))]))
         ]),
         lambda body: body["summary"]["heartRateZones"],
-        lambda: [
-            F.col("name"),
-            _bigint("min").alias("min"),
-            _bigint("max").alias("max"),
-            _bigint("minutes").alias("minutes"),
-            F.col("caloriesOut").try_cast("double").alias("caloriesOut"),
+        lambda field: [
+            field("name"),
+            as_bigint(field("min")).alias("min"),
+            as_bigint(field("max")).alias("max"),
+            as_bigint(field("minutes")).alias("minutes"),
+            field("caloriesOut").try_cast("double").alias("caloriesOut"),
         ],
     ),
 }
@@ -203,7 +199,7 @@ def payload_rows(payloads: DataFrame, target: Target) -> DataFrame:
 
 def typed_rows(rows: DataFrame, target: Target, keys: list[str]) -> DataFrame:
     """``inline`` the raw rows and type their fields, keeping ``keys``."""
-    return rows.select(*keys, F.inline("rows")).select(*keys, *target.columns())
+    return rows.select(*keys, F.inline("rows")).select(*keys, *target.columns(F.col))
 
 
 def flatten_heartrate(payloads: DataFrame) -> DataFrame:

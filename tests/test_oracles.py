@@ -8,9 +8,9 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from pulseframe.plans import corrections, goals, intraday, loading, logbook, refresh, reports, series
+from pulseframe.plans import corrections, downloads, goals, habits, intraday, loading, logbook, refresh, reports, series
 
-MODULES = [loading, reports, series, intraday, logbook, goals, refresh, corrections]
+MODULES = [loading, reports, series, intraday, logbook, goals, refresh, corrections, downloads, habits]
 
 
 def _pairs():
