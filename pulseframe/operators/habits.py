@@ -101,7 +101,9 @@ def measure_correlations(tables: dict[tuple[str, ...], DataFrame]) -> DataFrame:
     pairs = first.select("user_id", "a", F.explode(F.expr("slice(present, place + 2, size(present))")).alias("b"))
     a, b = F.col("a.value"), F.col("b.value")
     vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(a, b)))
+    # Not corr, which fails on values that don't vary.
+    r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return pairs.groupBy("user_id", F.col("a.measure").alias("measure_a"), F.col("b.measure").alias("measure_b")).agg(
-        F.count("*").alias("days"), F.when(vary, r).alias("r")
+        F.count("*").alias("days"), F.when(vary, bounded).alias("r")
     )

@@ -101,8 +101,7 @@ def load_batch(
         if days is None:
             stored_keys = LD.stored_days(table.read(spark, *limit), limit)
         else:
-            listed = days.read(spark, months_in(offered))
-            stored_keys = listed.where(F.col("table_name") == name).select(*DAY_KEY)
+            stored_keys = days.keys(spark, name, months_in(offered))
         added = LD.winners(offered, stored_keys)
         stage = f"{stage_folder}/{name}"
         rerun = committed(spark, stage)

@@ -32,9 +32,9 @@ class StoredDays:
     def _given(self) -> str:
         return f"{self.location.rstrip('/')}/given"
 
-    @property
-    def _added(self) -> str:
-        return f"{self.location.rstrip('/')}/added"
+    def _added(self, name: str) -> str:
+        # Tables are loaded side by side, so each has a folder that no other load writes to.
+        return f"{self.location.rstrip('/')}/added/{name}"
 
     def start(self, spark: SparkSession, tables: dict[str, DailyTable]) -> None:
         """List the days that ``tables`` hold now, unless the list has been started before."""
@@ -44,18 +44,25 @@ class StoredDays:
         for name, table in tables.items():
             days = table.read(spark).groupBy(*DAY_KEY).agg(F.count("*").alias("rows"))
             listed = listed.unionByName(_entries(days.withColumn("payload_id", F.lit(None).cast("bigint")), name))
-        write_once(listed.repartition(PARTITION, "user_id"), self._given, PARTITION)
+        # Files hold a range of months each, so readers skip the others by their statistics.
+        write_once(listed.repartitionByRange(PARTITION, "user_id"), self._given)
 
     def add(self, name: str, days: DataFrame) -> None:
         """List days just added to table ``name``: (user_id, date, rows, payload_id)."""
-        _entries(days, name).repartition(PARTITION).write.mode("append").partitionBy(PARTITION).parquet(self._added)
-
-    def read(self, spark: SparkSession, months: list[dt.date] | None = None) -> DataFrame:
-        """The listed days, optionally only those of some months (first days of months)."""
-        given, added = read_once(spark, self._given, _STORED), read_parquet(spark, [self._added], _STORED)
-        if months is not None:
-            given, added = (part.where(F.col(PARTITION).isin(months)) for part in (given, added))
-        return given.unionByName(added.distinct()).drop(PARTITION)
+        _entries(days, name).repartition(PARTITION).write.mode("append").partitionBy(PARTITION).parquet(self._added(name))
+
+    def keys(self, spark: SparkSession, name: str, months: list[dt.date]) -> DataFrame:
+        """(user_id, date) of the days listed for table ``name`` in some months (first days of months)."""
+        given = read_once(spark, self._given, _STORED).where(F.col("table_name") == name)
+        added = read_parquet(spark, [self._added(name)], _STORED)
+        return given.unionByName(added).where(F.col(PARTITION).isin(months)).select(*DAY_KEY).distinct()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All listed days."""
+        listed = read_once(spark, self._given, _STORED)
+        for name in schemas.DAILY_TABLES:
+            listed = listed.unionByName(read_parquet(spark, [self._added(name)], _STORED).distinct())
+        return listed.drop(PARTITION)
 
 
 def _entries(days: DataFrame, name: str) -> DataFrame:

@@ -218,9 +218,9 @@ def test_list_of_stored_days_reads_only_the_months_asked_for(spark, tmp_path):
     days.start(spark, {})
     added = [(1, D(2025, 1, 5), 1, 10), (1, D(2025, 2, 5), 1, 11), (1, D(2025, 3, 5), 1, 12)]
     days.add("water", spark.createDataFrame(added, "user_id bigint, date date, rows bigint, payload_id bigint"))
-    for path in (tmp_path / "days" / "added").glob("month=2025-01-01/*.parquet"):
+    for path in (tmp_path / "days" / "added" / "water").glob("month=2025-01-01/*.parquet"):
         path.write_bytes(b"unreadable")  # reading the month would fail
-    assert [row.payload_id for row in days.read(spark, [D(2025, 2, 1)]).collect()] == [11]
+    assert list(map(tuple, days.keys(spark, "water", [D(2025, 2, 1)]).collect())) == [(1, D(2025, 2, 5))]
 
 
 def test_dashboard_shows_the_newest_documents_in_any_order(spark, tmp_path):
