@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 # JSON kinds of scalar values, as named by schema_of_variant.
 _NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
+# Path of a text's value in what parse_strict returns.
+ROOT = "$[0]"
+
 
 def parse_strict(body: Column) -> Column:
     """Parse text as strict JSON; NULL for empty, truncated or single-quoted text.
 
     The parser stops at the end of a value and does not look at what follows.  So the
     text is read as the first of two array elements, the second being its own hash:
-    with anything behind the value, there are more elements or no array at all.
+    with anything behind the value, there are more elements or no array at all.  The
+    pair is returned as it is, as taking the value out would copy it: paths into the
+    text's value start with :data:`ROOT`.
     """
     mark = F.xxhash64(body)
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
 
     def value(pair: Column) -> Column:
         whole = (get_as(pair, "$[1]", "bigint") == mark) & get(pair, "$[2]").isNull()
-        return F.when(whole, get(pair, "$[0]"))
+        return F.when(whole, pair)
 
     return F.element_at(F.transform(F.array(pair), value), 1)
 
@@ -61,6 +66,14 @@ def is_array(v: Column) -> Column:
     return F.variant_get(v, "$[0]", "variant").isNotNull() | elements(v).isNotNull()
 
 
+def holds_array(v: Column, path: str) -> Column:
+    """True when an array or an explicit null is at ``path``.
+
+    Looking a value up copies it, so a long array is recognised by its first element alone.
+    """
+    return get(v, f"{path}[0]").isNotNull() | present_as(get(v, path), "array")
+
+
 def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 

@@ -43,7 +43,7 @@ HTTP_ERROR_LABELS = [
 ]
 
 # JSON path of the intraday heart-rate sample array.
-HEART_DATASET = '$["activities-heart-intraday"].dataset'
+HEART_DATASET = J.ROOT + '["activities-heart-intraday"].dataset'
 
 # Keys every sleep episode must carry, with their JSON kinds.
 SLEEP_REQUIRED = {
@@ -60,6 +60,9 @@ SLEEP_REQUIRED = {
     "efficiency": "number",
 }
 
+# Slots that payload ids are dealt to when looking for repeated ones.
+ID_SLOTS = 1 << 20
+
 # Retry delay used when a rate-limited response names none, in seconds.
 DEFAULT_RETRY_SECONDS = 60
 
@@ -85,7 +88,7 @@ def _all(checks: list[Column]) -> Column:
 
 
 def _sleep_ok(doc: Column) -> Column:
-    sleep = J.get(doc, "$.sleep")
+    sleep = J.get(doc, f"{J.ROOT}.sleep")
 
     def episode_ok(e: Column) -> Column:
         return _all([J.present_as(J.get(e, f"$.{key}"), k) for key, k in SLEEP_REQUIRED.items()])
@@ -99,10 +102,10 @@ def schema_ok(resource: Column, doc: Column) -> Column:
 
     Resources that no table is loaded from have none."""
     return (
-        F.when(resource == "heart_intraday", J.present_as(J.get(doc, HEART_DATASET), "array"))
+        F.when(resource == "heart_intraday", J.holds_array(doc, HEART_DATASET))
         .when(resource == "sleep", _sleep_ok(doc))
-        .when(resource == "foods_log_water", J.present_as(J.get(doc, "$.summary.water"), "number"))
-        .when(resource == "activities", J.present_as(J.get(doc, "$.summary"), "object"))
+        .when(resource == "foods_log_water", J.present_as(J.get(doc, f"{J.ROOT}.summary.water"), "number"))
+        .when(resource == "activities", J.present_as(J.get(doc, f"{J.ROOT}.summary"), "object"))
         .otherwise(F.lit(True))
     )
 
@@ -130,8 +133,9 @@ def parse_payloads(payloads: DataFrame, extracts: dict[str, tuple[str, Callable[
 
     ``extracts`` maps an output column to (resource, extraction); an extraction runs
     only for ok responses of its resource.  The strict parse that decides the label is
-    evaluated once per row, everything is computed before the shuffle that drops
-    repeated copies, and only failed bodies and extracted arrays are carried into it.
+    evaluated once per row: each row's results are generated, and no later filter can
+    copy the parse below a generator.  Only payloads that may have landed twice are
+    shuffled, with their failed bodies and extracted arrays, to drop repeated copies.
     """
     extracts = extracts or {}
     status, resource, body = F.col("status"), F.col("resource"), F.col("body")
@@ -151,17 +155,32 @@ def parse_payloads(payloads: DataFrame, extracts: dict[str, tuple[str, Callable[
 
         return F.element_at(F.transform(F.array(body_label(resource, body, doc)), fields), 1)
 
+    def parsed(rows: DataFrame) -> DataFrame:
+        doc = J.parse_strict(F.when(by_status.isNull(), body))
+        return rows.select(*keys, F.inline(F.transform(F.array(doc), from_doc)))
+
     keys = ["payload_id", "user_id", "resource", "date", "fetched_at", "status", "retry_after"]
-    parsed = payloads.select(*keys, parsed_body(F.when(by_status.isNull(), body), from_doc).alias("_p"))
-    distinct = distinct_payloads(parsed)
+    single, others = split_by_copies(payloads)
+    distinct = parsed(single).unionByName(distinct_payloads(parsed(others)))
     return distinct.select(
-        *keys,
-        F.coalesce(status_label(status), F.col("_p.body_label")).alias("label"),
-        F.col("_p.failed_body").alias("failed_body"),
-        *[F.col(f"_p.{name}").alias(name) for name in extracts],
+        *keys, F.coalesce(status_label(status), F.col("body_label")).alias("label"), "failed_body", *extracts
     )
 
 
+def split_by_copies(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payloads that surely landed once, and all others, every copy of an id among them.
+
+    Ids are counted without their bodies.  Those found twice mark one of ``ID_SLOTS`` slots each,
+    so that what every task has to know stays small however many there are; an id that shares
+    its slot with a repeated one is merely compared as well.
+    """
+    slot = F.pmod(F.xxhash64("payload_id"), F.lit(ID_SLOTS)).cast("int")
+    repeated = payloads.groupBy("payload_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    marked = F.broadcast(repeated.select(slot.alias("slot")).distinct())
+    slotted = payloads.withColumn("slot", slot)
+    return tuple(slotted.join(marked, "slot", how).drop("slot") for how in ("left_anti", "left_semi"))
+
+
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload_id; files that landed twice hold identical copies."""
     return payloads.dropDuplicates(["payload_id"])
@@ -205,7 +224,7 @@ def error_messages(payloads: DataFrame) -> DataFrame:
     failing = payloads.where((F.col("status") >= 400) & status_label(F.col("status")).isin(HTTP_ERROR_LABELS))
 
     def details(doc: Column) -> Column:
-        errors = J.elements(J.get(doc, "$.errors"))
+        errors = J.elements(J.get(doc, f"{J.ROOT}.errors"))
         messages = F.transform(errors, lambda e: J.get_as(e, "$.message", "string"))
         all_strings = F.forall(
             errors, lambda e: F.coalesce(J.kind(J.get(e, "$.message")) == "STRING", F.lit(False))

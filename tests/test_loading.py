@@ -81,3 +81,13 @@ def test_error_filter_reaches_the_scan(spark, sf_small, capsys):
 
     error_messages(spark, sf_small).explain()
     assert "GreaterThanOrEqual(status,400)" in capsys.readouterr().out
+
+
+def test_only_payloads_that_may_have_landed_twice_are_compared(spark):
+    body = heart('{"time": "08:00:00", "value": 61}')
+    landed = payloads(spark, *[(i, "heart_intraday", body) for i in (1, 2, 2, 3, None, None)])
+    single, others = labels.split_by_copies(landed)
+    assert sorted(row.payload_id for row in single.collect()) == [1, 3]
+    assert sorted((row.payload_id for row in others.collect()), key=str) == [2, 2, None, None]
+    got = [row.payload_id for row in flatten.flatten_heartrate(landed).collect()]
+    assert sorted(got, key=str) == [1, 2, 3, None]
