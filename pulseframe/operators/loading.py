@@ -3,9 +3,8 @@
 A load never tops up a stored day.  For every target table and (user_id, date)
 with no stored row, the winning payload is the offering one with the earliest
 ``fetched_at`` (then the smallest ``payload_id``), and all its rows for that key
-are added.  Winners are found with ``min_by`` aggregations, whose partial
-aggregation reduces a day fetched again and again to one candidate per task
-before anything is shuffled.
+are added.  Winners are found from the payloads' keys alone, with ``min_by``
+aggregations; rows are moved only once it is known whose are needed.
 """
 
 from __future__ import annotations
@@ -62,20 +61,28 @@ def stored_days(stored: DataFrame, dates: tuple[dt.date | None, dt.date | None]
 
 
 def winners(offered: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Per (user_id, date) not yet stored: the winning payload, its rows and their count."""
-    best = offered.groupBy(*DAY_KEY).agg(
-        F.min_by(F.struct("payload_id", "rows"), F.struct("fetched_at", "payload_id")).alias("w")
+    """Per (user_id, date) not yet stored: the winning payload and the number of its rows."""
+    counted = offered.select(*DAY_KEY, "payload_id", "fetched_at", F.size("rows").cast("bigint").alias("n"))
+    best = counted.groupBy(*DAY_KEY).agg(
+        F.min_by(F.struct("payload_id", "n"), F.struct("fetched_at", "payload_id")).alias("w")
     )
     return best.join(stored_keys, DAY_KEY, "left_anti").select(
-        *DAY_KEY,
-        F.col("w.payload_id").alias("payload_id"),
-        F.size("w.rows").cast("bigint").alias("rows_added"),
-        F.col("w.rows").alias("rows"),
+        *DAY_KEY, F.col("w.payload_id").alias("payload_id"), F.col("w.n").alias("rows_added")
     )
 
 
+def offers_of(offered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The offers, with their rows, of chosen (user_id, date, payload_id).
+
+    The chosen keys are hashed, so the much larger offers are never sorted.
+    """
+    keys = [*DAY_KEY, "payload_id"]
+    wanted = chosen.select(*[F.col(key).alias(f"chosen_{key}") for key in keys]).hint("shuffle_hash")
+    return offered.join(wanted, [F.col(key).eqNullSafe(F.col(f"chosen_{key}")) for key in keys], "left_semi")
+
+
 def rows_of(added: DataFrame, target: Target) -> DataFrame:
-    """The typed table rows of chosen winners (``added`` as returned by :func:`winners`)."""
+    """The typed table rows of chosen offers (as returned by :func:`offers_of`)."""
     if target.dated_rows:
         # Sleep rows are typed already and carry their own date, equal to their key's.
         return added.select("user_id", F.inline("rows"))
@@ -153,6 +160,7 @@ __all__ = [
     "loaded_days",
     "missing_days",
     "offers",
+    "offers_of",
     "repeated_days",
     "rows_of",
     "stored_days",

@@ -79,7 +79,8 @@ def load_batch(
 
     Per table: offers of ok payloads, minus days already stored, give one winner per
     user-day.  The winners are staged under ``stage_folder`` (cutting the lineage, and
-    giving the report), then their rows are appended a user-day at a time.  A batch
+    giving the report), then their rows are taken from the parsed batch, which is staged
+    too, and appended a user-day at a time.  A batch
     run again after a failure reuses its staged winners and appends only the days
     still missing, so every added day is reported and written exactly once.
     With ``days``, the list of stored days decides what is still to load, so that the
@@ -113,9 +114,9 @@ def load_batch(
             if days is not None:
                 limit = staged.agg(F.min("date"), F.max("date")).first()
             pending = staged.join(LD.stored_days(table.read(spark, *limit), tuple(limit)), DAY_KEY, "left_anti")
-        table.append(LD.rows_of(pending, target))
+        table.append(LD.offers_of(offered, pending), lambda days: LD.rows_of(days, target))
         if days is not None:
-            days.add(name, staged.withColumnRenamed("rows_added", "n").drop("rows").withColumnRenamed("n", "rows"))
+            days.add(name, staged.withColumnRenamed("rows_added", "rows"))
         return staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")
 
     if quarantine_location:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -168,17 +168,19 @@ class DailyTable:
             out = read_parquet(spark, [path], self.schema).unionByName(out)
         return out
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Append rows so that every user-day lands in one file written by one task.
 
         Range partitioning on (date, user_id) never splits a key across tasks, keeps
         each task's files to a month or two, and spreads a heavy user over many tasks.
+        ``rows`` can hold a day's many rows packed in one: ``unpack`` then makes the table's
+        rows of them, once they are where they are written.
         """
         cols = [f.name for f in self.schema.fields]
         (
-            rows.select(*cols)
+            unpack(rows.repartitionByRange("date", "user_id"))
+            .select(*cols)
             .withColumn(PARTITION, month_of(F.col("date")))
-            .repartitionByRange("date", "user_id")
             .write.mode("append")
             .partitionBy(PARTITION)
             .parquet(self.location)

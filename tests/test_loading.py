@@ -91,3 +91,12 @@ def test_only_payloads_that_may_have_landed_twice_are_compared(spark):
     assert sorted((row.payload_id for row in others.collect()), key=str) == [2, 2, None, None]
     got = [row.payload_id for row in flatten.flatten_heartrate(landed).collect()]
     assert sorted(got, key=str) == [1, 2, 3, None]
+
+
+def test_winners_are_chosen_without_their_rows(spark, tmp_path):
+    body = heart('{"time": "08:00:00", "value": 61}, {"time": "08:01:00", "value": 62}')
+    batch = payloads(spark, (2, "heart_intraday", body), (1, "heart_intraday", heart('{"time": "09:00:00", "value": 70}')))
+    tables = {"heartrate": daily_tables(str(tmp_path / "tables"))["heartrate"]}
+    assert [row.payload_id for row in load_batch(spark, batch, tables, str(tmp_path / "stage")).collect()] == [1]
+    assert spark.read.parquet(str(tmp_path / "stage/heartrate/attempt=*")).columns == ["user_id", "date", "payload_id", "rows_added"]
+    assert [tuple(row) for row in tables["heartrate"].read(spark).collect()] == [(1, DAY, "09:00:00", 70)]
