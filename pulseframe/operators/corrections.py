@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.operators.flatten import Target, typed_rows
+from pulseframe.operators.loading import offers_of
 from pulseframe.schemas import DAY_KEY
 
 
@@ -27,8 +28,8 @@ def newest_documents(candidates: DataFrame, target: Target) -> DataFrame:
         own = typed.where("date = requested").drop("requested")
         fields = [name for name in own.columns if name not in keys]
         offering = own.groupBy(*keys, "date").agg(F.collect_list(F.struct(*fields)).alias("rows"))
-    newest = offering.groupBy(*DAY_KEY).agg(F.max_by(F.struct("payload_id", "rows"), F.struct("fetched_at", "payload_id")).alias("newest"))
-    return newest.select(*DAY_KEY, "newest.payload_id", "newest.rows")
+    newest = offering.groupBy(*DAY_KEY).agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+    return offers_of(offering, newest).select(*DAY_KEY, "payload_id", "rows")
 
 
 def _day_bags(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pulseframe import schemas
-from pulseframe.operators import flatten, labels
+from pulseframe.operators import corrections, flatten, labels
 from pulseframe.plans import reports
 from pulseframe.plans.loading import load_batch
 from pulseframe.sources.tables import committed, daily_tables, read_once, write_once
@@ -100,3 +100,16 @@ def test_winners_are_chosen_without_their_rows(spark, tmp_path):
     assert [row.payload_id for row in load_batch(spark, batch, tables, str(tmp_path / "stage")).collect()] == [1]
     assert spark.read.parquet(str(tmp_path / "stage/heartrate/attempt=*")).columns == ["user_id", "date", "payload_id", "rows_added"]
     assert [tuple(row) for row in tables["heartrate"].read(spark).collect()] == [(1, DAY, "09:00:00", 70)]
+
+
+def plan_lines(df) -> list[str]:
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_newest_documents_are_chosen_without_their_rows(spark):
+    body = heart('{"time": "08:00:00", "value": 61}')
+    target = flatten.TARGETS["heartrate"]
+    landed = payloads(spark, (1, "heart_intraday", body), (2, "heart_intraday", body))
+    newest = corrections.newest_documents(flatten.payload_rows(landed, target), target)
+    assert [(row.payload_id, len(row.rows)) for row in newest.collect()] == [(2, 1)]
+    assert not [line for line in plan_lines(newest) if "max_by(struct(" in line]
