@@ -71,12 +71,13 @@ def resample(samples: DataFrame, detail_level: str, value: str = "hr", time_col:
     width = DETAIL_LEVELS[detail_level]
     mod = minute_of_day(F.col(time_col))
     stat = [F.avg(value).alias(f"mean_{value}"), F.count(value).alias("samples")]
-    timed = samples.where(mod.isNotNull())
     if width is None:
-        return timed.groupBy(*DAY_KEY, F.col(time_col).alias("bucket")).agg(*stat)
+        return samples.where(mod.isNotNull()).groupBy(*DAY_KEY, F.col(time_col).alias("bucket")).agg(*stat)
     # Group on the bucket's start minute; format the label once per bucket, not per sample.
+    # Unreadable times are left out by their count, as a filter on them would read each time twice.
     start = (F.floor(mod / width) * width).cast("int")
-    buckets = timed.groupBy(*DAY_KEY, start.alias("_start")).agg(*stat)
+    started = samples.select(*DAY_KEY, value, start.alias("_start"))
+    buckets = started.groupBy(*DAY_KEY, "_start").agg(*stat, F.count("_start").alias("_timed")).where("_timed > 0")
     return buckets.select(*DAY_KEY, format_minute_of_day(F.col("_start")).alias("bucket"), f"mean_{value}", "samples")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pulseframe import schemas
-from pulseframe.operators import corrections, flatten, labels
+from pulseframe.operators import corrections, flatten, labels, series
 from pulseframe.plans import reports
 from pulseframe.plans.loading import load_batch
 from pulseframe.sources.tables import committed, daily_tables, read_once, write_once
@@ -113,3 +113,10 @@ def test_newest_documents_are_chosen_without_their_rows(spark):
     newest = corrections.newest_documents(flatten.payload_rows(landed, target), target)
     assert [(row.payload_id, len(row.rows)) for row in newest.collect()] == [(2, 1)]
     assert not [line for line in plan_lines(newest) if "max_by(struct(" in line]
+
+
+def test_resampling_reads_each_time_once(spark):
+    samples = spark.createDataFrame([(1, DAY, "08:01:00", 60), (1, DAY, "08:14:00", 62), (1, DAY, "noon", 99)], schemas.HEARTRATE)
+    buckets = series.resample(samples, "15min")
+    assert [tuple(row) for row in buckets.collect()] == [(1, DAY, "08:00:00", 61.0, 2)]
+    assert not [line for line in plan_lines(buckets) if "Filter" in line and "substring_index" in line]
