@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from pulseframe.functions.temporal import parse_date_text, parse_wall_clock
 from pulseframe.operators.labels import parse_payloads
@@ -55,7 +57,7 @@ def _text_struct(keys: list[str]) -> StructType:
 
 def as_bigint(text: Column) -> Column:
     """Text of a JSON number as an integer; 61.0 and 6.1e1 are 61."""
-    return text.try_cast("decimal(38,6)").try_cast("bigint")
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ class Target:
     ``schema`` reads the body with text leaves; ``rows`` picks the array of raw row
     structs out of the parsed body; ``columns`` types the raw fields of a row, given
     how to reach them.  ``dated_rows`` is true when each row carries its own date (sleep),
-    else rows take the requested date.
+    else rows take the requested date.  ``numbers`` names the integer fields of rows so many that
+    a load keeps them in the body's text until it writes them (see :func:`pack_rows`).
     """
 
     table: str
@@ -74,6 +77,7 @@ class Target:
     rows: Callable[[Column], Column]
     columns: Callable[[Callable[[str], Column]], list[Column]]
     dated_rows: bool = False
+    numbers: tuple[str, ...] = ()
 
 
 TARGETS: dict[str, Target] = {
@@ -88,6 +92,7 @@ TARGETS: dict[str, Target] = {
         ]),
         lambda body: body["activities-heart-intraday"]["dataset"],
         lambda field: [field("time"), as_bigint(field("value")).alias("hr")],
+        numbers=("value",),
     ),
     "sleep": Target(
         "sleep",
@@ -135,15 +140,15 @@ TARGETS: dict[str, Target] = {
 }
 
 
-def _element_texts(schema: StructType) -> StructType:
-    """``schema`` with the elements of its arrays left as text."""
+def _with_elements(schema: StructType, element: DataType) -> StructType:
+    """``schema`` with the elements of its arrays read as ``element``."""
     fields = []
     for field in schema.fields:
         kind = field.dataType
         if isinstance(kind, StructType):
-            kind = _element_texts(kind)
+            kind = _with_elements(kind, element)
         elif isinstance(kind, ArrayType):
-            kind = ArrayType(StringType())
+            kind = ArrayType(element)
         fields.append(StructField(field.name, kind))
     return StructType(fields)
 
@@ -168,18 +173,51 @@ def body_rows(body: Column, target: Target) -> Column:
     element = _element(target.schema)
     if element is None:
         return rows
-    texts = target.rows(F.from_json(body, _element_texts(target.schema)))
+    texts = target.rows(F.from_json(body, _with_elements(target.schema, StringType())))
     return F.coalesce(rows, F.transform(texts, lambda text: F.from_json(text, element)))
 
 
-def parse_targets(payloads: DataFrame, targets: list[Target]) -> DataFrame:
+def pack_rows(body: Column, target: Target) -> Column:
+    """The number ``n`` of the target's rows in a body, and the ``body`` that still holds them.
+
+    Text is far cheaper to store and move than an array of as many rows.
+    """
+    counts = [
+        F.array_size(target.rows(F.from_json(body, _with_elements(target.schema, element))))
+        for element in (StructType(), StringType())
+    ]
+    return F.struct(F.coalesce(*counts).alias("n"), body.alias("body"))
+
+
+def unpack_rows(packed: Column, target: Target) -> Column:
+    """The raw rows that :func:`pack_rows` left in the body, their ``numbers`` as integers.
+
+    Only where a number is missing or written in another way (61.0) are the rows read as texts.
+    """
+    body, element = packed["body"], _element(target.schema)
+    kinds = StructType([StructField(f.name, LongType() if f.name in target.numbers else f.dataType) for f in element])
+
+    def from_texts(row: Column) -> Column:
+        return F.struct(*[(as_bigint(row[k]) if k in target.numbers else row[k]).alias(k) for k in element.names])
+
+    def checked(rows: Column) -> Column:
+        plain = F.forall(rows, lambda row: reduce(and_, [row[k].isNotNull() for k in target.numbers]))
+        return F.when(plain, rows).otherwise(F.transform(body_rows(body, target), from_texts))
+
+    rows = target.rows(F.from_json(body, _with_elements(target.schema, kinds)))
+    return F.element_at(F.transform(F.array(rows), checked), 1)
+
+
+def parse_targets(payloads: DataFrame, targets: list[Target], pack: bool = False) -> DataFrame:
     """Distinct labelled payloads with one raw ``rows`` array column per target table.
 
     Every body is parsed once for its label, and ok bodies once more with the
     target's ``from_json`` schema; see :func:`pulseframe.operators.labels.parse_payloads`.
+    With ``pack``, rows of targets with ``numbers`` stay in their body (see :func:`pack_rows`).
     """
     extracts = {
-        t.table: (t.resource, (lambda t=t: body_rows(F.col("body"), t))) for t in targets
+        t.table: (t.resource, (lambda t=t: (pack_rows if pack and t.numbers else body_rows)(F.col("body"), t)))
+        for t in targets
     }
     return parse_payloads(payloads, extracts)
 

@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulseframe.operators.flatten import TARGETS, Target, typed_rows
+from pulseframe.operators.flatten import TARGETS, Target, typed_rows, unpack_rows
 from pulseframe.schemas import DAY_KEY
 
 # The slot of a row within its day: a day holding two rows in one slot was written twice.
@@ -40,16 +41,24 @@ def in_window(payloads: DataFrame, start: dt.date | None, end: dt.date | None) -
 def offers(cand: DataFrame, target: Target) -> DataFrame:
     """What each ok payload offers a target: one row per (payload, user, date) with its rows.
 
-    ``cand`` holds the payloads' raw row arrays (see :func:`pulseframe.operators.flatten.rows_for`).
+    ``cand`` holds the payloads' raw rows (see :func:`pulseframe.operators.flatten.rows_for`), as arrays
+    or packed; ``n`` is their number.
     Rows take the requested date, except sleep rows, which carry dateOfSleep; rows
     without a date are dropped, and a payload with no rows offers nothing.
     """
     if not target.dated_rows:
-        return cand.where(F.size("rows") > 0).select(*DAY_KEY, "payload_id", "fetched_at", "rows")
+        n = F.col("rows.n") if _packed(cand) else F.size("rows")
+        return cand.where(n > 0).select(*DAY_KEY, "payload_id", "fetched_at", n.cast("bigint").alias("n"), "rows")
     keys = ["payload_id", "user_id", "fetched_at"]
     episodes = typed_rows(cand, target, keys).where(F.col("date").isNotNull())
     fields = [c for c in episodes.columns if c not in keys]
-    return episodes.groupBy(*keys, "date").agg(F.collect_list(F.struct(*fields)).alias("rows"))
+    return episodes.groupBy(*keys, "date").agg(
+        F.count("*").alias("n"), F.collect_list(F.struct(*fields)).alias("rows")
+    )
+
+
+def _packed(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["rows"].dataType, StructType)
 
 
 def stored_days(stored: DataFrame, dates: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
@@ -62,8 +71,7 @@ def stored_days(stored: DataFrame, dates: tuple[dt.date | None, dt.date | None]
 
 def winners(offered: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per (user_id, date) not yet stored: the winning payload and the number of its rows."""
-    counted = offered.select(*DAY_KEY, "payload_id", "fetched_at", F.size("rows").cast("bigint").alias("n"))
-    best = counted.groupBy(*DAY_KEY).agg(
+    best = offered.groupBy(*DAY_KEY).agg(
         F.min_by(F.struct("payload_id", "n"), F.struct("fetched_at", "payload_id")).alias("w")
     )
     return best.join(stored_keys, DAY_KEY, "left_anti").select(
@@ -86,6 +94,11 @@ def rows_of(added: DataFrame, target: Target) -> DataFrame:
     if target.dated_rows:
         # Sleep rows are typed already and carry their own date, equal to their key's.
         return added.select("user_id", F.inline("rows"))
+    if _packed(added):
+        # Every offer has rows, so the outer form adds none; the plain one would read a body once more to
+        # look for rows, before it is moved.
+        raw = added.select(*DAY_KEY, F.inline_outer(unpack_rows(F.col("rows"), target)))
+        return raw.select(*DAY_KEY, *target.columns(F.col))
     return typed_rows(added, target, DAY_KEY)
 
 

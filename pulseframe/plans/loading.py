@@ -89,7 +89,7 @@ def load_batch(
     row count.
     """
     # One parse of the batch serves the quarantine and all targets.
-    parsed = N.parse_targets(payloads, [N.TARGETS[name] for name in tables])
+    parsed = N.parse_targets(payloads, [N.TARGETS[name] for name in tables], pack=True)
     if not committed(spark, f"{stage_folder}/parsed"):
         write_once(parsed, f"{stage_folder}/parsed")
     parsed = read_once(spark, f"{stage_folder}/parsed", parsed.schema)

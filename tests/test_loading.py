@@ -120,3 +120,23 @@ def test_resampling_reads_each_time_once(spark):
     buckets = series.resample(samples, "15min")
     assert [tuple(row) for row in buckets.collect()] == [(1, DAY, "08:00:00", 61.0, 2)]
     assert not [line for line in plan_lines(buckets) if "Filter" in line and "substring_index" in line]
+
+
+def test_loads_keep_samples_in_their_text_until_they_are_written(spark, tmp_path):
+    bodies = [
+        heart('{"time": "08:00:00", "value": 61}, {"value": 62, "time": "08:01:00"}'),
+        heart('{"time": "08:00:00", "value": 61.0}, 7, {"time": "08:01:00", "value": "63"}, {"time": "08:02:00"}, null'),
+        heart(""),
+        '{"activities-heart-intraday": {"dataset": null}}',
+    ]
+    rows = [(i, i, "heart_intraday", DAY, FETCHED, 200, None, body) for i, body in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, schemas.PAYLOADS)
+    tables = {"heartrate": daily_tables(str(tmp_path / "tables"))["heartrate"]}
+    report = load_batch(spark, landed, tables, str(tmp_path / "stage"))
+    assert sorted((row.payload_id, row.rows_added) for row in report.collect()) == [(0, 2), (1, 5)]
+    staged = spark.read.parquet(str(tmp_path / "stage/parsed/attempt=*"))
+    assert staged.schema["heartrate"].dataType.names == ["n", "body"]
+    stored = [(row.user_id, row.time, row.hr) for row in tables["heartrate"].read(spark).collect()]
+    flat = [(row.user_id, row.time, row.hr) for row in flatten.flatten_heartrate(landed).collect()]
+    assert sorted(stored, key=str) == sorted(flat, key=str)
+    assert (1, "08:01:00", 63) in stored and stored.count((1, None, None)) == 2
