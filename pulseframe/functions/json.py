@@ -61,6 +61,14 @@ def elements(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
+def array_length(v: Column, path: str = "$") -> Column:
+    """Number of elements of the array at ``path``; NULL if not an array.
+
+    Elements are asked for as booleans, which copies none of them, whatever they are.
+    """
+    return F.array_size(F.try_variant_get(v, path, "array<boolean>"))
+
+
 def is_array(v: Column) -> Column:
     """True for a JSON array; a non-empty one is recognised by its first element alone."""
     return F.variant_get(v, "$[0]", "variant").isNotNull() | elements(v).isNotNull()

@@ -30,7 +30,7 @@ def document_revisions(payloads: DataFrame) -> DataFrame:
 
     Bodies are reduced to digests of their rows where they are read; only those are moved.
     """
-    digests = {t.table: (t.resource, lambda t=t: rows_digest(t)) for t in TARGETS.values()}
+    digests = {t.table: (t.resource, lambda _, t=t: rows_digest(t)) for t in TARGETS.values()}
     good = parse_payloads(payloads, digests).where(F.col("label") == OK)
     documents = good.select(*REQUEST_KEY, "fetched_at", "payload_id", F.struct(*digests).alias("content"))
     before = F.lag("content").over(Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at", "payload_id"))

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
+from pulseframe.functions import json as J
 from pulseframe.functions.temporal import parse_date_text, parse_wall_clock
-from pulseframe.operators.labels import parse_payloads
+from pulseframe.operators.labels import HEART_DATASET, parse_payloads
 
 # Measures of the daily activity summary, in table order.
 ACTIVITY_MEASURES = [
@@ -68,7 +69,8 @@ class Target:
     structs out of the parsed body; ``columns`` types the raw fields of a row, given
     how to reach them.  ``dated_rows`` is true when each row carries its own date (sleep),
     else rows take the requested date.  ``numbers`` names the integer fields of rows so many that
-    a load keeps them in the body's text until it writes them (see :func:`pack_rows`).
+    a load keeps them in the body's text until it writes them (see :func:`pack_rows`);
+    ``path`` is where the parsed body holds these rows.
     """
 
     table: str
@@ -78,6 +80,7 @@ class Target:
     columns: Callable[[Callable[[str], Column]], list[Column]]
     dated_rows: bool = False
     numbers: tuple[str, ...] = ()
+    path: str = ""
 
 
 TARGETS: dict[str, Target] = {
@@ -93,6 +96,7 @@ TARGETS: dict[str, Target] = {
         lambda body: body["activities-heart-intraday"]["dataset"],
         lambda field: [field("time"), as_bigint(field("value")).alias("hr")],
         numbers=("value",),
+        path=HEART_DATASET,
     ),
     "sleep": Target(
         "sleep",
@@ -166,10 +170,11 @@ def _element(schema: StructType) -> StructType | None:
 def body_rows(body: Column, target: Target) -> Column:
     """The target's raw rows in a body.
 
+    The body is read once, however many of its fields a row takes.
     ``from_json`` gives up on an array with one element that is no object.  Only then
     are the elements read one by one, such an element giving a row of NULLs.
     """
-    rows = target.rows(F.from_json(body, target.schema))
+    rows = F.element_at(F.transform(F.array(F.from_json(body, target.schema)), target.rows), 1)
     element = _element(target.schema)
     if element is None:
         return rows
@@ -177,16 +182,13 @@ def body_rows(body: Column, target: Target) -> Column:
     return F.coalesce(rows, F.transform(texts, lambda text: F.from_json(text, element)))
 
 
-def pack_rows(body: Column, target: Target) -> Column:
+def pack_rows(doc: Column, body: Column, target: Target) -> Column:
     """The number ``n`` of the target's rows in a body, and the ``body`` that still holds them.
 
-    Text is far cheaper to store and move than an array of as many rows.
+    Text is far cheaper to store and move than an array of as many rows.  They are counted in
+    ``doc``, the strictly parsed body, so the text is not read once more.
     """
-    counts = [
-        F.array_size(target.rows(F.from_json(body, _with_elements(target.schema, element))))
-        for element in (StructType(), StringType())
-    ]
-    return F.struct(F.coalesce(*counts).alias("n"), body.alias("body"))
+    return F.struct(J.array_length(doc, target.path).alias("n"), body.alias("body"))
 
 
 def unpack_rows(packed: Column, target: Target) -> Column:
@@ -215,11 +217,12 @@ def parse_targets(payloads: DataFrame, targets: list[Target], pack: bool = False
     target's ``from_json`` schema; see :func:`pulseframe.operators.labels.parse_payloads`.
     With ``pack``, rows of targets with ``numbers`` stay in their body (see :func:`pack_rows`).
     """
-    extracts = {
-        t.table: (t.resource, (lambda t=t: (pack_rows if pack and t.numbers else body_rows)(F.col("body"), t)))
-        for t in targets
-    }
-    return parse_payloads(payloads, extracts)
+    body = F.col("body")
+
+    def extract(target: Target) -> Callable[[Column], Column]:
+        return lambda doc: pack_rows(doc, body, target) if pack and target.numbers else body_rows(body, target)
+
+    return parse_payloads(payloads, {t.table: (t.resource, extract(t)) for t in targets})
 
 
 def rows_for(parsed: DataFrame, target: Target) -> DataFrame:

@@ -128,11 +128,11 @@ def label(status: Column, resource: Column, body: Column) -> Column:
     )
 
 
-def parse_payloads(payloads: DataFrame, extracts: dict[str, tuple[str, Callable[[], Column]]] | None = None) -> DataFrame:
+def parse_payloads(payloads: DataFrame, extracts: dict[str, tuple[str, Callable[[Column], Column]]] | None = None) -> DataFrame:
     """Distinct payloads with their ``label``, the body of failed ones, and extracted rows.
 
-    ``extracts`` maps an output column to (resource, extraction); an extraction runs
-    only for ok responses of its resource.  The strict parse that decides the label is
+    ``extracts`` maps an output column to (resource, extraction); an extraction gets the
+    strictly parsed body and runs only for ok responses of its resource.  The strict parse that decides the label is
     evaluated once per row: each row's results are generated, and no later filter can
     copy the parse below a generator.  Only payloads that may have landed twice are
     shuffled, with their failed bodies and extracted arrays, to drop repeated copies.
@@ -148,7 +148,7 @@ def parse_payloads(payloads: DataFrame, extracts: dict[str, tuple[str, Callable[
                 found.alias("body_label"),
                 F.when(failed, body).alias("failed_body"),
                 *[
-                    F.when(by_status.isNull() & (found == OK) & (resource == res), extract()).alias(name)
+                    F.when(by_status.isNull() & (found == OK) & (resource == res), extract(doc)).alias(name)
                     for name, (res, extract) in extracts.items()
                 ],
             )

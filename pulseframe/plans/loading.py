@@ -114,7 +114,8 @@ def load_batch(
             if days is not None:
                 limit = staged.agg(F.min("date"), F.max("date")).first()
             pending = staged.join(LD.stored_days(table.read(spark, *limit), tuple(limit)), DAY_KEY, "left_anti")
-        table.append(LD.offers_of(offered, pending), lambda days: LD.rows_of(days, target))
+        count = pending.agg(F.sum("rows_added")).first()[0] or 0
+        table.append(LD.offers_of(offered, pending), lambda days: LD.rows_of(days, target), count)
         if days is not None:
             days.add(name, staged.withColumnRenamed("rows_added", "rows"))
         return staged.select(F.lit(name).alias("table_name"), *DAY_KEY, "payload_id", "rows_added")

@@ -125,6 +125,11 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{workspace_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Rows that a task appends, about: it sorts them by month in memory.
+ROWS_PER_TASK = 1 << 20
+# A smaller load is spread over all cores, as long as each gets so many rows.
+LEAST_ROWS_PER_TASK = 1 << 16
+
 # Directory partition column of appended daily rows: the first day of the row's month.
 PARTITION = "month"
 
@@ -168,17 +173,27 @@ class DailyTable:
             out = read_parquet(spark, [path], self.schema).unionByName(out)
         return out
 
-    def append(self, rows: DataFrame, unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        count: int | None = None,
+    ) -> None:
         """Append rows so that every user-day lands in one file written by one task.
 
         Range partitioning on (date, user_id) never splits a key across tasks, keeps
         each task's files to a month or two, and spreads a heavy user over many tasks.
         ``rows`` can hold a day's many rows packed in one: ``unpack`` then makes the table's
-        rows of them, once they are where they are written.
+        rows of them, once they are where they are written.  The size of packed rows says little about
+        how many they are, so ``count``, the number of the table's rows, then decides on the number of tasks.
         """
+        tasks = []
+        if count is not None:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            tasks = [max(1, count // ROWS_PER_TASK, min(cores, count // LEAST_ROWS_PER_TASK))]
         cols = [f.name for f in self.schema.fields]
         (
-            unpack(rows.repartitionByRange("date", "user_id"))
+            unpack(rows.repartitionByRange(*tasks, "date", "user_id"))
             .select(*cols)
             .withColumn(PARTITION, month_of(F.col("date")))
             .write.mode("append")

@@ -140,3 +140,31 @@ def test_loads_keep_samples_in_their_text_until_they_are_written(spark, tmp_path
     flat = [(row.user_id, row.time, row.hr) for row in flatten.flatten_heartrate(landed).collect()]
     assert sorted(stored, key=str) == sorted(flat, key=str)
     assert (1, "08:01:00", 63) in stored and stored.count((1, None, None)) == 2
+
+
+def test_samples_are_counted_without_reading_their_text_again(spark):
+    body = heart('{"time": "08:00:00", "value": 61}, 7, null, "x", [1], {}')
+    landed = payloads(spark, (1, "heart_intraday", body), (2, "heart_intraday", heart("")))
+    parsed = flatten.parse_targets(landed, [flatten.TARGETS["heartrate"]], pack=True)
+    assert sorted((row.payload_id, row.heartrate.n) for row in parsed.collect()) == [(1, 6), (2, 0)]
+    assert not [line for line in plan_lines(parsed) if "from_json" in line]
+
+
+def test_a_body_is_read_once_for_all_fields_of_its_row(spark):
+    body = '{"summary": {"steps": 1200, "caloriesOut": 2000}}'
+    activity = flatten.payload_rows(payloads(spark, (1, "activities", body)), flatten.TARGETS["basicactivity"])
+    row = activity.first().rows[0]
+    assert (row.steps, row.caloriesOut, row.caloriesBMR) == ("1200", "2000", None)
+    # One line of the plan for payloads that landed once, one for those that may have landed twice.
+    assert [line.count("from_json") for line in plan_lines(activity) if "from_json" in line] == [1, 1]
+
+
+def test_many_rows_packed_in_few_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pulseframe.sources.tables.ROWS_PER_TASK", 100)
+    samples = ", ".join('{"time": "08:00:%02d", "value": 61}' % second for second in range(50))
+    rows = [(i, i, "heart_intraday", DAY, FETCHED, 200, None, heart(samples)) for i in range(20)]
+    table = daily_tables(str(tmp_path / "tables"))["heartrate"]
+    load_batch(spark, spark.createDataFrame(rows, schemas.PAYLOADS), {"heartrate": table}, str(tmp_path / "stage"))
+    assert table.read(spark).count() == 1000
+    files = [spark.read.parquet(str(path)).count() for path in (tmp_path / "tables").rglob("*.parquet")]
+    assert len(files) > 5 and max(files) <= 200
