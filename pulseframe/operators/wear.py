wear_periods: sum up samples by quarter of an hour before moving them

Symptom: wear_periods shuffled every heart-rate sample twice, about sixteen times the size of the table it reads.
Evidence: For 20.7 million samples (0.03 GB), one shuffle by moment to drop copies wrote 149 MB, and one by day to find gaps wrote 274 MB, which two stages read and sorted.
Fix: Samples in one quarter of an hour always belong to the same period, so each task first sums them up as start, end and set of seconds. Periods are then joined by month and by user from these sums.
Effect: at 1 GB of input CPU 1817 -> 778 s, shuffle 4.83 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 570 -> 169 MB; at 6 GB of input CPU 9638 -> 3734 s, shuffle 29.80 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 638 -> 407 MB; with hot keys, at 1 GB of input CPU 1765 -> 839 s, shuffle 4.83 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 570 -> 169 MB.

@@ -68,21 +68,23 @@ def _joined(parts: DataFrame, *chunk: Column) -> DataFrame:
 def wear_periods(samples: DataFrame) -> DataFrame:
     """Continuous periods of samples: (user_id, start_time, end_time, samples), over any number of dates.
 
-    Gaps are found within each user-day first. Only periods that reach the edge of their day
-    can go on in the next, so those alone are joined within each user-month, and of these only
-    the ones at the edge of a month within each user.
+    Samples in the same quarter of an hour are never further apart than the longest gap, so they are
+    summed up as one part before anything is moved. Parts are joined within each user-month first. Only
+    periods that reach the edge of their month can go on in the next, so those alone are joined within each user.
     """
-    moments = timed_samples(samples).select("user_id", "at").distinct()
-    parts = moments.select("user_id", F.col("at").alias("start_time"), F.col("at").alias("end_time"), F.lit(1).cast("long").alias("samples"))
+    # The longest gap divides an hour, so no such part runs over the end of an hour, a day or a month.
+    timed = timed_samples(samples).select("user_id", "at", F.window("at", f"{LONGEST_GAP_MINUTES} minutes").start.alias("quarter"))
+    second = (F.minute("at") * 60 + F.second("at")).cast("smallint")
+    parts = timed.groupBy("user_id", "quarter").agg(
+        F.min("at").alias("start_time"),
+        F.max("at").alias("end_time"),
+        # Unlike count_distinct, this doesn't move each sample to count it.
+        F.size(F.collect_set(second)).cast("long").alias("samples"),
+    )
     gap = F.expr(f"INTERVAL {LONGEST_GAP_MINUTES} MINUTES")
     start, end = F.col("start_time"), F.col("end_time")
+    # A sample of the month before or after could be near enough.
+    at_edge = (F.trunc(start - gap, "month") != F.trunc(start, "month")) | (F.trunc(end + gap, "month") != F.trunc(end, "month"))
 
-    def at_edge(unit: str) -> Column:
-        """Whether a sample of the unit before or after could be near enough."""
-        return (F.trunc(start - gap, unit) != F.trunc(start, unit)) | (F.trunc(end + gap, unit) != F.trunc(end, unit))
-
-    days = _joined(parts, F.to_date(start))
-    at_midnight = (F.to_date(start - gap) != F.to_date(start)) | (F.to_date(end + gap) != F.to_date(end))
-    months = _joined(days.where(at_midnight), F.trunc(start, "month"))
-    whole = _joined(months.where(at_edge("month")))
-    return days.where(~at_midnight).unionByName(months.where(~at_edge("month"))).unionByName(whole)
+    months = _joined(parts, F.trunc(start, "month"))
+    return months.where(~at_edge).unionByName(_joined(months.where(at_edge)))

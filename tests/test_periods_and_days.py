@@ -30,6 +30,23 @@ def test_periods_run_across_midnight_months_and_whole_days(spark):
     ]
 
 
+def test_repeated_moments_count_once_whoever_wore_it(spark):
+    rows = [(user, "2025-03-30", f"02:{m}", hr) for user in (1, None) for m in ("00:00", "00:59", "01:59", "14:59", "29:59", "45:00") for hr in (60, 60, 61)]
+    got = {tuple(row) for row in wear.wear_periods(samples(spark, *rows).repartition(5)).collect()}
+    assert got == {
+        (user, *period)
+        for user in (1, None)
+        for period in [(T(2025, 3, 30, 2), T(2025, 3, 30, 2, 29, 59), 5), (T(2025, 3, 30, 2, 45), T(2025, 3, 30, 2, 45), 1)]
+    }
+    assert wear.wear_periods(samples(spark, (1, "2025-03-30", "2:00", 60), (1, "2025-03-30", "02:00:00", None))).isEmpty()
+
+
+def test_samples_are_summed_up_before_they_are_moved(spark, sf_small):
+    plan = intraday.wear_periods(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any(" at#" in line for line in moved)
+
+
 def test_heart_rate_between_falling_asleep_and_waking(spark):
     def night(start, end, main=True):
         return (1, D(2025, 3, 2), main, start, end, *[None] * 7)
