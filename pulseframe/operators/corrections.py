@@ -1,8 +1,7 @@
 """Finding stored days that a newer download contradicts.
 
-A day's rows are compared as a bag: how often each distinct row occurs, in any order. Counting is
-done in two aggregations, so the many samples of a day are reduced before they are moved, and a day is
-compared by a few numbers.
+A day's rows are compared as a bag: how often each distinct row occurs, in any order. Each task sums
+up the rows it reads, so a day's many samples are never moved, and a day is compared by a few numbers.
 """
 
 from __future__ import annotations
@@ -32,28 +31,27 @@ def newest_documents(candidates: DataFrame, target: Target) -> DataFrame:
     return offers_of(offering, newest).select(*DAY_KEY, "payload_id", "rows")
 
 
-def _day_bags(rows: DataFrame) -> DataFrame:
-    """(user_id, date, n, bag): the number of rows of each day, and a digest of its distinct rows with their counts.
+def day_bags(rows: DataFrame) -> DataFrame:
+    """(user_id, date, n, bag): the number of rows of each day, and a digest of them that does not depend on their order.
 
-    The digest sums two independent 64-bit hashes of each distinct row and its count, so it does not
-    depend on order. Hashes skip NULLs, so each column's NULLness is hashed with it.
+    The digest sums two independent 64-bit hashes of each row, so a repeated row counts as often as it
+    occurs. Hashes skip NULLs, so each column's NULLness is hashed with it.
     """
     columns = [name for name in rows.columns if name not in DAY_KEY]
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     parts = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    hashes = [F.xxhash64(F.lit(salt), *parts, "copies").cast("decimal(38,0)") for salt in ("first", "second")]
-    return distinct.groupBy(*DAY_KEY).agg(
-        F.sum("copies").alias("n"), F.struct(*[F.sum(value).alias(f"h{i}") for i, value in enumerate(hashes)]).alias("bag")
+    hashes = [F.xxhash64(F.lit(salt), *parts).cast("decimal(38,0)") for salt in ("first", "second")]
+    return rows.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("n"), F.struct(*[F.sum(value).alias(f"h{i}") for i, value in enumerate(hashes)]).alias("bag")
     )
 
 
 def contradicted_days(stored: DataFrame, newest: DataFrame, offered: DataFrame) -> DataFrame:
     """Stored days whose rows differ from the newest document's: (user_id, date, payload_id, old_rows, new_rows).
 
-    ``offered`` holds the typed rows of ``newest`` in the columns of ``stored``. NULL equals NULL,
-    and repeated rows count.
+    ``stored`` holds the stored days as :func:`day_bags` gives them, ``offered`` the typed rows of ``newest`` in
+    the columns of the stored table. NULL equals NULL, and repeated rows count.
     """
-    old = _day_bags(stored).withColumnsRenamed({"n": "old_rows", "bag": "old_bag"})
-    new = _day_bags(offered.select(*stored.columns)).withColumnsRenamed({"n": "new_rows", "bag": "new_bag"})
+    old = stored.withColumnsRenamed({"n": "old_rows", "bag": "old_bag"})
+    new = day_bags(offered).withColumnsRenamed({"n": "new_rows", "bag": "new_bag"})
     differing = old.join(new, DAY_KEY).where("old_bag != new_bag")
     return differing.join(newest.select(*DAY_KEY, "payload_id"), DAY_KEY).select(*DAY_KEY, "payload_id", "old_rows", "new_rows")

@@ -44,13 +44,16 @@ def correct_tables(
     corrected, report = {}, spark.createDataFrame([], schemas.CORRECTIONS)
     for name, stored in tables.items():
         target = N.TARGETS[name]
-        newest = C.newest_documents(N.rows_for(parsed, target), target)
-        # Only documents of stored days can contradict anything.
-        newest = newest.join(LD.stored_days(stored, (start, end)), DAY_KEY, "left_semi")
+        days = C.day_bags(LD.in_window(stored, start, end))
+        write_once(days, f"{run_folder}/days/{name}")
+        days = read_once(spark, f"{run_folder}/days/{name}", days.schema)
+        # Only documents of stored days can contradict anything, so no others are moved.
+        candidates = N.rows_for(parsed, target).join(LD.stored_days(days), DAY_KEY, "left_semi")
+        newest = C.newest_documents(candidates, target)
         write_once(newest, f"{run_folder}/newest/{name}")
         newest = read_once(spark, f"{run_folder}/newest/{name}", newest.schema)
         offered = LD.rows_of(newest, target).select(*stored.columns)
-        changed = C.contradicted_days(stored.join(newest.select(*DAY_KEY), DAY_KEY, "left_semi").select(*stored.columns), newest, offered)
+        changed = C.contradicted_days(days, newest, offered)
         write_once(changed, f"{run_folder}/changed/{name}")
         changed = read_once(spark, f"{run_folder}/changed/{name}", changed.schema)
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pulseframe import schemas
 from pulseframe.functions.periods import request_bounds
 from pulseframe.operators import wear
+from pulseframe.operators.corrections import day_bags
 from pulseframe.plans import corrections, goals, intraday, loading, logbook, series
 
 D, T = dt.date, dt.datetime
@@ -150,3 +151,30 @@ def test_contradicted_days_are_replaced_whole_and_once(spark, tmp_path):
         (1, 1, *a), (1, 1, *b), (1, 2, *a), (1, 2, *b), (1, 2, "08:02:00", 0), (1, 3, *a), (1, 5, *a), (1, 6, *a), (2, 1, *a),
     ]
     assert corrections.correct_tables(spark, payloads, tables, f"{tmp_path}/second", **window)[1].isEmpty()
+
+
+def test_days_compare_by_how_often_each_row_occurs(spark):
+    a, b = ("08:00:00", 60), ("08:01:00", 61)
+    days = [[a, a, b], [b, a, a], [a, b, b], [a, b], [("08:00:00", 61), ("08:01:00", 60), a], [("08:00:00", None), (None, 60), a], [(None, None), ("08:00:00", 60), a]]
+    rows = [(None if day == 1 else 1, f"2025-06-0{day + 1}", *row) for day, held in enumerate(days) for row in held]
+    table = spark.createDataFrame([(u, D.fromisoformat(d), t, hr) for u, d, t, hr in rows], schemas.HEARTRATE)
+    bags = [(row.n, tuple(row.bag)) for row in day_bags(table.repartition(4)).orderBy("date").collect()]
+    assert [n for n, _ in bags] == [3, 3, 3, 2, 3, 3, 3]
+    assert bags[0] == bags[1] and len(set(bags)) == len(days) - 1
+
+
+def test_a_stored_table_is_read_once_to_compare_and_once_to_write(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(1, D(2025, 6, day), "08:00:00", 60) for day in range(1, 11)]
+    stored = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schemas.HEARTRATE)
+    # An invented heart-rate response, made up for this test.
+    body = '{"activities-heart-intraday": {"dataset": [{"time": "08:00:00", "value": 61}]}}'
+    payloads = spark.createDataFrame([(1, 1, "heart_intraday", D(2025, 6, 1), T(2025, 6, 2), 200, None, body)], schemas.PAYLOADS)
+    window = {"start": D(2025, 1, 1), "end": D(2025, 12, 31)}
+    _, report = corrections.correct_tables(spark, payloads, {"heartrate": stored}, str(tmp_path), **window)
+    assert report.count() == 1 and read.value == 2 * len(rows)
