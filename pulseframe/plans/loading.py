@@ -94,6 +94,9 @@ def load_batch(
         write_once(parsed, f"{stage_folder}/parsed")
     parsed = read_once(spark, f"{stage_folder}/parsed", parsed.schema)
 
+    # Looked up once for all tables whose rows take the requested date.
+    requested_months = [] if days is None else months_in(parsed)
+
     def load_table(name: str, table: DailyTable) -> DataFrame:
         target = N.TARGETS[name]
         # Rows other than sleep take the requested date, so only stored days in the window matter.
@@ -102,7 +105,7 @@ def load_batch(
         if days is None:
             stored_keys = LD.stored_days(table.read(spark, *limit), limit)
         else:
-            stored_keys = days.keys(spark, name, months_in(offered))
+            stored_keys = days.keys(spark, name, months_in(offered) if target.dated_rows else requested_months)
         added = LD.winners(offered, stored_keys)
         stage = f"{stage_folder}/{name}"
         rerun = committed(spark, stage)

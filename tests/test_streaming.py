@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from pulseframe import schemas
 from pulseframe.operators import labels as L
 from pulseframe.operators import changes as M
+from pulseframe.plans import loading
 from pulseframe.plans.loading import backfill, load_batch
 from pulseframe.sources.stored_days import StoredDays
-from pulseframe.sources.tables import daily_tables
+from pulseframe.sources.tables import daily_tables, months_in
 from pulseframe.streaming.dashboard import daily_dashboard, dashboard_stream, document_values, live_dashboard
 from pulseframe.streaming.goals import merge_goals_stream, merged_goals
 from pulseframe.streaming.ingest import ingest_report, ingest_stream
@@ -201,6 +203,23 @@ def test_loads_look_up_stored_days_in_the_list(spark, tmp_path):
         assert tables["water"].read(spark).count() == 4
 
 
+def test_a_load_finds_its_requested_months_once_for_all_tables(spark, tmp_path, monkeypatch):
+    # An invented sleep response, made up for this test: its night lies in another month than the requested day.
+    counts = dict.fromkeys(("minutesAsleep", "minutesAwake", "awakeCount", "restlessCount", "restlessDuration", "timeInBed", "efficiency"), 1)
+    times = {"dateOfSleep": "2025-02-28", "isMainSleep": True, "startTime": "2025-02-28T21:00:00", "endTime": "2025-02-28T23:00:00"}
+    night = json.dumps({"sleep": [times | counts]})
+    rows = [*payload_rows(), (8, 7, "sleep", D(2025, 3, 1), T(2025, 3, 2), 200, None, night)]
+    tables = {name: table for name, table in daily_tables(str(tmp_path / "t")).items() if name != "heartrate"}
+    tables["sleep"].append(spark.createDataFrame([(7, D(2025, 2, 28), *[None] * 10)], schemas.DAILY_TABLES["sleep"]))
+    days = StoredDays(str(tmp_path / "days"))
+    days.start(spark, tables)
+    looked_up = []
+    monkeypatch.setattr(loading, "months_in", lambda rows: looked_up.append(months_in(rows)) or looked_up[-1])
+    report = load_batch(spark, spark.createDataFrame(rows, schemas.PAYLOADS), tables, str(tmp_path / "batch=0"), days=days)
+    assert {row.table_name for row in report.collect()} == {"water"}
+    assert sorted(map(sorted, looked_up)) == [[D(2025, 1, 1), D(2025, 3, 1)], [D(2025, 2, 1)]]
+
+
 def test_load_completes_a_list_that_a_stop_left_behind(spark, tmp_path):
     payloads = spark.createDataFrame(payload_rows(), schemas.PAYLOADS)
     tables = {"water": daily_tables(str(tmp_path / "t"))["water"]}
